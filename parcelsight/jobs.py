@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelsight.operators import courier, department, periodic, processing, transport
+from parcelsight.operators import (courier, department, efficiency, isolation, periodic,
+                                  processing, transport)
 from parcelsight.sources import extracts
 from parcelsight.sources.warehouse import Warehouse
 
@@ -201,3 +202,72 @@ def transport_most_used(spark: SparkSession, root: str) -> DataFrame:
 
 def transport_general_stats(spark: SparkSession, root: str) -> DataFrame:
     return transport.general_stats(_dpz(spark, root))
+
+
+# --- efficiency analytics ------------------------------------------------------------
+
+def _eff_perf(spark: SparkSession, root: str) -> DataFrame:
+    return efficiency.dept_performance(_dp(spark, root))
+
+
+def eff_dept_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per department: statistics over all periods and efficiency score."""
+    return _eff_perf(spark, root)
+
+
+def _eff_category_full(spark: SparkSession, root: str) -> DataFrame:
+    return efficiency.dept_category(_eff_perf(spark, root))
+
+
+def eff_dept_category(spark: SparkSession, root: str) -> DataFrame:
+    """Performance category of each department by efficiency quartiles."""
+    return _eff_category_full(spark, root).select(*efficiency.DEPT_KEYS, "efficiency_score",
+                                                  "performance_category")
+
+
+def eff_dept_standardized(spark: SparkSession, root: str) -> DataFrame:
+    """Standardised department features for anomaly detection."""
+    return efficiency.dept_standardized(_eff_perf(spark, root))
+
+
+def eff_dept_anomaly(spark: SparkSession, root: str) -> DataFrame:
+    """Isolation-forest anomaly flags over the standardised department features."""
+    z = eff_dept_standardized(spark, root)
+    return isolation.isolation_forest(
+        z, efficiency.DEPT_KEYS, ["z_avg_deliveries", "z_avg_processing_time",
+                                  "z_avg_market_share"])
+
+
+def eff_transport(spark: SparkSession, root: str) -> DataFrame:
+    """Per transport type: deliveries, time, weight limit, utilization, score."""
+    return efficiency.transport_efficiency(_dp(spark, root))
+
+
+def eff_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery pattern per calendar month of the period start."""
+    return efficiency.monthly(_dp(spark, root))
+
+
+def eff_seasonal(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries, processing time and departments per season."""
+    return efficiency.seasonal(_dp(spark, root))
+
+
+def eff_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Improvement recommendations for weak departments, transports, peak season."""
+    dp = _dp(spark, root)
+    return efficiency.recommendations(
+        efficiency.dept_category(efficiency.dept_performance(dp)),
+        efficiency.transport_efficiency(dp), efficiency.seasonal(dp))
+
+
+def eff_recommendations_by_priority(spark: SparkSession, root: str) -> DataFrame:
+    """Number of recommendations per priority."""
+    return efficiency.recommendations_by_priority(eff_recommendations(spark, root))
+
+
+def eff_highlights(spark: SparkSession, root: str) -> DataFrame:
+    """Efficiency digest in long form."""
+    dp = _dp(spark, root)
+    return efficiency.highlights(efficiency.dept_category(efficiency.dept_performance(dp)),
+                                 efficiency.transport_efficiency(dp))

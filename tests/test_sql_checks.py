@@ -6,7 +6,8 @@ from __future__ import annotations
 import pytest
 
 from parcelsight import jobs
-from parcelsight.operators import courier, department, periodic, processing, transport
+from parcelsight.operators import (courier, department, efficiency, periodic, processing,
+                                  transport)
 from tests.compare import assert_same
 
 CHECKS = [
@@ -46,6 +47,14 @@ CHECKS = [
     (jobs.transport_changes, transport.TRANSPORT_CHANGES_SQL),
     (jobs.transport_most_used, transport.TRANSPORT_MOST_USED_SQL),
     (jobs.transport_general_stats, transport.TRANSPORT_GENERAL_STATS_SQL),
+    (jobs.eff_dept_performance, efficiency.EFF_DEPT_PERFORMANCE_SQL),
+    (jobs.eff_dept_category, efficiency.EFF_DEPT_CATEGORY_SQL),
+    (jobs.eff_dept_standardized, efficiency.EFF_DEPT_STANDARDIZED_SQL),
+    (jobs.eff_transport, efficiency.EFF_TRANSPORT_SQL),
+    (jobs.eff_monthly, efficiency.EFF_MONTHLY_SQL),
+    (jobs.eff_seasonal, efficiency.EFF_SEASONAL_SQL),
+    (jobs.eff_recommendations_by_priority, efficiency.EFF_RECOMMENDATIONS_BY_PRIORITY_SQL),
+    (jobs.eff_highlights, efficiency.EFF_HIGHLIGHTS_SQL),
 ]
 
 

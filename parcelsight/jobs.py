@@ -7,10 +7,13 @@ compose live in :mod:`parcelsight.operators` and take DataFrames.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelsight.operators import (courier, department, efficiency, isolation, periodic,
-                                  processing, transport)
+from parcelsight.operators import (courier, department, efficiency, forecast, isolation,
+                                  periodic, processing, transport)
+from parcelsight.plans import forecasting
 from parcelsight.sources import extracts
 from parcelsight.sources.warehouse import Warehouse
 
@@ -271,3 +274,66 @@ def eff_highlights(spark: SparkSession, root: str) -> DataFrame:
     dp = _dp(spark, root)
     return efficiency.highlights(efficiency.dept_category(efficiency.dept_performance(dp)),
                                  efficiency.transport_efficiency(dp))
+
+
+# --- forecast ------------------------------------------------------------------------
+
+def forecast_features(spark: SparkSession, root: str) -> DataFrame:
+    """Feature table of the delivery forecast, one row per periodic row."""
+    return forecasting.feature_rows(spark, root).select(*forecast.FEATURE_COLUMNS)
+
+
+def forecast_prepared(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows: target present, 19 features with nulls as feature means."""
+    return forecast.prepared(forecasting.feature_rows(spark, root))
+
+
+def forecast_split(spark: SparkSession, root: str) -> DataFrame:
+    """Reproducible 80/20 train/test assignment of the training rows."""
+    return forecasting.split_rows(spark, root).select("delivery_id", "is_test")
+
+
+def forecast_training_run(spark: SparkSession, root: str) -> DataFrame:
+    """Train, evaluate and save the forecast model; one row of metrics."""
+    return forecasting.train(spark, root)[1]
+
+
+def forecast_feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Importance of each forecast feature in the saved (or new) model."""
+    return forecasting.feature_importance(spark, root)
+
+
+def forecast_template(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Next-month template per (department, parcel type, transport)."""
+    return forecasting.template(spark, root, as_of or dt.date.today()).select(
+        *forecast.TEMPLATE_COLUMNS)
+
+
+def forecast_next_month(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Predicted deliveries next month per (department, parcel type, transport)."""
+    return forecasting.predictions(spark, root, as_of or dt.date.today())
+
+
+def forecast_rollups(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Forecast totals by region and parcel type, summary and top rows."""
+    return forecast.rollups(forecast_next_month(spark, root, as_of))
+
+
+def forecast_department(spark: SparkSession, root: str, department_id: int | None = None,
+                        as_of: dt.date | None = None) -> DataFrame:
+    """Forecast rows of one department, or the overall summary."""
+    pred = forecast_next_month(spark, root, as_of)
+    return forecast.department_forecast(pred, forecast.rollups(pred), department_id)
+
+
+def forecast_baseline_by_region(spark: SparkSession, root: str,
+                                as_of: dt.date | None = None) -> DataFrame:
+    """Deterministic baseline forecast (department mean) per region."""
+    return forecast.baseline_by_region(
+        forecasting.template(spark, root, as_of or dt.date.today()))
+
+
+def forecast_next_month_run(spark: SparkSession, root: str,
+                            as_of: dt.date | None = None) -> DataFrame:
+    """Forecast job: load or train the model, predict, store, summarise."""
+    return forecasting.next_month_run(spark, root, as_of or dt.date.today())

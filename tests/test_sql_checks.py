@@ -6,8 +6,8 @@ from __future__ import annotations
 import pytest
 
 from parcelsight import jobs
-from parcelsight.operators import (courier, department, efficiency, periodic, processing,
-                                  transport)
+from parcelsight.operators import (courier, department, efficiency, forecast, periodic,
+                                  processing, transport)
 from tests.compare import assert_same
 
 CHECKS = [
@@ -55,6 +55,8 @@ CHECKS = [
     (jobs.eff_seasonal, efficiency.EFF_SEASONAL_SQL),
     (jobs.eff_recommendations_by_priority, efficiency.EFF_RECOMMENDATIONS_BY_PRIORITY_SQL),
     (jobs.eff_highlights, efficiency.EFF_HIGHLIGHTS_SQL),
+    (jobs.forecast_features, forecast.FORECAST_FEATURES_SQL),
+    (jobs.forecast_prepared, forecast.FORECAST_PREPARED_SQL),
 ]
 
 
@@ -64,3 +66,16 @@ def test_matches_sql(spark, duck_factory, job, sql, scale):
     from tests.conftest import data_dir
     root = data_dir(scale)
     assert_same(job(spark, root), duck_factory(root), sql)
+
+
+AS_OF = __import__("datetime").date(2025, 12, 15)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_forecast_template_matches_sql(spark, duck_factory, scale):
+    from tests.conftest import data_dir
+    root = data_dir(scale)
+    assert_same(jobs.forecast_template(spark, root, AS_OF), duck_factory(root),
+                forecast.forecast_template_sql(AS_OF))
+    assert_same(jobs.forecast_baseline_by_region(spark, root, AS_OF), duck_factory(root),
+                forecast.forecast_baseline_by_region_sql(AS_OF))

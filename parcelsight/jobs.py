@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelsight.operators import (courier, department, efficiency, forecast, isolation,
-                                  periodic, processing, transport)
+                                  periodic, processing, reports, series, transport)
 from parcelsight.plans import forecasting
 from parcelsight.sources import extracts
 from parcelsight.sources.warehouse import Warehouse
@@ -337,3 +337,103 @@ def forecast_next_month_run(spark: SparkSession, root: str,
                             as_of: dt.date | None = None) -> DataFrame:
     """Forecast job: load or train the model, predict, store, summarise."""
     return forecasting.next_month_run(spark, root, as_of or dt.date.today())
+
+
+# --- reports and chart data ----------------------------------------------------------
+
+def report_executive_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Headline numbers of the four analyses in one long table."""
+    return reports.executive_kpis(courier_general_stats(spark, root),
+                                  dept_general_stats(spark, root),
+                                  proc_general_stats(spark, root),
+                                  transport_general_stats(spark, root))
+
+
+def report_executive_top(spark: SparkSession, root: str) -> DataFrame:
+    """Three best couriers and three most used transports of the newest period."""
+    return reports.executive_top(courier_top_performers(spark, root),
+                                 transport_most_used(spark, root))
+
+
+def report_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Threshold alerts and standing recommendations."""
+    return reports.alerts(proc_general_stats(spark, root), courier_top_performers(spark, root))
+
+
+def report_courier_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Ten regions with the most courier deliveries."""
+    return reports.courier_regions(courier_by_region(spark, root))
+
+
+def report_detailed_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Period lines, busiest departments and change lines, long form."""
+    return reports.detailed_periods(dept_period_summary(spark, root), dept_top_busy(spark, root),
+                                    proc_period_changes(spark, root))
+
+
+def report_transport_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Transport types by deliveries over all periods, top ten."""
+    return reports.transport_usage(transport_period_usage(spark, root))
+
+
+def report_transport_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    """Transport types by mean efficiency ratio, top ten."""
+    return reports.transport_efficiency(transport_efficiency(spark, root))
+
+
+def report_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries per courier and department, times, transport totals."""
+    return reports.performance(courier_general_stats(spark, root), dept_general_stats(spark, root),
+                               transport_general_stats(spark, root), dept_trends(spark, root))
+
+
+def report_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Department and processing-time views per period side by side."""
+    return reports.comparison(dept_period_summary(spark, root),
+                              proc_period_comparison(spark, root))
+
+
+def series_courier_hist(spark: SparkSession, root: str) -> DataFrame:
+    return series.courier_hist(courier_top_performers(spark, root))
+
+
+def series_utilization_hist(spark: SparkSession, root: str) -> DataFrame:
+    return series.utilization_hist(transport_most_used(spark, root))
+
+
+def series_dept_type_share(spark: SparkSession, root: str) -> DataFrame:
+    return series.dept_type_share(dept_type_by_period(spark, root))
+
+
+def series_parcel_share(spark: SparkSession, root: str) -> DataFrame:
+    return series.parcel_share(transport_parcel_by_period(spark, root))
+
+
+def series_transport_regions(spark: SparkSession, root: str) -> DataFrame:
+    return series.transport_regions(transport_region_by_period(spark, root))
+
+
+def series_transport_profile(spark: SparkSession, root: str) -> DataFrame:
+    return series.transport_profile(transport_period_usage(spark, root),
+                                    transport_parcel_by_period(spark, root))
+
+
+def series_transport_changes(spark: SparkSession, root: str) -> DataFrame:
+    return series.transport_changes(transport_changes(spark, root))
+
+
+def series_courier_regions(spark: SparkSession, root: str) -> DataFrame:
+    return series.courier_regions(courier_by_region(spark, root))
+
+
+def series_proc_trends(spark: SparkSession, root: str) -> DataFrame:
+    return series.proc_trends(proc_trends(spark, root))
+
+
+def series_direct(spark: SparkSession, root: str) -> DataFrame:
+    """About twenty (series, x, y) projections of the analysis results."""
+    names = ["courier_top_performers", "courier_by_region", "dept_period_summary",
+             "proc_period_comparison", "proc_period_changes", "dept_period_comparison",
+             "transport_trends", "transport_efficiency", "transport_changes", "dept_top_busy",
+             "transport_most_used", "proc_efficient_depts"]
+    return series.direct({n: globals()[n](spark, root) for n in names})

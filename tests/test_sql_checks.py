@@ -7,7 +7,7 @@ import pytest
 
 from parcelsight import jobs
 from parcelsight.operators import (courier, department, efficiency, forecast, periodic,
-                                  processing, transport)
+                                  processing, reports, series, transport)
 from tests.compare import assert_same
 
 CHECKS = [
@@ -57,6 +57,24 @@ CHECKS = [
     (jobs.eff_highlights, efficiency.EFF_HIGHLIGHTS_SQL),
     (jobs.forecast_features, forecast.FORECAST_FEATURES_SQL),
     (jobs.forecast_prepared, forecast.FORECAST_PREPARED_SQL),
+    (jobs.report_executive_kpis, reports.REPORT_EXECUTIVE_KPIS_SQL),
+    (jobs.report_executive_top, reports.REPORT_EXECUTIVE_TOP_SQL),
+    (jobs.report_alerts, reports.REPORT_ALERTS_SQL),
+    (jobs.report_courier_regions, reports.REPORT_COURIER_REGIONS_SQL),
+    (jobs.report_detailed_periods, reports.REPORT_DETAILED_PERIODS_SQL),
+    (jobs.report_transport_usage, reports.REPORT_TRANSPORT_USAGE_SQL),
+    (jobs.report_transport_efficiency, reports.REPORT_TRANSPORT_EFFICIENCY_SQL),
+    (jobs.report_performance, reports.REPORT_PERFORMANCE_SQL),
+    (jobs.report_comparison, reports.REPORT_COMPARISON_SQL),
+    (jobs.series_courier_hist, series.SERIES_COURIER_HIST_SQL),
+    (jobs.series_utilization_hist, series.SERIES_UTILIZATION_HIST_SQL),
+    (jobs.series_dept_type_share, series.SERIES_DEPT_TYPE_SHARE_SQL),
+    (jobs.series_parcel_share, series.SERIES_PARCEL_SHARE_SQL),
+    (jobs.series_transport_regions, series.SERIES_TRANSPORT_REGIONS_SQL),
+    (jobs.series_transport_profile, series.SERIES_TRANSPORT_PROFILE_SQL),
+    (jobs.series_transport_changes, series.SERIES_TRANSPORT_CHANGES_SQL),
+    (jobs.series_courier_regions, series.SERIES_COURIER_REGIONS_SQL),
+    (jobs.series_proc_trends, series.SERIES_PROC_TRENDS_SQL),
 ]
 
 

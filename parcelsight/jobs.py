@@ -10,11 +10,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelsight.operators import (courier, department, efficiency, forecast, isolation,
                                   periodic, processing, reports, series, transport)
-from parcelsight.plans import forecasting
-from parcelsight.sources import extracts
+from parcelsight.plans import forecasting, runs
+from parcelsight.sources import csv_extract, extracts
+from parcelsight.sources.store import Store, new_stamp
 from parcelsight.sources.warehouse import Warehouse
 
 
@@ -437,3 +439,94 @@ def series_direct(spark: SparkSession, root: str) -> DataFrame:
              "transport_trends", "transport_efficiency", "transport_changes", "dept_top_busy",
              "transport_most_used", "proc_efficient_depts"]
     return series.direct({n: globals()[n](spark, root) for n in names})
+
+
+# --- extracts, snapshots and runs ------------------------------------------------------
+
+def extract_courier_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Build the courier extract, publish it as a new snapshot, return the snapshot."""
+    runs.write_extract(spark, root, runs.COURIER_EXTRACT)
+    return Store(spark, root).latest_snapshot(runs.COURIER_EXTRACT)
+
+
+def extract_delivery_periodic(spark: SparkSession, root: str) -> DataFrame:
+    """Build the periodic extract, publish it as a new snapshot, return the snapshot."""
+    runs.write_extract(spark, root, runs.PERIODIC_EXTRACT)
+    return Store(spark, root).latest_snapshot(runs.PERIODIC_EXTRACT)
+
+
+def snapshot_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Store both extracts twice and read back the newest snapshot of each."""
+    for _ in range(2):
+        for name in (runs.COURIER_EXTRACT, runs.PERIODIC_EXTRACT):
+            runs.write_extract(spark, root, name)
+    return latest_snapshots(spark, root)
+
+
+def latest_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the newest snapshot of each extract, as (extract, row_id)."""
+    store = Store(spark, root)
+    cd = store.latest_snapshot(runs.COURIER_EXTRACT)
+    dp = store.latest_snapshot(runs.PERIODIC_EXTRACT)
+    return (cd.select(F.lit(runs.COURIER_EXTRACT).alias("extract"),
+                      F.col("courier_delivery_id").alias("row_id"))
+            .unionByName(dp.select(F.lit(runs.PERIODIC_EXTRACT).alias("extract"),
+                                   F.col("delivery_id").alias("row_id"))))
+
+
+def snapshot_validate(spark: SparkSession, root: str) -> DataFrame:
+    """Records, columns and validity of the two extracts."""
+    return runs.validate_extracts(spark, root)
+
+
+def csv_extract_coerced(spark: SparkSession, root: str) -> DataFrame:
+    """Round trip of the courier extract through header CSV with a fixed schema."""
+    cd = _cd(spark, root)
+    path = f"{Store(spark, root).root}/csv/courier_delivery/run_ts={new_stamp()}"
+    csv_extract.write_csv(cd, path)
+    return csv_extract.read_csv(spark, path, cd.columns)
+
+
+def courier_analysis_run(spark: SparkSession, root: str) -> DataFrame:
+    """Courier analysis on the newest snapshot: five stored result tables."""
+    return runs.analysis_run(spark, root, "courier")
+
+
+def department_analysis_run(spark: SparkSession, root: str) -> DataFrame:
+    """Department workload analysis on the newest snapshot: nine stored tables."""
+    return runs.analysis_run(spark, root, "department")
+
+
+def processing_time_analysis_run(spark: SparkSession, root: str) -> DataFrame:
+    """Processing-time analysis on the newest snapshot: nine stored tables."""
+    return runs.analysis_run(spark, root, "processing_time")
+
+
+def transport_analysis_run(spark: SparkSession, root: str) -> DataFrame:
+    """Transport-use analysis on the newest snapshot: ten stored tables."""
+    return runs.analysis_run(spark, root, "transport")
+
+
+def efficiency_analysis_run(spark: SparkSession, root: str) -> DataFrame:
+    """Efficiency components on the newest snapshot, stored with a run summary."""
+    return runs.efficiency_run(spark, root)
+
+
+def run_all_analyses(spark: SparkSession, root: str) -> DataFrame:
+    """The four analyses on shared inputs, failures isolated."""
+    return runs.run_all_analyses(spark, root)
+
+
+def run_all_science(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """The six data-science components, failures isolated."""
+    return runs.run_all_science(spark, root, as_of or dt.date.today())
+
+
+def report_build_run(spark: SparkSession, root: str) -> DataFrame:
+    """Report tables from the newest stored analysis results."""
+    return runs.report_build(spark, root)
+
+
+def full_cycle_run(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Extract, analyses, data science and reports, resumable by stage."""
+    return runs.full_cycle(spark, root, as_of or dt.date.today())

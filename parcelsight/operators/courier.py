@@ -37,7 +37,8 @@ def coerce_numbers(cd: DataFrame) -> DataFrame:
         F.coalesce(F.col("improvement_minutes").cast("double"), F.lit(0.0))
         .alias("improvement_minutes"),
         F.coalesce(F.col("parcel_weight").cast("double"), F.lit(0.0)).alias("parcel_weight"),
-        number_or_zero("parcel_size").alias("parcel_size"))
+        (number_or_zero("parcel_size") if dict(cd.dtypes)["parcel_size"] == "string"
+         else F.coalesce(F.col("parcel_size").cast("double"), F.lit(0.0))).alias("parcel_size"))
 
 
 def courier_performance(cd: DataFrame) -> DataFrame:

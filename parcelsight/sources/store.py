@@ -66,7 +66,7 @@ class Store:
     def _commits_path(self) -> str:
         return f"{self.root}/commits"
 
-    def _commit(self, kind: str, name: str, analysis_type: str | None, stamp: str,
+    def commit(self, kind: str, name: str, analysis_type: str | None, stamp: str,
                 rows: int, columns: int) -> None:
         row = [(kind, name, analysis_type, stamp, rows, columns)]
         (self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
@@ -97,7 +97,7 @@ class Store:
         rows = written.count()
         if rows == 0:
             raise EmptyExtractError(f"extract {extract} has no rows; snapshot not published")
-        self._commit("snapshot", extract, None, stamp, rows, len(written.columns))
+        self.commit("snapshot", extract, None, stamp, rows, len(written.columns))
         return stamp
 
     def latest_snapshot(self, extract: str) -> DataFrame | None:
@@ -118,7 +118,7 @@ class Store:
          .write.mode("overwrite").parquet(path))
         written = self.spark.read.parquet(path)
         rows = written.count()
-        self._commit("result", name, analysis_type, stamp, rows, len(written.columns) - 1)
+        self.commit("result", name, analysis_type, stamp, rows, len(written.columns) - 1)
         return rows
 
     def latest_result(self, name: str) -> DataFrame | None:

@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelsight.operators import (courier, department, efficiency, forecast, isolation,
-                                  periodic, processing, reports, series, transport)
+from parcelsight.operators import (courier, department, efficiency, forecast, incremental,
+                                  isolation, periodic, processing, reports, series, transport)
 from parcelsight.plans import forecasting, runs
 from parcelsight.sources import csv_extract, extracts
 from parcelsight.sources.store import Store, new_stamp
@@ -530,3 +530,40 @@ def report_build_run(spark: SparkSession, root: str) -> DataFrame:
 def full_cycle_run(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Extract, analyses, data science and reports, resumable by stage."""
     return runs.full_cycle(spark, root, as_of or dt.date.today())
+
+
+# --- incremental loads -----------------------------------------------------------------
+
+FACT_COLUMNS = ["courier_delivery_id", "courier_id", "location_id", "parcel_id",
+                "delivery_duration", "previous_delta_delivery_duration", "recive_date_id",
+                "issue_date_id", "loaded_at"]
+PERIODIC_KEY = ["department_id", "parcel_type_id", "transport_body_type_id", "start_period_id"]
+PERIODIC_COLUMNS = PERIODIC_KEY + ["delivery_id", "end_period_id", "deliveries_count",
+                                   "average_dwell_parcel_type", "deliveries_share_percentage",
+                                   "loaded_at"]
+
+
+def incremental_courier_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Load courier deliveries by load year into a target keyed by delivery id;
+    repeated and re-delivered rows land once, reruns change nothing."""
+    base = f"{Store(spark, root).root}/merge/courier_delivery_fact"
+    source = (Warehouse(spark, root).table("courier_delivery_fact")
+              .withColumn("_load_batch", F.year("loaded_at")))
+    incremental.load_in_batches(
+        spark, source, "_load_batch", f"{base}/table",
+        lambda s, t, b: incremental.insert_new(s, t, b, "courier_delivery_id"),
+        f"{base}/_batches")
+    return incremental.read_target(spark, f"{base}/table", FACT_COLUMNS)
+
+
+def periodic_fact_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of the periodic facts: per natural key the latest loaded row."""
+    base = f"{Store(spark, root).root}/upsert/delivery_periodic_fact"
+    source = (Warehouse(spark, root).table("delivery_periodic_fact")
+              .withColumn("_load_batch", F.year("loaded_at")))
+    incremental.load_in_batches(
+        spark, source, "_load_batch", f"{base}/table",
+        lambda s, t, b: incremental.upsert_latest(s, t, b, PERIODIC_KEY,
+                                                  ["loaded_at", "delivery_id"]),
+        f"{base}/_batches")
+    return incremental.read_target(spark, f"{base}/table", PERIODIC_COLUMNS)

@@ -47,3 +47,29 @@ def read_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
         else:
             cols.append(F.when(F.col(c) != "", F.col(c)).alias(c))
     return raw.select(*cols)
+
+
+# Reference statement for the tests: the courier extract as the CSV round trip
+# returns it (DuckDB over the warehouse tables).
+def _csv_sql() -> str:
+    from parcelsight.functions.sqltext import plain_number
+    from parcelsight.sources.extracts import COURIER_DELIVERY_SQL
+    text = ["courier_name", "courier_phone", "city_name", "region_name", "country_name",
+            "parcel_description"]
+    cols = []
+    for c in ["courier_delivery_id", "courier_id", "courier_name", "courier_phone", "location_id",
+              "city_name", "region_name", "country_name", "parcel_id", "parcel_description",
+              "parcel_weight", "parcel_size", "delivery_time_minutes", "improvement_minutes",
+              "recive_date_id", "issue_date_id"]:
+        if c in text:
+            cols.append(f"nullif({c}, '') AS {c}")
+        elif c == "parcel_size":
+            cols.append(f"{plain_number(c)} AS {c}")
+        elif c in LOOSE_NUMERIC:
+            cols.append(f"CAST({c} AS DOUBLE) AS {c}")
+        else:
+            cols.append(f"CAST({c} AS BIGINT) AS {c}")
+    return f"SELECT {', '.join(cols)} FROM ({COURIER_DELIVERY_SQL})"
+
+
+CSV_EXTRACT_COERCED_SQL = _csv_sql()

@@ -6,11 +6,17 @@ from __future__ import annotations
 import pytest
 
 from parcelsight import jobs
-from parcelsight.operators import (courier, department, efficiency, forecast, periodic,
-                                  processing, reports, series, transport)
+from parcelsight.operators import (courier, department, efficiency, forecast, incremental,
+                                  periodic, processing, reports, series, transport)
+from parcelsight.sources import csv_extract, extracts
 from tests.compare import assert_same
 
 CHECKS = [
+    (jobs.extract_courier_delivery, extracts.COURIER_DELIVERY_SQL),
+    (jobs.extract_delivery_periodic, extracts.DELIVERY_PERIODIC_SQL),
+    (jobs.csv_extract_coerced, csv_extract.CSV_EXTRACT_COERCED_SQL),
+    (jobs.incremental_courier_merge, incremental.COURIER_MERGE_SQL),
+    (jobs.periodic_fact_upsert, incremental.PERIODIC_UPSERT_SQL),
     (jobs.courier_performance, courier.COURIER_PERFORMANCE_SQL),
     (jobs.courier_top_performers, courier.COURIER_TOP_PERFORMERS_SQL),
     (jobs.courier_by_region, courier.COURIER_BY_REGION_SQL),

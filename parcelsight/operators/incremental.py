@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from parcelsight.session import shared_dir
+
 BUCKETS = 64
 BUCKET_COL = "_bucket"
 
@@ -58,6 +60,7 @@ def upsert_latest(spark: SparkSession, target: str, batch: DataFrame, keys: list
     The merged buckets are checkpointed (to the session's reliable checkpoint
     folder) before they overwrite their own source files.
     """
+    shared_dir(spark)  # makes sure a reliable checkpoint folder is set
     cols = batch.columns
     incoming = batch.withColumn(BUCKET_COL, _bucket(keys, buckets))
     if _exists(spark, target):

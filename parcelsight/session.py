@@ -29,20 +29,26 @@ def build_session(master: str | None = None, app_name: str = "parcelsight",
     return builder.getOrCreate()
 
 
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for snapshots, result tables, models and stream
     checkpoints: the one named by ``spark.checkpoint.dir``.
 
     Only a local session without that setting gets a fresh folder of its own
-    (set as its checkpoint folder too); a cluster session must name one.
+    (also made its checkpoint folder); a cluster session must name one.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="parcelsight-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd"))
-    return folder
+    app = sc.applicationId
+    if app not in _LOCAL_FOLDERS:
+        folder = tempfile.mkdtemp(prefix="parcelsight-")
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(os.path.join(folder, "rdd"))
+        _LOCAL_FOLDERS[app] = folder
+    return _LOCAL_FOLDERS[app]

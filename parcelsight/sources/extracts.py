@@ -6,8 +6,11 @@ row to its department, the department's location, parcel type, transport and
 both period dates. Joins are inner: a null or unmatched reference drops the
 row, repeated fact rows stay repeated, and values are kept as stored.
 
-Small dimensions are broadcast (size-checked in :class:`Warehouse`), so the
-fact table is scanned once and never shuffled for the star join.
+Fixed dimensions (cities, parcel classes, vehicle bodies, calendar) are
+broadcast after a row-count check; growing ones (couriers, parcels,
+departments) are broadcast by the planner only while under its size
+threshold, else joined by shuffle with adaptive skew-join splitting (one
+courier may carry a large share of all deliveries).
 """
 
 from __future__ import annotations

@@ -62,9 +62,12 @@ PERIODIC_TABLES = ("delivery_periodic_fact", "department_dim", "location_dim", "
 # handful of parcel classes and vehicle bodies, an eight-year calendar).
 FIXED_DIMENSIONS = ("location_dim", "parcel_type_dim", "transport_body_dim", "date_dim")
 
-# Largest dimension (in rows) that a join may broadcast to every executor.
-# Above it the join shuffles and adaptive execution splits skewed keys.
-BROADCAST_ROW_LIMIT = 2_000_000
+# A fixed dimension is broadcast only after its row count is checked against
+# this bound; growing dimensions (couriers, parcels, departments) are left to
+# the planner, which broadcasts them only under the size threshold and
+# otherwise shuffles, with adaptive execution switching to a broadcast at run
+# time when the measured side is small and splitting skewed join keys.
+FIXED_ROW_LIMIT = 100_000
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -82,27 +85,18 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
-    def dimension(self, name: str, *columns: str) -> DataFrame:
-        """A dimension projected to ``columns``, broadcast when its size allows.
-
-        The row count comes from Parquet footers, so the check is a metadata
-        read. Dimensions above :data:`BROADCAST_ROW_LIMIT` are left to a
-        shuffle join.
-        """
+    def dimension(self, name: str, *columns) -> DataFrame:
+        """A dimension projected to ``columns``; broadcast when it is a fixed
+        dimension whose row count (read from Parquet footers) is within bound."""
         df = self.table(name)
         if columns:
             df = df.select(*columns)
-        if _bounded_rows(self.spark, self.root, name, BROADCAST_ROW_LIMIT):
+        if name in FIXED_DIMENSIONS and _bounded_rows(self.spark, self.root, name,
+                                                      FIXED_ROW_LIMIT):
             return F.broadcast(df)
         return df
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only when ``df`` is proven to hold at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 _ROW_COUNTS: dict[tuple[str, str], int] = {}
 
 

@@ -43,7 +43,7 @@ def read_fact_stream(spark: SparkSession, landing: str, table: str,
 
 
 def _enrich(deliveries: DataFrame, wh: Warehouse) -> DataFrame:
-    """Stream-static inner joins with the (size-checked, broadcast) dimensions."""
+    """Stream-static inner joins with the dimensions."""
     courier = wh.dimension("courier_dim", "courier_id", "full_name", "phone")
     location = wh.dimension("location_dim", "location_id", "city_name", "region_name",
                             "country_name")

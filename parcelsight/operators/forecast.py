@@ -80,7 +80,7 @@ def features(dp: DataFrame, main_office: str = MAIN_OFFICE,
         *[F.coalesce(season_flag("start_month", s), F.lit(0)).alias(flag)
           for flag, s in SEASON_FLAGS.items()])
     joined = base.join(dept, "department_id", "left").join(region, "department_region", "left")
-    means = joined.agg(*[F.avg(c).alias(f"_mean_{c}") for c in FILLED_HISTORY])
+    means = joined.agg(*[exact_avg(c).alias(f"_mean_{c}") for c in FILLED_HISTORY])
     filled = attach_scalars(joined, means)
     for c in FILLED_HISTORY:
         filled = filled.withColumn(c, F.coalesce(F.col(c), F.col(f"_mean_{c}")))
@@ -90,7 +90,7 @@ def features(dp: DataFrame, main_office: str = MAIN_OFFICE,
 def prepared(feats: DataFrame) -> DataFrame:
     """Training rows: target present, 19 features as double, nulls → feature mean."""
     kept = feats.where(F.col(TARGET).isNotNull())
-    means = kept.agg(*[F.avg(F.col(c).cast("double")).alias(f"_m_{c}") for c in FEATURES])
+    means = kept.agg(*[exact_avg(F.col(c).cast("double")).alias(f"_m_{c}") for c in FEATURES])
     out = attach_scalars(kept, means)
     return out.select("delivery_id",
                       *[F.coalesce(F.col(c).cast("double"), F.col(f"_m_{c}")).alias(c)
@@ -126,10 +126,15 @@ def forecast_pipeline(num_trees: int = 100, seed: int = 42, max_depth: int = 8)
     ])
 
 
-def fit(train: DataFrame, num_trees: int = 100, seed: int = 42,
-        max_depth: int = 8) -> PipelineModel:
-    return forecast_pipeline(num_trees, seed, max_depth).fit(
-        train.withColumn("label", F.col("label").cast("double")))
+def fit(train: DataFrame, num_trees: int = 100, seed: int = 42, max_depth: int = 8,
+        partitions: int = 64) -> PipelineModel:
+    """Fit the pipeline on training rows laid out in a fixed way (hash of the
+    delivery id into ``partitions``, sorted within each), so that the forest's
+    bootstrap samples, and thus the model, depend only on data and seed."""
+    rows = (train.withColumn("label", F.col("label").cast("double"))
+            .repartition(partitions, "delivery_id")
+            .sortWithinPartitions("delivery_id", "label"))
+    return forecast_pipeline(num_trees, seed, max_depth).fit(rows)
 
 
 def evaluate(model: PipelineModel, split_rows: DataFrame) -> DataFrame:
@@ -301,7 +306,7 @@ j AS (
          dept.dept_avg_processing_time, dept.dept_avg_share,
          reg.region_avg_deliveries, reg.region_avg_processing
   FROM dp LEFT JOIN dept USING (department_id) LEFT JOIN reg USING (department_region)),
-m AS (SELECT {', '.join(f'avg({c}) AS m_{c}' for c in FILLED_HISTORY)} FROM j),
+m AS (SELECT {', '.join(f'{sqltext.xavg(c)} AS m_{c}' for c in FILLED_HISTORY)} FROM j),
 feats AS (
   SELECT j.* REPLACE ({', '.join(f'coalesce({c}, m_{c}) AS {c}' for c in FILLED_HISTORY)})
   FROM j, m)
@@ -311,7 +316,8 @@ FORECAST_FEATURES_SQL = FEATURES_BASE_SQL + "SELECT " + ", ".join(FEATURE_COLUMN
 
 FORECAST_PREPARED_SQL = (
     FEATURES_BASE_SQL + ", kept AS (SELECT * FROM feats WHERE deliveries_count IS NOT NULL),\n"
-    "km AS (SELECT " + ", ".join(f"avg(CAST({c} AS DOUBLE)) AS m_{c}" for c in FEATURES)
+    "km AS (SELECT " + ", ".join(f"{sqltext.xavg(f'CAST({c} AS DOUBLE)')} AS m_{c}"
+                                 for c in FEATURES)
     + " FROM kept)\n"
     "SELECT delivery_id, "
     + ", ".join(f"coalesce(CAST({c} AS DOUBLE), m_{c}) AS {c}" for c in FEATURES)

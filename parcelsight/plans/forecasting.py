@@ -8,6 +8,7 @@ forecast without a saved model trains one first.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from parcelsight.sources.store import Store, new_stamp
 from parcelsight.sources.warehouse import Warehouse
 
 MODEL_NAME = "delivery_forecast"
+ROWS_PER_TRAIN_PARTITION = 500_000
 
 _loaded: dict[str, PipelineModel] = {}
 
@@ -38,7 +40,11 @@ def train(spark: SparkSession, root: str) -> tuple[PipelineModel, DataFrame]:
     """
     rows = split_rows(spark, root).persist()
     try:
-        model = forecast.fit(rows.where(~F.col("is_test")))
+        train_rows = rows.where(~F.col("is_test"))
+        # The layout follows the data size only, so the same data and seed
+        # give the same forest whatever the session's settings.
+        partitions = max(8, math.ceil(train_rows.count() / ROWS_PER_TRAIN_PARTITION))
+        model = forecast.fit(train_rows, partitions=partitions)
         metrics = forecast.evaluate(model, rows).collect()
     finally:
         rows.unpersist()

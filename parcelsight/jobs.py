@@ -567,3 +567,23 @@ def periodic_fact_upsert(spark: SparkSession, root: str) -> DataFrame:
                                                   ["loaded_at", "delivery_id"]),
         f"{base}/_batches")
     return incremental.read_target(spark, f"{base}/table", PERIODIC_COLUMNS)
+
+
+def report_trend_mean(spark: SparkSession, root: str) -> DataFrame:
+    """Mean deliveries per (department, period) row of the department trends."""
+    return reports.trend_mean(dept_trends(spark, root))
+
+
+def forecast_baseline_top(spark: SparkSession, root: str,
+                          as_of: dt.date | None = None) -> DataFrame:
+    """Ten largest baseline forecast rows (department mean as the forecast)."""
+    return forecast.baseline_top(forecasting.template(spark, root, as_of or dt.date.today()))
+
+
+def result_store_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Newest stored run of each analysis result (running the analyses first
+    when nothing is stored yet): result, analysis_type, run stamp, rows."""
+    store = Store(spark, root)
+    if store.commits().where(F.col("kind") == "result").limit(1).count() == 0:
+        runs.run_all_analyses(spark, root)
+    return runs.latest_results(spark, root)

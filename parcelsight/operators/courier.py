@@ -14,11 +14,12 @@ minute values); :func:`approx_region_stats` gives the sketch-based variant.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelsight.functions import sqltext
 from parcelsight.functions.columns import exact_avg, exact_sum, number_or_zero, r2
+from parcelsight.operators.common import top_k
 
 # Efficiency score of a courier, from its already rounded statistics.
 COURIER_SCORE_SQL = ("CASE WHEN avg_delivery_time + 1 <> 0 THEN 0.3 * total_deliveries"
@@ -63,12 +64,7 @@ def courier_performance(cd: DataFrame) -> DataFrame:
 
 def top_performers(perf: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` couriers with the highest score, ranked 1..k (ties by id, name)."""
-    ranked = perf.orderBy(F.col("efficiency_score").desc_nulls_last(), "courier_id",
-                          "courier_name").limit(k)
-    w = Window.orderBy(F.col("efficiency_score").desc_nulls_last(), "courier_id",
-                       "courier_name")
-    # ``ranked`` holds at most k rows, so the global window below is over k rows.
-    return ranked.select(F.row_number().over(w).alias("rank"), *perf.columns)
+    return top_k(perf, "efficiency_score", ["courier_id", "courier_name"], k)
 
 
 def by_region(cd: DataFrame) -> DataFrame:

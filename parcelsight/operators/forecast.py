@@ -277,6 +277,21 @@ def baseline_by_region(tmpl: DataFrame) -> DataFrame:
                  F.sum("_baseline").cast("bigint").alias("baseline_total")))
 
 
+def baseline_top(tmpl: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` template rows with the largest baseline forecast (ties by
+    department, parcel type, transport), ranked 1..top."""
+    base = F.coalesce(F.greatest(F.lit(0.0), F.rint(F.col("dept_avg_deliveries"))), F.lit(0.0))
+    rows = tmpl.select(*GROUP_KEYS,
+                       F.coalesce(F.col("department_number"),
+                                  F.concat(F.lit("DEPT-"), F.col("department_id").cast("string")))
+                       .alias("department_number"),
+                       base.cast("bigint").alias("baseline"))
+    order = [F.col("baseline").desc()] + [F.col(k) for k in GROUP_KEYS]
+    limited = rows.orderBy(*order).limit(top)
+    return limited.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                          *rows.columns)
+
+
 # ---------------------------------------------------------------------------
 # Reference statements for the tests (DuckDB over the warehouse tables).
 
@@ -348,3 +363,14 @@ def forecast_baseline_by_region_sql(as_of: dt.date) -> str:
             " CAST(sum(CAST(coalesce(greatest(0, round_even(dept_avg_deliveries, 0)), 0)"
             " AS BIGINT)) AS BIGINT) AS baseline_total"
             " FROM t GROUP BY coalesce(department_region, 'Unknown')")
+
+
+def forecast_baseline_top_sql(as_of: dt.date) -> str:
+    return ("WITH t AS (" + forecast_template_sql(as_of) + "),\n"
+            "b AS (SELECT department_id, parcel_type_id, transport_body_type_id,"
+            " coalesce(department_number, 'DEPT-' || CAST(department_id AS VARCHAR))"
+            " AS department_number, CAST(coalesce(greatest(0, round_even(dept_avg_deliveries,"
+            " 0)), 0) AS BIGINT) AS baseline FROM t)\n"
+            "SELECT CAST(row_number() OVER (ORDER BY baseline DESC, department_id,"
+            " parcel_type_id, transport_body_type_id) AS INTEGER) AS rank, * FROM b"
+            " QUALIFY rank <= 10")

@@ -253,3 +253,13 @@ def _build_sql():
 (REPORT_EXECUTIVE_KPIS_SQL, REPORT_EXECUTIVE_TOP_SQL, REPORT_ALERTS_SQL,
  REPORT_COURIER_REGIONS_SQL, REPORT_DETAILED_PERIODS_SQL, REPORT_TRANSPORT_USAGE_SQL,
  REPORT_TRANSPORT_EFFICIENCY_SQL, REPORT_PERFORMANCE_SQL, REPORT_COMPARISON_SQL) = _build_sql()
+
+
+
+def _trend_mean_sql() -> str:
+    from parcelsight.operators import department
+    return ("SELECT avg(total_deliveries) AS mean_deliveries FROM ("
+            + department.DEPT_TRENDS_SQL + ")")
+
+
+REPORT_TREND_MEAN_SQL = _trend_mean_sql()

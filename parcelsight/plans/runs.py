@@ -408,3 +408,12 @@ def full_cycle(spark: SparkSession, root: str, as_of: dt.date,
             failed = True
             out.append((stage, False, None))
     return spark.createDataFrame(out, "stage string, succeeded boolean, rows bigint")
+
+
+def latest_results(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored result, its newest committed run (read from the commit log)."""
+    commits = Store(spark, root).commits().where(F.col("kind") == "result")
+    newest = commits.groupBy("name").agg(
+        F.max_by(F.struct("analysis_type", "run_ts", "rows"), "run_ts").alias("_c"))
+    return newest.select(F.col("name").alias("result"), "_c.analysis_type", "_c.run_ts",
+                         "_c.rows")

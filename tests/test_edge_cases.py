@@ -167,3 +167,40 @@ def test_results_do_not_depend_on_partitioning(spark, sf):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert base == again
     assert read_table(spark, sf, "date_dim").count() > 0
+
+
+def test_shuffle_join_path_matches_broadcast_path(spark, sf):
+    """Growing dimensions may be too large to broadcast; the shuffle join with
+    adaptive skew splitting (one courier carries a large share of rows) must
+    give the same result."""
+    from parcelsight import jobs
+    broadcast = sorted(jobs.courier_performance(spark, sf).collect())
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = jobs.courier_performance(spark, sf)
+        shuffled = sorted(df.collect())
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin" in plan
+    assert shuffled == broadcast
+
+
+def test_hot_key_is_combined_before_the_shuffle(spark):
+    from parcelsight.operators import courier as courier_ops
+    rows = [cd_row(i, courier_id=1 if i % 3 == 0 else i + 10) for i in range(3000)]
+    perf = courier_ops.courier_performance(spark.createDataFrame(rows, CD_SCHEMA))
+    plan = perf._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan              # map-side combine before the exchange
+    hot = perf.where("courier_id = 1").first()
+    assert hot["total_deliveries"] == 1000

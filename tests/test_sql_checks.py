@@ -72,6 +72,7 @@ CHECKS = [
     (jobs.report_transport_efficiency, reports.REPORT_TRANSPORT_EFFICIENCY_SQL),
     (jobs.report_performance, reports.REPORT_PERFORMANCE_SQL),
     (jobs.report_comparison, reports.REPORT_COMPARISON_SQL),
+    (jobs.report_trend_mean, reports.REPORT_TREND_MEAN_SQL),
     (jobs.series_courier_hist, series.SERIES_COURIER_HIST_SQL),
     (jobs.series_utilization_hist, series.SERIES_UTILIZATION_HIST_SQL),
     (jobs.series_dept_type_share, series.SERIES_DEPT_TYPE_SHARE_SQL),
@@ -103,3 +104,5 @@ def test_forecast_template_matches_sql(spark, duck_factory, scale):
                 forecast.forecast_template_sql(AS_OF))
     assert_same(jobs.forecast_baseline_by_region(spark, root, AS_OF), duck_factory(root),
                 forecast.forecast_baseline_by_region_sql(AS_OF))
+    assert_same(jobs.forecast_baseline_top(spark, root, AS_OF), duck_factory(root),
+                forecast.forecast_baseline_top_sql(AS_OF))

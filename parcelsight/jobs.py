@@ -434,11 +434,21 @@ def series_proc_trends(spark: SparkSession, root: str) -> DataFrame:
 
 def series_direct(spark: SparkSession, root: str) -> DataFrame:
     """About twenty (series, x, y) projections of the analysis results."""
-    names = ["courier_top_performers", "courier_by_region", "dept_period_summary",
-             "proc_period_comparison", "proc_period_changes", "dept_period_comparison",
-             "transport_trends", "transport_efficiency", "transport_changes", "dept_top_busy",
-             "transport_most_used", "proc_efficient_depts"]
-    return series.direct({n: globals()[n](spark, root) for n in names})
+    tables = {
+        "courier_top_performers": courier_top_performers(spark, root),
+        "courier_by_region": courier_by_region(spark, root),
+        "dept_period_summary": dept_period_summary(spark, root),
+        "proc_period_comparison": proc_period_comparison(spark, root),
+        "proc_period_changes": proc_period_changes(spark, root),
+        "dept_period_comparison": dept_period_comparison(spark, root),
+        "transport_trends": transport_trends(spark, root),
+        "transport_efficiency": transport_efficiency(spark, root),
+        "transport_changes": transport_changes(spark, root),
+        "dept_top_busy": dept_top_busy(spark, root),
+        "transport_most_used": transport_most_used(spark, root),
+        "proc_efficient_depts": proc_efficient_depts(spark, root),
+    }
+    return series.direct(tables)
 
 
 # --- extracts, snapshots and runs ------------------------------------------------------

@@ -156,40 +156,63 @@ def _run_results(store: Store, analysis_type: str, source: DataFrame, results: R
     return out
 
 
-def run_analysis(spark: SparkSession, root: str, analysis: str,
-                 stamp: str | None = None) -> list[tuple[str, str, int | None]]:
-    """Run one analysis on the newest snapshot; one entry per result table."""
-    _, tag, source_name, prepare, results = next(a for a in ANALYSES if a[0] == analysis)
+def _prepared_source(spark: SparkSession, root: str, source_name: str) -> DataFrame | None:
+    """The newest snapshot of an extract, prepared for its analyses and kept
+    (memory, spilling to disk) while they run; None when there is no input."""
     source = newest_extract(spark, root, source_name)
     if source is None:
-        return []
-    source = periodic.prepare(source) if prepare else courier.coerce_numbers(source)
-    source = source.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if source.isEmpty():
-            return []
-        return _run_results(Store(spark, root), tag, source, results(), stamp or new_stamp())
-    finally:
-        source.unpersist()
+        return None
+    prepared = (periodic.prepare(source) if source_name == PERIODIC_EXTRACT
+                else courier.coerce_numbers(source))
+    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+    if prepared.isEmpty():
+        prepared.unpersist()
+        return None
+    return prepared
+
+
+def run_analyses(spark: SparkSession, root: str, names: list[str],
+                 stamp: str | None = None) -> dict[str, list[tuple[str, str, int | None]]]:
+    """Run the named analyses; each extract is read and prepared once and
+    shared by every analysis that reads it. One entry per result table."""
+    stamp = stamp or new_stamp()
+    store = Store(spark, root)
+    out: dict[str, list[tuple[str, str, int | None]]] = {}
+    for source_name in (COURIER_EXTRACT, PERIODIC_EXTRACT):
+        wanted = [a for a in ANALYSES if a[0] in names and a[2] == source_name]
+        if not wanted:
+            continue
+        source = _prepared_source(spark, root, source_name)
+        try:
+            for name, tag, _, _, results in wanted:
+                out[name] = ([] if source is None
+                             else _run_results(store, tag, source, results(), stamp))
+        finally:
+            if source is not None:
+                source.unpersist()
+    return out
 
 
 def analysis_run(spark: SparkSession, root: str, analysis: str) -> DataFrame:
-    rows = [r for r in run_analysis(spark, root, analysis) if r[2] is not None]
-    return spark.createDataFrame(rows, RUN_SCHEMA)
+    done = run_analyses(spark, root, [analysis])[analysis]
+    return spark.createDataFrame([r for r in done if r[2] is not None], RUN_SCHEMA)
 
 
 def run_all_analyses(spark: SparkSession, root: str, stamp: str | None = None) -> DataFrame:
-    stamp = stamp or new_stamp()
+    """The four analyses on shared inputs; a failing result or analysis is
+    recorded and the others still run."""
+    names = [a[0] for a in ANALYSES]
+    try:
+        done = run_analyses(spark, root, names, stamp)
+    except Exception:
+        log.exception("analyses failed")
+        done = {}
     summary = []
-    for name, *_ in ANALYSES:
-        try:
-            done = run_analysis(spark, root, name, stamp)
-            ok = bool(done) and all(r[2] is not None for r in done)
-            stored = [r for r in done if r[2] is not None]
-            summary.append((name, ok, len(stored), sum(r[2] for r in stored)))
-        except Exception:
-            log.exception("analysis %s failed", name)
-            summary.append((name, False, 0, 0))
+    for name in names:
+        results = done.get(name, [])
+        stored = [r for r in results if r[2] is not None]
+        summary.append((name, bool(results) and len(stored) == len(results), len(stored),
+                        sum(r[2] for r in stored)))
     return spark.createDataFrame(
         summary, "analysis string, succeeded boolean, results bigint, rows bigint")
 

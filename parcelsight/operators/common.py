@@ -69,10 +69,12 @@ def consecutive_changes(per_period: DataFrame, period: str = "period",
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a one-row global aggregate to every row of ``df``.
 
-    ``one_row`` is a global aggregate (exactly one row by construction), so
-    the product has as many rows as ``df`` and the broadcast is one row.
+    The aggregate runs once as a scalar subquery whose value is inlined into
+    the projection: no join, no shuffle of ``df``. An empty ``one_row`` gives
+    nulls.
     """
-    return df.crossJoin(F.broadcast(one_row))
+    packed = one_row.select(F.struct(*one_row.columns).alias("_scalars")).scalar()
+    return df.select("*", *[packed[c].alias(c) for c in one_row.columns])
 
 
 def histogram(values: DataFrame, value: str, max_bins: int = 15, count_col: str = "count",

@@ -1,10 +1,10 @@
 """Stamped snapshots, result tables and models in the shared folder.
 
-Layout under ``{shared}/parcelsight/{warehouse tag}/``::
+Layout under ``{shared}/parcelsight-store/{warehouse tag}/``::
 
     snapshots/{extract}/run_ts={stamp}/      one folder per stored extract
     results/{result}/run_ts={stamp}/         one folder per stored result table
-    commits/                                 one row per completed write
+    commits/kind=…/name=…/                   one row per completed write
     models/{name}/                           saved Spark ML pipelines
 
 A write becomes visible only when its commit row is appended, after the
@@ -26,11 +26,12 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from parcelsight.session import shared_dir
 
-COMMIT_SCHEMA = StructType([
-    StructField("kind", StringType()), StructField("name", StringType()),
+ENTRY_SCHEMA = StructType([
     StructField("analysis_type", StringType()), StructField("run_ts", StringType()),
     StructField("rows", LongType()), StructField("columns", LongType()),
 ])
+COMMIT_SCHEMA = StructType([*ENTRY_SCHEMA.fields, StructField("kind", StringType()),
+                            StructField("name", StringType())])
 
 
 class EmptyExtractError(RuntimeError):
@@ -59,7 +60,7 @@ class Store:
     def __init__(self, spark: SparkSession, warehouse_root: str, base: str | None = None):
         self.spark = spark
         tag = hashlib.sha1(warehouse_root.rstrip("/").encode()).hexdigest()[:12]
-        self.root = f"{(base or shared_dir(spark)).rstrip('/')}/parcelsight/{tag}"
+        self.root = f"{(base or shared_dir(spark)).rstrip('/')}/parcelsight-store/{tag}"
 
     # --- commit log -----------------------------------------------------------
 
@@ -67,21 +68,27 @@ class Store:
         return f"{self.root}/commits"
 
     def commit(self, kind: str, name: str, analysis_type: str | None, stamp: str,
-                rows: int, columns: int) -> None:
-        row = [(kind, name, analysis_type, stamp, rows, columns)]
-        (self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self._commits_path()))
+               rows: int, columns: int) -> None:
+        """Record a completed write; the log is partitioned by kind and name so
+        that finding the newest stamp of one table lists only its own entries."""
+        row = [(analysis_type, stamp, rows, columns)]
+        (self.spark.createDataFrame(row, ENTRY_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(f"{self._commits_path()}/kind={kind}/name={name}"))
 
     def commits(self) -> DataFrame:
+        """The whole commit log (kind and name come from the partition folders)."""
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits_path())
         except Exception:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def newest_stamp(self, kind: str, name: str) -> str | None:
-        row = (self.commits().where((F.col("kind") == kind) & (F.col("name") == name))
-               .agg(F.max("run_ts").alias("ts")).first())
-        return row["ts"] if row else None
+        try:
+            entries = self.spark.read.schema(ENTRY_SCHEMA).parquet(
+                f"{self._commits_path()}/kind={kind}/name={name}")
+        except Exception:
+            return None
+        return entries.agg(F.max("run_ts").alias("ts")).first()["ts"]
 
     # --- snapshots --------------------------------------------------------------
 

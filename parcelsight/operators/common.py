@@ -66,6 +66,22 @@ def consecutive_changes(per_period: DataFrame, period: str = "period",
     return result.select(*out)
 
 
+def percentiles(df: DataFrame, value: str, points: list[int]) -> DataFrame:
+    """Exact percentiles (linear interpolation between order statistics) of a
+    column, nulls dropped: one row (percentile, value) per point; none when
+    the column has no values. One global aggregate; its state is a
+    value → count map, so its size follows the number of distinct values."""
+    fractions = F.array(*[F.lit(p / 100) for p in points])
+    values = (df.where(F.col(value).isNotNull())
+              .agg(F.percentile(F.col(value).cast("double"), fractions).alias("v"),
+                   F.count(F.lit(1)).alias("n"))
+              .where(F.col("n") > 0))
+    labels = F.array(*[F.lit(p) for p in points])
+    return (values.select(F.posexplode("v").alias("i", "value"))
+            .select(F.element_at(labels, F.col("i") + 1).cast("int").alias("percentile"),
+                    "value"))
+
+
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a one-row global aggregate to every row of ``df``.
 

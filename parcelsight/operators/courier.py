@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from parcelsight.functions import sqltext
 from parcelsight.functions.columns import exact_avg, exact_sum, number_or_zero, r2
-from parcelsight.operators.common import top_k
+from parcelsight.operators.common import percentiles, top_k
 
 # Efficiency score of a courier, from its already rounded statistics.
 COURIER_SCORE_SQL = ("CASE WHEN avg_delivery_time + 1 <> 0 THEN 0.3 * total_deliveries"
@@ -99,18 +99,9 @@ def general_stats(cd: DataFrame) -> DataFrame:
         F.avg("improvement_minutes").alias("avg_improvement"))
 
 
-def time_percentiles(cd: DataFrame, percentiles: list[int] = PERCENTILES) -> DataFrame:
+def time_percentiles(cd: DataFrame, points: list[int] = PERCENTILES) -> DataFrame:
     """Exact interpolated percentiles of delivery time (nulls dropped)."""
-    fractions = [p / 100 for p in percentiles]
-    values = (cd.where(F.col("delivery_time_minutes").isNotNull())
-              .agg(F.percentile(F.col("delivery_time_minutes").cast("double"),
-                                F.array(*[F.lit(f) for f in fractions])).alias("v"),
-                   F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") > 0))
-    labels = F.array(*[F.lit(p) for p in percentiles])
-    return (values.select(F.posexplode("v").alias("i", "value"))
-            .select(F.element_at(labels, F.col("i") + 1).cast("int").alias("percentile"),
-                    "value"))
+    return percentiles(cd, "delivery_time_minutes", points)
 
 
 def approx_region_stats(cd: DataFrame, rsd: float = 0.01, accuracy: int = 10_000) -> DataFrame:

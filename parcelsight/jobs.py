@@ -94,118 +94,146 @@ def periodic_prepared(spark: SparkSession, root: str) -> DataFrame:
 # --- department workload ---------------------------------------------------------
 
 def dept_period_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Per department and period: deliveries, time, share, parcel types, per-day rate, workload score."""
     return department.period_workload(_dpz(spark, root))
 
 
 def dept_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Per department, its deliveries, processing time and share in each period."""
     return department.trends(_dpz(spark, root))
 
 
 def dept_period_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per period: deliveries, mean processing time, active departments, parcel and transport types."""
     return department.period_summary(_dpz(spark, root))
 
 
 def dept_top_busy(spark: SparkSession, root: str) -> DataFrame:
+    """The five departments with the highest workload score in each period."""
     return department.top_busy(dept_period_workload(spark, root))
 
 
 def dept_type_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Per period and department type: deliveries, mean processing time, departments."""
     return department.type_by_period(_dpz(spark, root))
 
 
 def dept_region_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Per period and region: deliveries, mean processing time, departments, parcel types."""
     return department.region_by_period(_dpz(spark, root))
 
 
 def dept_period_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Change of deliveries, processing time and departments between consecutive periods."""
     return department.period_comparison(dept_period_summary(spark, root))
 
 
 def dept_city_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Per period, city and region: deliveries, mean processing time, departments."""
     return department.city_by_period(_dpz(spark, root))
 
 
 def dept_general_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Headline numbers of the periodic data (one row)."""
     return department.general_stats(_dpz(spark, root))
 
 
 # --- processing time ----------------------------------------------------------------
 
 def proc_period_parcel(spark: SparkSession, root: str) -> DataFrame:
+    """Processing-time statistics and complexity score per period and parcel type."""
     return processing.period_parcel(_dpz(spark, root))
 
 
 def proc_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Per parcel type, its mean processing time, deliveries and departments per period."""
     return processing.trends(_dpz(spark, root))
 
 
 def proc_period_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Per period: processing-time statistics, deliveries, parcel types, departments."""
     return processing.period_comparison(_dpz(spark, root))
 
 
 def proc_complex_parcels(spark: SparkSession, root: str) -> DataFrame:
+    """The five most complex parcel types in each period."""
     return processing.complex_parcels(proc_period_parcel(spark, root))
 
 
 def proc_dept_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    """Per period and department: mean processing time, deliveries, efficiency ratio."""
     return processing.dept_efficiency(_dpz(spark, root))
 
 
 def proc_efficient_depts(spark: SparkSession, root: str) -> DataFrame:
+    """The five most efficient departments in each period."""
     return processing.efficient_depts(proc_dept_efficiency(spark, root))
 
 
 def proc_region_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Per period and region: processing-time mean, median, spread and counts."""
     return processing.region_by_period(_dpz(spark, root))
 
 
 def proc_period_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Processing-time changes between consecutive periods, with improvement percentage."""
     return processing.period_changes(proc_period_comparison(spark, root))
 
 
 def proc_general_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Headline processing-time numbers (one row)."""
     return processing.general_stats(_dpz(spark, root))
 
 
 # --- transport use -------------------------------------------------------------------
 
 def transport_period_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Per period and transport type: deliveries, time, share, departments, utilization."""
     return transport.period_usage(_dpz(spark, root))
 
 
 def transport_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Per transport type, its deliveries, time, share and departments per period."""
     return transport.trends(_dpz(spark, root))
 
 
 def transport_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    """Per period and transport type: deliveries, time, share, efficiency ratio."""
     return transport.efficiency(_dpz(spark, root))
 
 
 def transport_efficient_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """The three most efficient transport types in each period."""
     return transport.efficient_by_period(transport_efficiency(spark, root))
 
 
 def transport_parcel_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Per period, transport and parcel type: deliveries, time, parcel limits, departments."""
     return transport.parcel_by_period(_dpz(spark, root))
 
 
 def transport_region_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Per period, transport and region: deliveries, time, departments, parcel types."""
     return transport.region_by_period(_dpz(spark, root))
 
 
 def transport_dept_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Per period and department: transport types used, deliveries, time, parcel types."""
     return transport.dept_by_period(_dpz(spark, root))
 
 
 def transport_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Changes of deliveries, time, transport types and departments between periods."""
     return transport.changes(_dpz(spark, root))
 
 
 def transport_most_used(spark: SparkSession, root: str) -> DataFrame:
+    """The five most used transport types in each period."""
     return transport.most_used(transport_period_usage(spark, root))
 
 
 def transport_general_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Headline transport numbers (one row)."""
     return transport.general_stats(_dpz(spark, root))
 
 
@@ -396,39 +424,48 @@ def report_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 
 def series_courier_hist(spark: SparkSession, root: str) -> DataFrame:
+    """Chart data: histogram of the top couriers' mean delivery times."""
     return series.courier_hist(courier_top_performers(spark, root))
 
 
 def series_utilization_hist(spark: SparkSession, root: str) -> DataFrame:
+    """Chart data: histogram of transport utilization scores."""
     return series.utilization_hist(transport_most_used(spark, root))
 
 
 def series_dept_type_share(spark: SparkSession, root: str) -> DataFrame:
+    """Chart data: share of deliveries per department type."""
     return series.dept_type_share(dept_type_by_period(spark, root))
 
 
 def series_parcel_share(spark: SparkSession, root: str) -> DataFrame:
+    """Chart data: share of transported deliveries per parcel type."""
     return series.parcel_share(transport_parcel_by_period(spark, root))
 
 
 def series_transport_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Chart data: the eight regions with most transported deliveries."""
     return series.transport_regions(transport_region_by_period(spark, root))
 
 
 def series_transport_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Chart data: per transport type, mean time, departments, mean weight limit."""
     return series.transport_profile(transport_period_usage(spark, root),
                                     transport_parcel_by_period(spark, root))
 
 
 def series_transport_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Chart data: deliveries change between periods with its direction."""
     return series.transport_changes(transport_changes(spark, root))
 
 
 def series_courier_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Chart data: courier figures of the first eight regions by name."""
     return series.courier_regions(courier_by_region(spark, root))
 
 
 def series_proc_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Chart data: processing-time lines of the first five parcel types by name."""
     return series.proc_trends(proc_trends(spark, root))
 
 

@@ -85,12 +85,16 @@ def percentiles(df: DataFrame, value: str, points: list[int]) -> DataFrame:
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a one-row global aggregate to every row of ``df``.
 
-    The aggregate runs once as a scalar subquery whose value is inlined into
-    the projection: no join, no shuffle of ``df``. An empty ``one_row`` gives
-    nulls.
+    The aggregate (one row by construction, or none) is evaluated once and its
+    values are inlined as typed literals: no join and no shuffle of ``df``,
+    and a chain of such steps (features → fill means → split cut) runs each
+    aggregate once instead of re-deriving it inside every later step. An
+    empty ``one_row`` gives nulls.
     """
-    packed = one_row.select(F.struct(*one_row.columns).alias("_scalars")).scalar()
-    return df.select("*", *[packed[c].alias(c) for c in one_row.columns])
+    row = one_row.first()
+    return df.select("*", *[
+        F.lit(None if row is None else row[f.name]).cast(f.dataType).alias(f.name)
+        for f in one_row.schema.fields])
 
 
 def histogram(values: DataFrame, value: str, max_bins: int = 15, count_col: str = "count",

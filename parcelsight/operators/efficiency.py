@@ -6,7 +6,7 @@ recommendations and a digest. Unlike the period analyses, missing measures
 are skipped here rather than counted as zero.
 
 Global statistics (quartiles, means, the largest department count) are
-one-row aggregates inlined into each row as scalar subqueries; no
+one-row aggregates evaluated once and inlined as literals; no
 window runs over the whole table.
 """
 

@@ -24,6 +24,11 @@ def _cd(spark: SparkSession, root: str) -> DataFrame:
     return extracts.courier_delivery(Warehouse(spark, root))
 
 
+def _cd_numeric(spark: SparkSession, root: str) -> DataFrame:
+    """Courier rows with the parcel size already a number (parsed per parcel)."""
+    return extracts.courier_delivery(Warehouse(spark, root), size_as_number=True)
+
+
 def _dp(spark: SparkSession, root: str) -> DataFrame:
     return extracts.delivery_periodic(Warehouse(spark, root))
 
@@ -36,7 +41,7 @@ def _dpz(spark: SparkSession, root: str) -> DataFrame:
 
 def courier_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per-courier delivery statistics and efficiency score."""
-    return courier.courier_performance(_cd(spark, root))
+    return courier.courier_performance(_cd_numeric(spark, root))
 
 
 def courier_top_performers(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +61,7 @@ def courier_by_city(spark: SparkSession, root: str) -> DataFrame:
 
 def courier_general_stats(spark: SparkSession, root: str) -> DataFrame:
     """Headline numbers of the courier data."""
-    return courier.general_stats(_cd(spark, root))
+    return courier.general_stats(_cd_numeric(spark, root))
 
 
 def courier_time_percentiles(spark: SparkSession, root: str) -> DataFrame:

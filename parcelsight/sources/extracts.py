@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelsight.functions.columns import plain_number
 from parcelsight.sources.warehouse import Warehouse
 
 COURIER_DELIVERY_COLUMNS = [
@@ -37,8 +38,13 @@ DELIVERY_PERIODIC_COLUMNS = [
 ]
 
 
-def courier_delivery(wh: Warehouse) -> DataFrame:
-    """Courier deliveries joined to courier, location and parcel (16 columns)."""
+def courier_delivery(wh: Warehouse, size_as_number: bool = False) -> DataFrame:
+    """Courier deliveries joined to courier, location and parcel (16 columns).
+
+    With ``size_as_number`` the parcel size text is parsed to a number (plain
+    decimal, else null) on the parcel dimension, once per parcel, before the
+    join — instead of once per delivery afterwards.
+    """
     fact = wh.table("courier_delivery_fact").select(
         "courier_delivery_id", "courier_id", "location_id", "parcel_id",
         F.col("delivery_duration").alias("delivery_time_minutes"),
@@ -47,7 +53,8 @@ def courier_delivery(wh: Warehouse) -> DataFrame:
     courier = wh.dimension("courier_dim", "courier_id", "full_name", "phone")
     location = wh.dimension("location_dim", "location_id", "city_name", "region_name",
                             "country_name")
-    parcel = wh.dimension("parcel_dim", "parcel_id", "description", "weight", "size")
+    parcel = wh.dimension("parcel_dim", "parcel_id", "description", "weight",
+                          plain_number("size").alias("size") if size_as_number else "size")
     joined = (fact.join(location, "location_id")
               .join(courier, "courier_id")
               .join(parcel, "parcel_id"))

@@ -117,3 +117,34 @@ def test_forecast_laws(spark, trained):
     assert dept and all(r["department_id"] == one for r in dept)
     run = jobs.forecast_next_month_run(spark, root, AS_OF).first()
     assert run["forecast_rows"] == len(rows) and run["total_predicted"] >= 0
+
+
+def test_approx_region_stats_within_bounds(spark):
+    root = data_dir("sf0.1")
+    approx = {r["region_name"]: r for r in jobs.approx_courier_region_stats(spark, root).collect()}
+    exact = {r["region_name"]: r for r in jobs.courier_by_region(spark, root).collect()}
+    assert set(approx) == set(exact)
+    cd = jobs.extract_courier_delivery_rows(spark, root).select(
+        "region_name", F.coalesce(F.col("delivery_time_minutes"), F.lit(0)).alias("t"))
+    for region, row in approx.items():
+        assert row["total_deliveries"] == exact[region]["total_deliveries"]
+        true_n = exact[region]["unique_couriers"]
+        assert abs(row["approx_couriers"] - true_n) <= 0.05 * true_n
+        times = cd.where(F.col("region_name") == region)
+        n = row["total_deliveries"]
+        below = times.where(F.col("t") < row["approx_median_time"]).count()
+        at_most = times.where(F.col("t") <= row["approx_median_time"]).count()
+        middle = n / 2
+        # Some rank of the returned value lies within 1 % of n from the middle.
+        assert below - 0.01 * n <= middle <= at_most + 0.01 * n
+
+
+def test_recommendations_carry_texts(spark):
+    recs = jobs.eff_recommendations(spark, data_dir("sf0.01")).collect()
+    assert recs and all(r["issues"] and r["suggestions"] for r in recs)
+    kinds = {r["type"] for r in recs}
+    assert {"transport_optimization", "seasonal_planning"} <= kinds
+    assert len([r for r in recs if r["type"] == "transport_optimization"]) == 3
+    by_priority = {r["priority"]: r["recommendations"] for r in
+                   jobs.eff_recommendations_by_priority(spark, data_dir("sf0.01")).collect()}
+    assert sum(by_priority.values()) == len(recs)

@@ -127,3 +127,22 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     assert back[1]["delivery_time_minutes"] == 10.0
     assert back[2]["courier_name"] is None and back[2]["parcel_size"] is None
     assert back[2]["issue_date_id"] is None
+
+
+def test_full_cycle_resumes_after_a_stop(spark):
+    import datetime as dt
+
+    from parcelsight.sources.store import new_stamp
+    root = data_dir("sf0.001")
+    store = Store(spark, root)
+    jobs.run_all_analyses(spark, root)          # results a resumed cycle can build on
+    cycle = new_stamp()
+    # A cycle that stopped after its first two stages.
+    store.commit("stage", "extract", cycle, cycle, 11, 0)
+    store.commit("stage", "analyses", cycle, cycle, 22, 0)
+    out = {r["stage"]: r for r in runs.full_cycle(spark, root, dt.date(2025, 12, 15)).collect()}
+    assert out["extract"]["rows"] == 11 and out["analyses"]["rows"] == 22
+    assert out["science"]["succeeded"] and out["reports"]["succeeded"]
+    done = (store.commits().where((F.col("kind") == "stage") &
+                                  (F.col("analysis_type") == cycle)).count())
+    assert done == 4

@@ -202,6 +202,7 @@ def run_all_analyses(spark: SparkSession, root: str, stamp: str | None = None) -
     """The four analyses on shared inputs; a failing result or analysis is
     recorded and the others still run."""
     names = [a[0] for a in ANALYSES]
+    stamp = stamp or new_stamp()
     try:
         done = run_analyses(spark, root, names, stamp)
     except Exception:
@@ -213,8 +214,13 @@ def run_all_analyses(spark: SparkSession, root: str, stamp: str | None = None) -
         stored = [r for r in results if r[2] is not None]
         summary.append((name, bool(results) and len(stored) == len(results), len(stored),
                         sum(r[2] for r in stored)))
-    return spark.createDataFrame(
+    table = spark.createDataFrame(
         summary, "analysis string, succeeded boolean, results bigint, rows bigint")
+    try:
+        Store(spark, root).write_result("analyses_run_summary", "run_summary", table, stamp)
+    except Exception:
+        log.exception("run summary not stored")
+    return table
 
 
 # --- data science -----------------------------------------------------------------
@@ -255,7 +261,12 @@ def efficiency_run(spark: SparkSession, root: str, stamp: str | None = None) ->
                     rows.append((name, None, False))
         finally:
             dp.unpersist()
-    return spark.createDataFrame(rows, "result string, rows bigint, succeeded boolean")
+    table = spark.createDataFrame(rows, "result string, rows bigint, succeeded boolean")
+    try:
+        store.write_result("efficiency_run_summary", "run_summary", table, stamp)
+    except Exception:
+        log.exception("run summary not stored")
+    return table
 
 
 SCIENCE_COMPONENTS = {

@@ -96,13 +96,19 @@ def safe_ratio(num: Column, den: Column) -> Column:
 EXACT_DECIMAL = "decimal(38,10)"
 
 
+def _as_decimal(c: Column) -> Column:
+    # NaN, infinities and values beyond the decimal range become null (skipped)
+    # instead of failing the job.
+    return c.try_cast(EXACT_DECIMAL)
+
+
 def exact_sum(c: str | Column) -> Column:
     """Order-independent sum of a fractional column, as a double."""
-    return F.sum(col_(c).cast(EXACT_DECIMAL)).cast("double")
+    return F.sum(_as_decimal(col_(c))).cast("double")
 
 
 def exact_avg(c: str | Column) -> Column:
     """Order-independent mean of a fractional column (nulls skipped)."""
-    c = col_(c)
-    n = F.count(c)
-    return F.when(n > 0, F.sum(c.cast(EXACT_DECIMAL)).cast("double") / n)
+    d = _as_decimal(col_(c))
+    n = F.count(d)
+    return F.when(n > 0, F.sum(d).cast("double") / n)

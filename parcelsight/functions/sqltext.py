@@ -71,10 +71,10 @@ def with_dp(body: str) -> str:
 
 def xsum(expr: str) -> str:
     """Exact (decimal) sum of a fractional column, as a double."""
-    return f"CAST(sum(CAST({expr} AS DECIMAL(38,10))) AS DOUBLE)"
+    return f"CAST(sum(TRY_CAST({expr} AS DECIMAL(38,10))) AS DOUBLE)"
 
 
 def xavg(expr: str) -> str:
     """Exact (decimal) mean of a fractional column, as a double."""
-    return (f"(CASE WHEN count({expr}) > 0 THEN "
-            f"CAST(sum(CAST({expr} AS DECIMAL(38,10))) AS DOUBLE) / count({expr}) END)")
+    d = f"TRY_CAST({expr} AS DECIMAL(38,10))"
+    return f"(CASE WHEN count({d}) > 0 THEN CAST(sum({d}) AS DOUBLE) / count({d}) END)"

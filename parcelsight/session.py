@@ -8,8 +8,12 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (partition coalescing and
-# skew-join splitting at run time), UTC wall time, no web UI.
+# skew-join splitting at run time), UTC wall time, no web UI, and streaming
+# state kept in RocksDB (on local disk, snapshotted to the checkpoint) so
+# that large deduplication state does not live on the JVM heap.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -65,18 +65,28 @@ def _start(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def distinct_deliveries(facts: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+    """Each courier_delivery_id once.
+
+    Without a horizon every id seen stays in the state store, so a repeat is
+    dropped however far apart it arrives and no late row is lost. With a
+    horizon (e.g. ``"200 days"`` of load time) state older than that is
+    evicted: bounded state, for feeds whose repeats are known to arrive within
+    it.
+    """
+    if dedup_horizon is None:
+        return facts.dropDuplicates(["courier_delivery_id"])
+    return (facts.withWatermark("loaded_at", dedup_horizon)
+            .dropDuplicatesWithinWatermark(["courier_delivery_id"]))
+
+
 def start_courier_ingest(spark: SparkSession, landing: str, warehouse_root: str, sink: str,
                          checkpoint: str, available_now: bool = True,
-                         files_per_trigger: int | None = 1) -> StreamingQuery:
-    """Append each distinct delivery once, enriched, to a Parquet sink.
-
-    Deduplication keeps every delivery id seen in the state store (use the
-    RocksDB provider for large histories), so a repeat is dropped however far
-    apart it arrives; a late row is never dropped.
-    """
+                         files_per_trigger: int | None = 1,
+                         dedup_horizon: str | None = None) -> StreamingQuery:
+    """Append each distinct delivery once, enriched, to a Parquet sink."""
     facts = read_fact_stream(spark, landing, "courier_delivery_fact", files_per_trigger)
-    rows = _enrich(facts.dropDuplicates(["courier_delivery_id"]),
-                   Warehouse(spark, warehouse_root))
+    rows = _enrich(distinct_deliveries(facts, dedup_horizon), Warehouse(spark, warehouse_root))
     writer = (rows.select(*COURIER_DELIVERY_COLUMNS).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).outputMode("append").option("path", sink))
     return _start(writer, available_now)
@@ -103,8 +113,7 @@ def start_daily_region_deliveries(spark: SparkSession, landing: str, warehouse_r
                                   files_per_trigger: int | None = 1) -> StreamingQuery:
     """Running (issue day, region) counts and time totals, updated by late rows."""
     facts = read_fact_stream(spark, landing, "courier_delivery_fact", files_per_trigger)
-    rows = _enrich(facts.dropDuplicates(["courier_delivery_id"]),
-                   Warehouse(spark, warehouse_root))
+    rows = _enrich(distinct_deliveries(facts), Warehouse(spark, warehouse_root))
     agg = (rows.where(F.col("issue_date_id").isNotNull() & F.col("region_name").isNotNull())
            .groupBy("issue_date_id", "region_name")
            .agg(F.count(F.lit(1)).alias("deliveries"),

@@ -204,3 +204,18 @@ def test_hot_key_is_combined_before_the_shuffle(spark):
     assert "partial_count" in plan              # map-side combine before the exchange
     hot = perf.where("courier_id = 1").first()
     assert hot["total_deliveries"] == 1000
+
+
+def test_top_k_per_period_limits_before_the_shuffle(spark, sf):
+    from parcelsight import jobs
+    plan = jobs.dept_top_busy(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
+    plan = jobs.courier_top_performers(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
+
+
+def test_command_line_runner_lists_jobs():
+    from parcelsight.__main__ import available_jobs
+    names = available_jobs()
+    assert "courier_top_performers" in names and "full_cycle_run" in names
+    assert not any(n.startswith("_") for n in names)

@@ -87,7 +87,10 @@ def _tree_grower(features: list[str], seed: int, max_depth: int):
 
 
 def _scorer(trees: dict, features: list[str], sample_size: int, out_cols: list[str]):
-    c_n = average_path_length(sample_size)
+    # Normalise by the sample size the trees were actually grown on (fewer
+    # rows than ``sample_size`` give smaller samples).
+    grown = max((int(t["root_size"]) for t in trees.values()), default=sample_size)
+    c_n = average_path_length(min(sample_size, grown))
 
     def walk(x: np.ndarray, t: dict) -> np.ndarray:
         node = np.zeros(len(x), dtype=np.int64)
@@ -145,6 +148,7 @@ def isolation_forest(df: DataFrame, keys: list[str], features: list[str],
             "right": g["right"].to_numpy(dtype=np.int64),
             "depth": g["depth"].to_numpy(dtype="float64"),
             "leaf_adjust": np.array([average_path_length(s) for s in size]),
+            "root_size": int(size[0]) if len(size) else 0,
         }
     shipped = spark.sparkContext.broadcast(trees)
     out_cols = [*keys, *features, "anomaly_score"]

@@ -111,15 +111,18 @@ def direct(tables: dict[str, DataFrame]) -> DataFrame:
     group_of = {"transport_trends": "transport_type_name",
                 "transport_efficiency": "transport_type_name"}
     parts = []
-    for series, table, x, y in specs:
+    # One pass per result table emits all of its series at once.
+    for table in dict.fromkeys(t for _, t, _, _ in specs):
         df = tables[table]
         if table in newest_only:
             newest = df.agg(F.max("period").alias("_newest"))
             df = df.join(F.broadcast(newest), F.col("period") == F.col("_newest"))
         group = F.col(group_of[table]) if table in group_of else F.lit(None).cast("string")
-        parts.append(df.select(F.lit(series).alias("series"), group.alias("group"),
-                               F.col(x).cast("string").alias("x"),
-                               F.col(y).cast("double").alias("y")))
+        points = [F.struct(F.lit(series).alias("series"), group.alias("group"),
+                           F.col(x).cast("string").alias("x"),
+                           F.col(y).cast("double").alias("y"))
+                  for series, t, x, y in specs if t == table]
+        parts.append(df.select(F.inline(F.array(*points))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -226,20 +226,27 @@ def run_all_analyses(spark: SparkSession, root: str, stamp: str | None = None) -
 # --- data science -----------------------------------------------------------------
 
 def _science_results(dp: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    perf = efficiency.dept_performance(dp)
-    cat = efficiency.dept_category(perf)
-    trans = efficiency.transport_efficiency(dp)
-    seasons = efficiency.seasonal(dp)
+    """Builders of the efficiency results over one (persisted) periodic input.
+
+    Each builder constructs its own plan when called, so a failure while
+    building one (some steps evaluate a one-row statistic eagerly) stays
+    within that component.
+    """
+    def category() -> DataFrame:
+        return efficiency.dept_category(efficiency.dept_performance(dp))
+
     return {
-        "eff_dept_category": lambda: cat.select(*efficiency.DEPT_KEYS, "efficiency_score",
-                                                "performance_category"),
+        "eff_dept_category": lambda: category().select(
+            *efficiency.DEPT_KEYS, "efficiency_score", "performance_category"),
         "eff_dept_anomaly": lambda: isolation.isolation_forest(
-            efficiency.dept_standardized(perf), efficiency.DEPT_KEYS,
+            efficiency.dept_standardized(efficiency.dept_performance(dp)),
+            efficiency.DEPT_KEYS,
             ["z_avg_deliveries", "z_avg_processing_time", "z_avg_market_share"]),
-        "eff_transport": lambda: trans,
+        "eff_transport": lambda: efficiency.transport_efficiency(dp),
         "eff_monthly": lambda: efficiency.monthly(dp),
-        "eff_seasonal": lambda: seasons,
-        "eff_recommendations": lambda: efficiency.recommendations(cat, trans, seasons),
+        "eff_seasonal": lambda: efficiency.seasonal(dp),
+        "eff_recommendations": lambda: efficiency.recommendations(
+            category(), efficiency.transport_efficiency(dp), efficiency.seasonal(dp)),
     }
 
 

@@ -67,6 +67,9 @@ def test_analysis_runs_store_every_result(spark):
     built = {r["result"]: r["rows"] for r in jobs.report_build_run(spark, root).collect()}
     assert built["report_alerts"] == jobs.report_alerts(spark, root).count()
     assert all(v is not None for v in built.values())
+    # Chart series read off the stored results equal those computed afresh.
+    assert (sorted(runs.series_from_store(spark, root).collect())
+            == sorted(jobs.series_direct(spark, root).collect()))
 
 
 def test_incremental_merge_is_idempotent(spark):

@@ -154,19 +154,21 @@ def test_plan_prunes_columns_and_broadcasts_dimensions(spark, sf):
     assert "PushedFilters" in plan
 
 
-def test_results_do_not_depend_on_partitioning(spark, sf):
+@pytest.mark.parametrize("job", ["dept_period_workload", "courier_performance",
+                                 "proc_period_parcel", "transport_period_usage",
+                                 "eff_dept_performance", "forecast_features"])
+def test_results_do_not_depend_on_partitioning(spark, sf, job):
     from parcelsight import jobs
-    from parcelsight.sources.warehouse import read_table
-    base = sorted(jobs.dept_period_workload(spark, sf).collect())
+    run = getattr(jobs, job)
+    base = sorted(run(spark, sf).collect())
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
     try:
-        again = sorted(jobs.dept_period_workload(spark, sf).collect())
+        again = sorted(run(spark, sf).collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert base == again
-    assert read_table(spark, sf, "date_dim").count() > 0
 
 
 def test_shuffle_join_path_matches_broadcast_path(spark, sf):

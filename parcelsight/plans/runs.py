@@ -1,8 +1,9 @@
 """End-to-end runs: extract snapshots, analyses, data-science components,
 report tables and the full cycle.
 
-Each run reads its inputs once (the newest committed snapshot), shares them
-between its result tables, stores every result under one run stamp and
+Each run reads the newest committed snapshot of its inputs (a materialised
+table, so lineage stops there), shares it between its result tables, stores
+every result under one run stamp and
 returns a small summary table. A failing result or component is recorded and
 the others still run.
 """
@@ -13,7 +14,6 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,18 +157,18 @@ def _run_results(store: Store, analysis_type: str, source: DataFrame, results: R
 
 
 def _prepared_source(spark: SparkSession, root: str, source_name: str) -> DataFrame | None:
-    """The newest snapshot of an extract, prepared for its analyses and kept
-    (memory, spilling to disk) while they run; None when there is no input."""
+    """The newest snapshot of an extract, prepared for its analyses; None when
+    there is no input.
+
+    The snapshot is already a materialised Parquet table in the shared folder,
+    so each result scans just the columns it needs from it; nothing is cached
+    (at full scale a cached copy of a fact table costs more than a pruned scan).
+    """
     source = newest_extract(spark, root, source_name)
-    if source is None:
+    if source is None or source.isEmpty():
         return None
-    prepared = (periodic.prepare(source) if source_name == PERIODIC_EXTRACT
-                else courier.coerce_numbers(source))
-    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
-    if prepared.isEmpty():
-        prepared.unpersist()
-        return None
-    return prepared
+    return (periodic.prepare(source) if source_name == PERIODIC_EXTRACT
+            else courier.coerce_numbers(source))
 
 
 def run_analyses(spark: SparkSession, root: str, names: list[str],
@@ -183,13 +183,9 @@ def run_analyses(spark: SparkSession, root: str, names: list[str],
         if not wanted:
             continue
         source = _prepared_source(spark, root, source_name)
-        try:
-            for name, tag, _, _, results in wanted:
-                out[name] = ([] if source is None
-                             else _run_results(store, tag, source, results(), stamp))
-        finally:
-            if source is not None:
-                source.unpersist()
+        for name, tag, _, _, results in wanted:
+            out[name] = [] if source is None else _run_results(store, tag, source, results(),
+                                                               stamp)
     return out
 
 
@@ -226,7 +222,7 @@ def run_all_analyses(spark: SparkSession, root: str, stamp: str | None = None) -
 # --- data science -----------------------------------------------------------------
 
 def _science_results(dp: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """Builders of the efficiency results over one (persisted) periodic input.
+    """Builders of the efficiency results over one periodic snapshot.
 
     Each builder constructs its own plan when called, so a failure while
     building one (some steps evaluate a one-row statistic eagerly) stays
@@ -257,17 +253,12 @@ def efficiency_run(spark: SparkSession, root: str, stamp: str | None = None) ->
     dp = newest_extract(spark, root, PERIODIC_EXTRACT)
     rows = []
     if dp is not None:
-        dp = dp.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            for name, build in _science_results(dp).items():
-                try:
-                    rows.append((name, store.write_result(name, "efficiency", build(), stamp),
-                                 True))
-                except Exception:
-                    log.exception("component %s failed", name)
-                    rows.append((name, None, False))
-        finally:
-            dp.unpersist()
+        for name, build in _science_results(dp).items():
+            try:
+                rows.append((name, store.write_result(name, "efficiency", build(), stamp), True))
+            except Exception:
+                log.exception("component %s failed", name)
+                rows.append((name, None, False))
     table = spark.createDataFrame(rows, "result string, rows bigint, succeeded boolean")
     try:
         store.write_result("efficiency_run_summary", "run_summary", table, stamp)
@@ -294,23 +285,16 @@ def run_all_science(spark: SparkSession, root: str, as_of: dt.date,
     store = Store(spark, root)
     rows = []
     dp = newest_extract(spark, root, PERIODIC_EXTRACT)
-    if dp is not None:
-        dp = dp.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        built = _science_results(dp) if dp is not None else {}
-        for component, names in SCIENCE_COMPONENTS.items():
-            try:
-                if not built:
-                    raise EmptyExtractError("no periodic snapshot")
-                total = sum(store.write_result(n, "efficiency", built[n](), stamp)
-                            for n in names)
-                rows.append((component, True, total))
-            except Exception:
-                log.exception("component %s failed", component)
-                rows.append((component, False, None))
-    finally:
-        if dp is not None:
-            dp.unpersist()
+    built = _science_results(dp) if dp is not None else {}
+    for component, names in SCIENCE_COMPONENTS.items():
+        try:
+            if not built:
+                raise EmptyExtractError("no periodic snapshot")
+            total = sum(store.write_result(n, "efficiency", built[n](), stamp) for n in names)
+            rows.append((component, True, total))
+        except Exception:
+            log.exception("component %s failed", component)
+            rows.append((component, False, None))
     for component, action in [
             ("forecast_training", lambda: forecasting.train(spark, root)[1]),
             ("forecast", lambda: forecasting.next_month_run(spark, root, as_of))]:

@@ -8,6 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def keys_present(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose group key has no null part (a null key forms no group)."""
+    cond = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        cond = c if cond is None else cond & c
+    return df.where(cond)
+
+
 def top_k_per_group(df: DataFrame, group: str, score: str, tie_keys: list[str], k: int,
                     rank_col: str = "rank") -> DataFrame:
     """Rows with the ``k`` highest ``score`` in each ``group``, ranked 1..k.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from parcelsight.functions import sqltext
 from parcelsight.functions.columns import exact_avg, r2
-from parcelsight.operators.common import consecutive_changes, top_k_per_group
+from parcelsight.operators.common import consecutive_changes, keys_present, top_k_per_group
 
 WORKLOAD_KEYS = ["period", "department_id", "department_number", "department_type"]
 
@@ -22,20 +22,12 @@ WORKLOAD_SCORE_SQL = ("0.4 * deliveries_per_day + 0.3 * avg_processing_time"
                       " + 0.3 * avg_share_percentage")
 
 
-def _not_null(df: DataFrame, keys: list[str]) -> DataFrame:
-    cond = None
-    for k in keys:
-        c = F.col(k).isNotNull()
-        cond = c if cond is None else cond & c
-    return df.where(cond)
-
-
 def _avg_time():
     return r2(exact_avg("processing_time_hours")).alias("avg_processing_time")
 
 
 def period_workload(dpz: DataFrame) -> DataFrame:
-    agg = (_not_null(dpz, WORKLOAD_KEYS).groupBy(*WORKLOAD_KEYS)
+    agg = (keys_present(dpz, WORKLOAD_KEYS).groupBy(*WORKLOAD_KEYS)
            .agg(F.sum("deliveries_count").alias("total_deliveries"),
                 _avg_time(),
                 r2(exact_avg("deliveries_share_percentage")).alias("avg_share_percentage"),
@@ -47,7 +39,7 @@ def period_workload(dpz: DataFrame) -> DataFrame:
 
 def trends(dpz: DataFrame) -> DataFrame:
     keys = ["department_id", "department_number", "period"]
-    return (_not_null(dpz, keys).groupBy(*keys)
+    return (keys_present(dpz, keys).groupBy(*keys)
             .agg(F.sum("deliveries_count").alias("total_deliveries"), _avg_time(),
                  r2(exact_avg("deliveries_share_percentage")).alias("avg_share_percentage")))
 
@@ -67,14 +59,14 @@ def top_busy(workload: DataFrame, k: int = 5) -> DataFrame:
 
 def type_by_period(dpz: DataFrame) -> DataFrame:
     keys = ["period", "department_type"]
-    return (_not_null(dpz, keys).groupBy(*keys)
+    return (keys_present(dpz, keys).groupBy(*keys)
             .agg(F.sum("deliveries_count").alias("total_deliveries"), _avg_time(),
                  F.count_distinct("department_id").alias("departments_count")))
 
 
 def region_by_period(dpz: DataFrame) -> DataFrame:
     keys = ["period", "department_region"]
-    return (_not_null(dpz, keys).groupBy(*keys)
+    return (keys_present(dpz, keys).groupBy(*keys)
             .agg(F.sum("deliveries_count").alias("total_deliveries"), _avg_time(),
                  F.count_distinct("department_id").alias("departments_count"),
                  F.count_distinct("parcel_type_id").alias("parcel_types")))
@@ -89,7 +81,7 @@ def period_comparison(summary: DataFrame) -> DataFrame:
 
 def city_by_period(dpz: DataFrame) -> DataFrame:
     keys = ["period", "department_city", "department_region"]
-    return (_not_null(dpz, keys).groupBy(*keys)
+    return (keys_present(dpz, keys).groupBy(*keys)
             .agg(F.sum("deliveries_count").alias("total_deliveries"), _avg_time(),
                  F.count_distinct("department_id").alias("departments_count")))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from parcelsight.functions import sqltext
 from parcelsight.functions.columns import SEASON_MONTHS, exact_avg, r2, season_of
-from parcelsight.operators.common import attach_scalars, top_k
+from parcelsight.operators.common import attach_scalars, keys_present, top_k
 
 DEPT_KEYS = ["department_id", "department_number", "department_city", "department_region"]
 TRANSPORT_KEYS = ["transport_body_type_id", "transport_type_name"]
@@ -43,19 +43,11 @@ SEASON_ADVICE = ["Plan extra capacity before the peak season",
                  "Schedule temporary staff for the busiest months"]
 
 
-def _keys_present(df: DataFrame, keys: list[str]) -> DataFrame:
-    cond = None
-    for k in keys:
-        c = F.col(k).isNotNull()
-        cond = c if cond is None else cond & c
-    return df.where(cond)
-
-
 def dept_performance(dp: DataFrame) -> DataFrame:
     """Per department: delivery and processing statistics over all periods and
     the efficiency score (aggregates rounded, scores not)."""
     d = F.col("deliveries_count")
-    agg = (_keys_present(dp, DEPT_KEYS).groupBy(*DEPT_KEYS)
+    agg = (keys_present(dp, DEPT_KEYS).groupBy(*DEPT_KEYS)
            .agg(r2(F.coalesce(F.sum(d), F.lit(0)).cast("double")).alias("total_deliveries"),
                 r2(F.avg(d)).alias("avg_deliveries_per_period"),
                 r2(F.stddev_samp(d)).alias("std_deliveries"),
@@ -101,7 +93,7 @@ def transport_efficiency(dp: DataFrame) -> DataFrame:
     """Per transport type: deliveries, time, weight limit, departments, and the
     weight-efficiency / utilization score."""
     d = F.col("deliveries_count")
-    agg = (_keys_present(dp, TRANSPORT_KEYS).groupBy(*TRANSPORT_KEYS)
+    agg = (keys_present(dp, TRANSPORT_KEYS).groupBy(*TRANSPORT_KEYS)
            .agg(r2(F.coalesce(F.sum(d), F.lit(0)).cast("double")).alias("total_deliveries"),
                 r2(F.avg(d)).alias("avg_deliveries_per_period"),
                 r2(exact_avg("processing_time_hours")).alias("avg_processing_time"),

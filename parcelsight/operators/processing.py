@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from parcelsight.functions import sqltext
 from parcelsight.functions.columns import exact_avg, r2
-from parcelsight.operators.common import consecutive_changes, top_k_per_group
-from parcelsight.operators.department import _not_null
+from parcelsight.operators.common import consecutive_changes, keys_present, top_k_per_group
 
 PARCEL_KEYS = ["period", "parcel_type_name", "parcel_max_size", "parcel_max_weight"]
 COMPLEXITY_SQL = "0.5 * avg_processing_time + 0.3 * std_processing_time + 0.2 * max_processing_time"
@@ -38,7 +37,7 @@ def _stats(median: bool = True, spread: bool = True, extremes: bool = True) -> l
 
 
 def period_parcel(dpz: DataFrame) -> DataFrame:
-    agg = (_not_null(dpz, PARCEL_KEYS).groupBy(*PARCEL_KEYS)
+    agg = (keys_present(dpz, PARCEL_KEYS).groupBy(*PARCEL_KEYS)
            .agg(*_stats(),
                 F.sum("deliveries_count").alias("total_deliveries"),
                 F.count_distinct("department_id").alias("departments_handling"),
@@ -48,7 +47,7 @@ def period_parcel(dpz: DataFrame) -> DataFrame:
 
 def trends(dpz: DataFrame) -> DataFrame:
     keys = ["parcel_type_name", "period"]
-    return (_not_null(dpz, keys).groupBy(*keys)
+    return (keys_present(dpz, keys).groupBy(*keys)
             .agg(r2(exact_avg(_H)).alias("avg_processing_time"),
                  F.sum("deliveries_count").alias("total_deliveries"),
                  F.count_distinct("department_id").alias("departments_handling")))
@@ -69,7 +68,7 @@ def complex_parcels(parcel: DataFrame, k: int = 5) -> DataFrame:
 
 def dept_efficiency(dpz: DataFrame) -> DataFrame:
     keys = ["period", "department_id", "department_number"]
-    agg = (_not_null(dpz, keys).groupBy(*keys)
+    agg = (keys_present(dpz, keys).groupBy(*keys)
            .agg(r2(exact_avg(_H)).alias("avg_processing_time"),
                 F.sum("deliveries_count").alias("total_deliveries"),
                 F.count_distinct("parcel_type_id").alias("parcel_types_handled")))
@@ -84,7 +83,7 @@ def efficient_depts(eff: DataFrame, k: int = 5) -> DataFrame:
 
 def region_by_period(dpz: DataFrame) -> DataFrame:
     keys = ["period", "department_region"]
-    return (_not_null(dpz, keys).groupBy(*keys)
+    return (keys_present(dpz, keys).groupBy(*keys)
             .agg(*_stats(extremes=False),
                  F.sum("deliveries_count").alias("total_deliveries"),
                  F.count_distinct("department_id").alias("departments_count"),

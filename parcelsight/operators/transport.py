@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from parcelsight.functions import sqltext
 from parcelsight.functions.columns import exact_avg, plain_number, r2
-from parcelsight.operators.common import consecutive_changes, top_k_per_group
-from parcelsight.operators.department import _not_null
+from parcelsight.operators.common import consecutive_changes, keys_present, top_k_per_group
 
 USAGE_KEYS = ["period", "transport_body_type_id", "transport_type_name"]
 UTILIZATION_SQL = ("0.4 * total_deliveries + 0.3 * departments_served"
@@ -32,7 +31,7 @@ def _share():
 
 
 def period_usage(dpz: DataFrame) -> DataFrame:
-    agg = (_not_null(dpz, USAGE_KEYS).groupBy(*USAGE_KEYS)
+    agg = (keys_present(dpz, USAGE_KEYS).groupBy(*USAGE_KEYS)
            .agg(F.sum("deliveries_count").alias("total_deliveries"), _time(), _share(),
                 F.count_distinct("department_id").alias("departments_served"),
                 F.count_distinct("parcel_type_id").alias("parcel_types_handled"),
@@ -42,14 +41,14 @@ def period_usage(dpz: DataFrame) -> DataFrame:
 
 def trends(dpz: DataFrame) -> DataFrame:
     keys = ["transport_type_name", "period"]
-    return (_not_null(dpz, keys).groupBy(*keys)
+    return (keys_present(dpz, keys).groupBy(*keys)
             .agg(F.sum("deliveries_count").alias("total_deliveries"), _time(), _share(),
                  F.count_distinct("department_id").alias("departments_served")))
 
 
 def efficiency(dpz: DataFrame) -> DataFrame:
     keys = ["period", "transport_type_name"]
-    agg = (_not_null(dpz, keys).groupBy(*keys)
+    agg = (keys_present(dpz, keys).groupBy(*keys)
            .agg(F.sum("deliveries_count").alias("total_deliveries"), _time(), _share()))
     return agg.withColumn("efficiency_ratio", r2(F.expr(EFFICIENCY_RATIO_SQL)))
 
@@ -60,7 +59,7 @@ def efficient_by_period(eff: DataFrame, k: int = 3) -> DataFrame:
 
 def parcel_by_period(dpz: DataFrame) -> DataFrame:
     keys = ["period", "transport_type_name", "parcel_type_name"]
-    return (_not_null(dpz, keys)
+    return (keys_present(dpz, keys)
             .withColumn("w", F.coalesce(F.col("parcel_max_weight"), F.lit(0.0)))
             .withColumn("s", F.coalesce(plain_number("parcel_max_size"), F.lit(0.0)))
             .groupBy(*keys)
@@ -72,7 +71,7 @@ def parcel_by_period(dpz: DataFrame) -> DataFrame:
 
 def region_by_period(dpz: DataFrame) -> DataFrame:
     keys = ["period", "transport_type_name", "department_region"]
-    return (_not_null(dpz, keys).groupBy(*keys)
+    return (keys_present(dpz, keys).groupBy(*keys)
             .agg(F.sum("deliveries_count").alias("total_deliveries"), _time(),
                  F.count_distinct("department_id").alias("departments_count"),
                  F.count_distinct("parcel_type_id").alias("parcel_types_handled")))
@@ -80,7 +79,7 @@ def region_by_period(dpz: DataFrame) -> DataFrame:
 
 def dept_by_period(dpz: DataFrame) -> DataFrame:
     keys = ["period", "department_id", "department_number"]
-    return (_not_null(dpz, keys).groupBy(*keys)
+    return (keys_present(dpz, keys).groupBy(*keys)
             .agg(F.count_distinct("transport_body_type_id").alias("transport_types_used"),
                  F.sum("deliveries_count").alias("total_deliveries"), _time(),
                  F.count_distinct("parcel_type_id").alias("parcel_types_handled")))

@@ -74,7 +74,7 @@ def distinct_deliveries(facts: DataFrame, dedup_horizon: str | None = None) -> D
     evicted: bounded state, for feeds whose repeats are known to arrive within
     it.
     """
-    if dedup_horizon is None:
+    if dedup_horizon is None or not facts.isStreaming:
         return facts.dropDuplicates(["courier_delivery_id"])
     return (facts.withWatermark("loaded_at", dedup_horizon)
             .dropDuplicatesWithinWatermark(["courier_delivery_id"]))

@@ -221,3 +221,15 @@ def test_command_line_runner_lists_jobs():
     names = available_jobs()
     assert "courier_top_performers" in names and "full_cycle_run" in names
     assert not any(n.startswith("_") for n in names)
+
+
+@pytest.mark.parametrize("horizon", [None, "200 days"])
+def test_distinct_deliveries_keeps_each_id_once(spark, horizon):
+    import datetime as dt
+
+    from parcelsight.streaming.deliveries import distinct_deliveries
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [(1, t0), (1, t0), (2, t0 + dt.timedelta(days=3)), (2, t0 + dt.timedelta(days=3))]
+    facts = spark.createDataFrame(rows, "courier_delivery_id bigint, loaded_at timestamp_ntz")
+    got = sorted(r[0] for r in distinct_deliveries(facts, horizon).collect())
+    assert got == [1, 2]

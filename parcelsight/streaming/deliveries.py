@@ -76,8 +76,11 @@ def distinct_deliveries(facts: DataFrame, dedup_horizon: str | None = None) -> D
     """
     if dedup_horizon is None or not facts.isStreaming:
         return facts.dropDuplicates(["courier_delivery_id"])
-    return (facts.withWatermark("loaded_at", dedup_horizon)
-            .dropDuplicatesWithinWatermark(["courier_delivery_id"]))
+    # Watermarks need a session-zone timestamp; load times are zone-less.
+    return (facts.withColumn("_event_time", F.col("loaded_at").cast("timestamp"))
+            .withWatermark("_event_time", dedup_horizon)
+            .dropDuplicatesWithinWatermark(["courier_delivery_id"])
+            .drop("_event_time"))
 
 
 def start_courier_ingest(spark: SparkSession, landing: str, warehouse_root: str, sink: str,

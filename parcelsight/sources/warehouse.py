@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType,
@@ -71,8 +72,14 @@ FIXED_ROW_LIMIT = 100_000
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one warehouse table stored as ``{root}/{name}.parquet``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read one warehouse table stored as ``{root}/{name}.parquet`` (a file or a
+    folder of part files), or else as a folder ``{root}/{name}``."""
+    base = root.rstrip("/")
+    reader = spark.read.schema(SCHEMAS[name])
+    try:
+        return reader.parquet(f"{base}/{name}.parquet")
+    except AnalysisException:
+        return reader.parquet(f"{base}/{name}")
 
 
 @dataclass

@@ -233,3 +233,13 @@ def test_distinct_deliveries_keeps_each_id_once(spark, horizon):
     facts = spark.createDataFrame(rows, "courier_delivery_id bigint, loaded_at timestamp_ntz")
     got = sorted(r[0] for r in distinct_deliveries(facts, horizon).collect())
     assert got == [1, 2]
+
+
+def test_tables_may_be_folders(spark, sf):
+    import tempfile
+
+    from parcelsight.sources.warehouse import read_table
+    folder = tempfile.mkdtemp(prefix="warehouse-test-")
+    read_table(spark, sf, "transport_body_dim").write.parquet(f"{folder}/transport_body_dim")
+    assert read_table(spark, folder, "transport_body_dim").count() == \
+        read_table(spark, sf, "transport_body_dim").count()

@@ -149,3 +149,36 @@ def test_full_cycle_resumes_after_a_stop(spark):
     done = (store.commits().where((F.col("kind") == "stage") &
                                   (F.col("analysis_type") == cycle)).count())
     assert done == 4
+
+
+@pytest.fixture(scope="module")
+def empty_warehouse(spark):
+    """A warehouse whose two fact tables have no rows (dimensions as given)."""
+    from parcelsight.sources.warehouse import SCHEMAS, read_table
+    src = data_dir("sf0.001")
+    folder = tempfile.mkdtemp(prefix="empty-warehouse-")
+    for name in SCHEMAS:
+        df = read_table(spark, src, name)
+        if name.endswith("_fact"):
+            df = df.limit(0)
+        df.write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_empty_input_behaviour(spark, empty_warehouse):
+    root = empty_warehouse
+    stats = jobs.courier_general_stats(spark, root).collect()
+    assert len(stats) == 1 and stats[0]["total_deliveries"] == 0
+    assert stats[0]["avg_delivery_time"] is None
+    dept = jobs.dept_general_stats(spark, root).first()
+    assert dept["total_records"] == 0 and dept["total_deliveries"] == 0
+    assert jobs.dept_period_comparison(spark, root).count() == 0
+    assert jobs.courier_time_percentiles(spark, root).count() == 0
+    assert jobs.series_courier_hist(spark, root).count() == 0
+    valid = {r["extract"]: r for r in jobs.snapshot_validate(spark, root).collect()}
+    assert valid["courier_delivery"]["records"] == 0
+    assert not valid["courier_delivery"]["is_valid"]
+    assert jobs.courier_analysis_run(spark, root).count() == 0
+    summary = {r["analysis"]: r for r in jobs.run_all_analyses(spark, root).collect()}
+    assert not any(r["succeeded"] for r in summary.values())
+    assert jobs.eff_recommendations(spark, root).count() == 0

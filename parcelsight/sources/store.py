@@ -98,6 +98,8 @@ class Store:
     def write_snapshot(self, extract: str, df: DataFrame, stamp: str | None = None) -> str:
         """Write ``df`` as a new snapshot; refuse (and do not publish) an empty one."""
         stamp = stamp or new_stamp()
+        if df.isEmpty():
+            raise EmptyExtractError(f"extract {extract} has no rows; snapshot not published")
         path = self.snapshot_path(extract, stamp)
         df.write.mode("errorifexists").parquet(path)
         written = self.spark.read.parquet(path)

@@ -442,3 +442,20 @@ def latest_results(spark: SparkSession, root: str) -> DataFrame:
         F.max_by(F.struct("analysis_type", "run_ts", "rows"), "run_ts").alias("_c"))
     return newest.select(F.col("name").alias("result"), "_c.analysis_type", "_c.run_ts",
                          "_c.rows")
+
+
+def export_latest_results(spark: SparkSession, root: str, out: str, fmt: str = "json",
+                          names: list[str] | None = None) -> DataFrame:
+    """Write the newest stored run of each result (or of ``names``) to
+    ``{out}/{result}`` in ``fmt`` (JSON lines by default, for consumers that
+    read result files rather than tables). Returns (result, rows) written."""
+    store = Store(spark, root)
+    wanted = names or [r["result"] for r in latest_results(spark, root).collect()]
+    rows = []
+    for name in sorted(wanted):
+        df = store.latest_result(name)
+        if df is None:
+            continue
+        df.write.mode("errorifexists").format(fmt).save(f"{out.rstrip('/')}/{name}")
+        rows.append((name, spark.read.format(fmt).load(f"{out.rstrip('/')}/{name}").count()))
+    return spark.createDataFrame(rows, "result string, rows bigint")

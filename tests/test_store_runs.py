@@ -182,3 +182,15 @@ def test_empty_input_behaviour(spark, empty_warehouse):
     summary = {r["analysis"]: r for r in jobs.run_all_analyses(spark, root).collect()}
     assert not any(r["succeeded"] for r in summary.values())
     assert jobs.eff_recommendations(spark, root).count() == 0
+
+
+def test_export_latest_results_as_json(spark):
+    root = data_dir("sf0.001")
+    jobs.courier_analysis_run(spark, root)
+    out = tempfile.mkdtemp(prefix="export-test-") + "/results"
+    written = {r["result"]: r["rows"] for r in
+               runs.export_latest_results(spark, root, out,
+                                          names=["courier_by_region",
+                                                 "courier_general_stats"]).collect()}
+    assert written["courier_by_region"] == jobs.courier_by_region(spark, root).count()
+    assert written["courier_general_stats"] == 1

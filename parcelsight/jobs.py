@@ -639,3 +639,20 @@ def result_store_latest(spark: SparkSession, root: str) -> DataFrame:
     if store.commits().where(F.col("kind") == "result").limit(1).count() == 0:
         runs.run_all_analyses(spark, root)
     return runs.latest_results(spark, root)
+
+
+def snapshot_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the courier extract as a stamped snapshot and read that very
+    snapshot back (by its stamp), as later runs do."""
+    store = Store(spark, root)
+    stamp = runs.write_extract(spark, root, runs.COURIER_EXTRACT)
+    return spark.read.parquet(store.snapshot_path(runs.COURIER_EXTRACT, stamp))
+
+
+def result_store_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Store the regional courier roll-up under a new run stamp and read back
+    the newest stored run of it."""
+    store = Store(spark, root)
+    store.write_result("courier_by_region", "courier_performance",
+                       courier_by_region(spark, root), new_stamp())
+    return store.latest_result("courier_by_region")

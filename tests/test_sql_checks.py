@@ -15,6 +15,8 @@ CHECKS = [
     (jobs.extract_courier_delivery, extracts.COURIER_DELIVERY_SQL),
     (jobs.extract_delivery_periodic, extracts.DELIVERY_PERIODIC_SQL),
     (jobs.csv_extract_coerced, csv_extract.CSV_EXTRACT_COERCED_SQL),
+    (jobs.snapshot_roundtrip, extracts.COURIER_DELIVERY_SQL),
+    (jobs.result_store_roundtrip, courier.COURIER_BY_REGION_SQL),
     (jobs.incremental_courier_merge, incremental.COURIER_MERGE_SQL),
     (jobs.periodic_fact_upsert, incremental.PERIODIC_UPSERT_SQL),
     (jobs.courier_performance, courier.COURIER_PERFORMANCE_SQL),

@@ -19,7 +19,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelsight.llm.common import read_documents, text_slices
@@ -29,6 +29,8 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # How the vocabulary's pre-tokeniser cuts text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_WORD = regex.compile(WORD_PATTERN)
+
 # Text is first cut where a run of blanks or line ends begins: no word spans
 # such a place.  That holds only if these are the text's only white space.
 _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+$")
@@ -65,9 +67,9 @@ class ByteBpe:
         self.made_of = {token_id[a + b]: (token_id[a], token_id[b], rank)
                         for rank, (a, b) in reversed([*enumerate(merges)])}
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.word_split = regex.compile(WORD_PATTERN)
         self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.specials_packed = {content: self.packed[i] for content, i in self.special.items()}
+        self.pieces: dict[str, bytes] = dict(self.specials_packed)
         self.stable: dict[tuple[int, int], bool] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
@@ -126,42 +128,36 @@ class ByteBpe:
 
     def _learn(self, pieces: set[str]) -> None:
         """Remember the encoding of pieces that have not been met yet."""
-        if len(self.pieces) > MEMO_ENTRIES:
-            self.pieces.clear()
         if len(self.words) > MEMO_ENTRIES:
             self.words.clear()
         if len(self.stable) > 4 * MEMO_ENTRIES:
             self.stable.clear()
-        split = {piece: self.word_split.findall(piece) for piece in pieces}
+        split = {piece: _WORD.findall(piece) for piece in pieces}
         self.words |= self.encode_words(set(chain.from_iterable(split.values())) - self.words.keys())
         words = self.words
         self.pieces |= {piece: b"".join([words[w] for w in parts]) for piece, parts in split.items()}
 
+    def split(self, text: str) -> list[str]:
+        """The text in pieces that are encoded by themselves; special tokens are
+        pieces of their own."""
+        if self.special_split and any(token in text for token in self.special):
+            return [piece for part in self.special_split.split(text)
+                    for piece in ([part] if part in self.special else self._plain(part))]
+        return self._plain(text)
+
+    @staticmethod
+    def _plain(text: str) -> list[str]:
+        return (_WORD if _OTHER_SPACE.search(text) else _PIECE).findall(text)
+
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
-        plans = []
-        for text in texts:
-            parts = self.special_split.split(text) if self.special_split and any(s in text for s in self.special) else [text]
-            plan = []
-            for part in parts:
-                if part in self.special:
-                    plan.append(part)
-                elif part:
-                    plan.append((self.word_split if _OTHER_SPACE.search(part) else _PIECE).findall(part))
-            plans.append(plan)
-        needed = set()
-        for plan in plans:
-            for part in plan:
-                if not isinstance(part, str):
-                    needed.update(part)
-        missing = needed - self.pieces.keys()
-        if missing:
-            if len(self.pieces) > MEMO_ENTRIES:
-                missing = needed
-            self._learn(missing)
-        pieces = self.pieces
-        return [b"".join([self.packed[self.special[part]] if isinstance(part, str) else b"".join([pieces[p] for p in part])
-                          for part in plan]) for plan in plans]
+        split = [self.split(text) for text in texts]
+        needed = set().union(*split)
+        if len(self.pieces) > MEMO_ENTRIES:
+            self.pieces = dict(self.specials_packed)
+        self._learn(needed - self.pieces.keys())
+        encoded = self.pieces.__getitem__
+        return [b"".join(map(encoded, pieces)) for pieces in split]
 
     def decode(self, ids: bytes) -> str:
         """The text of packed ids; bytes that are no UTF-8 become U+FFFD."""
@@ -175,18 +171,6 @@ def vocabulary(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
-def _encoded(path: str):
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        bpe = vocabulary(path)
-        return pa.array([ids for part in text_slices(texts) for ids in bpe.encode_batch(part)], pa.binary())
-    return encode_texts
-
-
-def encode(text: Column, path: str) -> Column:
-    """The ids of ``text`` (null: none) as packed little-endian 32-bit integers."""
-    return F.arrow_udf(_encoded(path), "binary")(text)
-
-
 def _round_trip(path: str):
     def digests(texts: pa.Array) -> pa.Array:
         bpe, rows = vocabulary(path), []

@@ -113,7 +113,7 @@ def marginals(parents: list[int], scores: np.ndarray, pair: np.ndarray) -> tuple
     return belief, joint
 
 
-def train(pages: list[str], steps: int = 60, rate: float = 0.3) -> tuple[dict[str, float], np.ndarray]:
+def train(pages: list[str], steps: int = 120, rate: float = 0.3) -> tuple[dict[str, float], np.ndarray]:
     """Feature weights and potentials from pages whose content elements carry the
     attribute ``content-label``; elements inside inherit it up to one that carries
     ``other-label``."""
@@ -145,11 +145,10 @@ def train(pages: list[str], steps: int = 60, rate: float = 0.3) -> tuple[dict[st
 # Names that sites give to the parts of a page, for the labelled pages below.
 CONTENT_PARTS = ["<article>", "<main>", "<main><article>", '<div id="content">', '<div class="post-body">', '<div class="article-text">',
                  '<section class="entry">', '<div role="main">', '<div class="story">']
-OTHER_PARTS = ["<nav>", "<header>", "<footer>", "<aside>", "<form>", '<div class="ad">', '<div class="advert banner">', '<div class="ads sponsored promo">',
-               '<div id="sidebar">', '<div class="menu navigation">', '<div class="breadcrumb">', '<div class="cookie-notice consent">',
-               '<div class="notice alert">', '<section class="comments">', '<div id="comment-list">', '<div class="newsletter subscribe popup">',
-               '<div class="related share social">', '<div class="footer copyright">', '<div class="header masthead">', '<div class="reply discussion">',
-               '<div class="widget login search">', "<button>", '<div hidden>', '<div role="navigation complementary banner">']
+OTHER_NAMES = ("ad ads advert advertisement sponsored promo banner sidebar menu nav navigation breadcrumb cookie consent notice alert popup"
+               " comment comments reply replies discussion newsletter subscribe related share social footer copyright header masthead widget login search form").split()
+OTHER_PARTS = ["<nav>", "<header>", "<footer>", "<aside>", "<form>", "<button>", "<div hidden>", '<div role="complementary">',
+               *(f'<{("div", "section")[i % 5 == 4]} class="{name}">' for i, name in enumerate(OTHER_NAMES))]
 
 
 def labelled_pages() -> list[str]:
@@ -162,10 +161,10 @@ def labelled_pages() -> list[str]:
               f"<div><p>{line}</p><div><h3>Part</h3><p>Short text</p></div></div><figure><figcaption>Picture</figcaption></figure>"]
     others = [f"<ul>{link * 4}</ul>", f"<p>{line}</p>", "Short words.", f"<div><h3>Title</h3><p>{line}</p>{link}</div>"]
     pages = []
-    for n, (part, body) in enumerate(product(CONTENT_PARTS, bodies)):
-        around = [OTHER_PARTS[(n * 5 + i) % len(OTHER_PARTS)] for i in range(6)]
-        texts = [f"{mark(o, 'other')}{others[(n + i) % len(others)]}{close(o)}" for i, o in enumerate(around)]
-        pages.append(f"<html><body><div>{texts[0]}{texts[1]}{mark(part, 'content')}{body}{texts[2]}{close(part)}{texts[3]}</div>{texts[4]}{texts[5]}</body></html>")
+    for n, (part, body, turn) in enumerate(product(CONTENT_PARTS, bodies, range(4))):
+        around = [OTHER_PARTS[(n * 7 + i) % len(OTHER_PARTS)] for i in range(7)]
+        texts = [f"{mark(o, 'other')}{others[(n + i + turn) % len(others)]}{close(o)}" for i, o in enumerate(around)]
+        pages.append(f"<html><body><div>{texts[0]}{texts[1]}{mark(part, 'content')}{texts[2]}{body}{texts[3]}{close(part)}{texts[4]}</div>{texts[5]}{texts[6]}</body></html>")
     return pages
 
 

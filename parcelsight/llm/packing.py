@@ -76,13 +76,20 @@ def _pieces(path: str, capacity: int, end_id: int):
 
 
 def sequences_needed(lengths: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> int:
-    """A lower bound of the sequences for so many pieces of each length: the best
-    of the dual feasible functions that round lengths over capacity - k up to
-    all and those under k down to nothing."""
+    """A lower bound of the sequences for so many pieces of each length, the best
+    of two families of dual feasible functions.  One rounds lengths over
+    capacity - k up to all and those under k down to nothing; the other rounds
+    to k-ths, which counts how many pieces fit side by side."""
     best = 0
     for k in range(0, capacity // 2 + 1, max(1, capacity // 64)):
         total = sum(n * (capacity if size > capacity - k else 0 if size < k else size) for size, n in lengths.items())
         best = max(best, -(-total // capacity))
+    for k in range(1, 17):
+        total = 0
+        for size, n in lengths.items():
+            parts, rest = divmod((k + 1) * size, capacity)
+            total += n * (parts * capacity if rest else k * size)
+        best = max(best, -(-total // (k * capacity)))
     return best
 
 
@@ -117,8 +124,9 @@ def _pack_group(last: bool, capacity: int):
         lengths = rows["length"].tolist()
         bins, offsets, used = best_fit(lengths, capacity)
         gap = len(used) - sequences_needed(rows["length"].value_counts().to_dict(), capacity)
-        # The sequences with the most room, enough of them to close the gap.
-        emptiest = sorted(range(len(used)), key=used.__getitem__)[:0 if last else 16 * gap + 1]
+        # The sequences with the most room, enough of them to close the gap; at
+        # most a quarter, so that each level has far fewer than the one before.
+        emptiest = sorted(range(len(used)), key=used.__getitem__)[:0 if last else min(16 * gap + 1, len(used) // 4)]
         again = set(emptiest) if any(used[b] < capacity for b in emptiest) else set()
         rows["sequence_id"] = [(int(key[0]) << 32) + b for b in bins]
         rows["offset"] = offsets
@@ -143,10 +151,9 @@ def place(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int
         if last:
             return done
         waiting = packed.where("open").select("row", "piece", "length")
-        level, before, count = level + 1, count, waiting.count()
+        level, count = level + 1, waiting.count()
         if not count:
             return done
-        group_pieces = max(group_pieces, -(-2 * count // groups))
 
 
 def packed_documents(documents: DataFrame, path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:

@@ -82,7 +82,8 @@ def _base_failed(m: str) -> Column:
 
 
 def with_rules(documents: DataFrame) -> DataFrame:
-    """The documents plus ``rules``: the measures, base_failed and kept.
+    """(document, rules) for every row: all its columns, and the measures,
+    base_failed and kept.
 
     Fixed limits reject very short and self-repeating texts; the fences of the
     text's own language and source, taken from all documents, reject outliers.
@@ -95,16 +96,17 @@ def with_rules(documents: DataFrame) -> DataFrame:
         for name in MEASURES]).alias("_fence")), "fences").withColumnRenamed("_group", "_fenced")
     outlier = F.lit(False)
     for name in MEASURES:
-        outlier = outlier | (F.col(f"_m.{name}") > F.col(f"_fence.{name}"))
-    rows = documents.withColumn("_m", measures(F.col("text")))
-    same = rows["lang"].eqNullSafe(F.col("_fenced.lang")) & rows["source"].eqNullSafe(F.col("_fenced.source"))
-    return rows.join(fences, same, "left").withColumn("rules", F.struct(
-        "_m.*", _base_failed("_m").alias("base_failed"), (~_base_failed("_m") & ~outlier).alias("kept"))).drop("_m", "_fence", "_fenced")
+        outlier = outlier | (F.col(f"m.{name}") > F.col(f"_fence.{name}"))
+    rows = documents.select(F.struct("*").alias("document"), measures(F.col("text")).alias("m"))
+    same = F.col("document.lang").eqNullSafe(F.col("_fenced.lang")) & F.col("document.source").eqNullSafe(F.col("_fenced.source"))
+    return rows.join(fences, same, "left").select("document", F.struct(
+        "m.*", _base_failed("m").alias("base_failed"), (~_base_failed("m") & ~outlier).alias("kept")).alias("rules"))
 
 
 def documents_rules(spark, folder: str) -> DataFrame:
     """Rule measures and verdicts for every document of a corpus folder."""
-    return with_rules(read_documents(spark, folder)).select("doc_id", *(f"rules.{c}" for c in (*_BASE, "base_failed", "kept")))
+    documents = read_documents(spark, folder).select("doc_id", "text", "lang", "source")
+    return with_rules(documents).select("document.doc_id", *(f"rules.{c}" for c in (*_BASE, "base_failed", "kept")))
 
 
 def _inputs(rows: list[dict]) -> np.ndarray:

@@ -147,6 +147,18 @@ def connected(links: DataFrame) -> DataFrame:
         links = stored(smaller.unionByName(lowest.withColumnRenamed("low", "b")).distinct(), "links")
 
 
+def _grouped(documents: DataFrame) -> DataFrame:
+    """(doc_id, digest of the text, fingerprint, root, component_id) for every
+    row; root is one fingerprint of the group."""
+    prints = F.arrow_udf(_fingerprints, "long")
+    rows = stored(documents.select("doc_id", F.xxhash64("text").alias("digest"), prints("text").alias("fingerprint")), "simhash")
+    distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    roots = connected(near_links(distinct)).withColumnRenamed("node", "fingerprint")
+    grouped = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    first = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return rows.join(grouped.join(first, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row: 16 hex digits and the
     smallest doc_id among all documents reachable over near fingerprints.
@@ -154,25 +166,20 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     Null and blank texts have fingerprint zero and are linked like any other.
     Rows without doc_id stay; they never name a group.
     """
-    prints = F.arrow_udf(_fingerprints, "long")
-    rows = stored(documents.select("doc_id", prints("text").alias("fingerprint")), "simhash")
-    distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = connected(near_links(distinct)).withColumnRenamed("node", "fingerprint")
-    grouped = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    first = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(first, "root").select("fingerprint", "component_id")
-    return rows.join(named, "fingerprint").select(
+    return _grouped(documents).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """The documents with each near-duplicate group reduced to its smallest
-    doc_id.  Rows that repeat this doc_id count as one document: one of them
-    stays.  Rows without doc_id stay if their group has no doc_id at all."""
-    groups = near_duplicates(documents)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    rows = documents.join(kept, documents["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
-    return rows.dropDuplicates(["doc_id"])
+    """One document of each near-duplicate group, with all its columns: that of
+    the smallest doc_id (null last), and of the smallest digest if texts share it.
+    Rows equal in doc_id and text are one document."""
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "digest")
+    kept = _grouped(documents).groupBy("root").agg(F.min(order).alias("first")).select(
+        F.col("first.doc_id").alias("kept_id"), F.col("first.digest").alias("kept_digest"))
+    rows = documents.select("doc_id", F.xxhash64("text").alias("digest"), F.struct("*").alias("document"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "digest"]).select("document.*")
 
 
 def documents_near_duplicates(spark, folder: str) -> DataFrame:

@@ -200,9 +200,8 @@ def _candidates(sketch):
     return find
 
 
-def _cut(ids: pa.Array, texts: pa.Array, runs: pa.Array) -> pa.Array:
+def _cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
     """Texts without the words that the runs of windows cover."""
-
     word, rows = re.compile(rf"[^{SPACE_CLASS}]+"), []
     for value, spans in zip(texts, runs):
         text, spans = value.as_py(), spans.as_py()
@@ -226,7 +225,8 @@ def _cut(ids: pa.Array, texts: pa.Array, runs: pa.Array) -> pa.Array:
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
-    """The documents plus ``removal``: kept_text, n_words and n_removed.
+    """(document, removal) for every row: all its columns, and kept_text, n_words
+    and n_removed.
 
     A word goes if it lies in a window of 20 words that also starts earlier: in
     a smaller doc_id (null first) or earlier in the document.  Kept words keep
@@ -242,13 +242,12 @@ def without_repeats(documents: DataFrame) -> DataFrame:
         "doc_id", "digest", "start", "greatest(length, 1) AS length", "length > 0 AS known",
         "rank() OVER (PARTITION BY IF(length > 0, xxhash64(doc_id, start), h1), IF(length > 0, digest, h2), length > 0"
         " ORDER BY doc_id, digest, start) > 1 AS later").where("known OR later")
-    runs = repeated.groupBy("doc_id", "digest").agg(F.collect_list(F.struct("start", "length")).alias("_runs"))
-    runs = runs.select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), "_runs")
+    runs = repeated.groupBy("doc_id", "digest").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
     digest = F.arrow_udf(_text_digest, "long")
-    rows = documents.withColumn("_key", digest("text"))
-    joined = rows.join(runs, rows["doc_id"].eqNullSafe(runs["_id"]) & (rows["_key"] == runs["_digest"]), "left")
+    rows = documents.select(F.struct("*").alias("document"), digest("text").alias("text_digest"))
+    same = F.col("document.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("text_digest") == F.col("digest"))
     cut = F.arrow_udf(_cut, "kept_text string, n_words long, n_removed long")
-    return joined.withColumn("removal", cut("doc_id", "text", "_runs")).drop("_key", "_id", "_digest", "_runs")
+    return rows.join(runs, same, "left").select("document", cut("document.text", "runs").alias("removal"))
 
 
 def _text_digest(texts: pa.Array) -> pa.Array:
@@ -260,4 +259,4 @@ def documents_without_repeats(spark, folder: str) -> DataFrame:
     for every document of a corpus folder."""
     words = F.trim(F.regexp_replace(F.coalesce("removal.kept_text", F.lit("")), rf"[{SPACE_CLASS}]+", " "))
     return without_repeats(read_documents(spark, folder).select("doc_id", "text")).select(
-        "doc_id", "removal.n_words", "removal.n_removed", F.sha2(words, 256).alias("kept_sha256"))
+        "document.doc_id", "removal.n_words", "removal.n_removed", F.sha2(words, 256).alias("kept_sha256"))

@@ -21,7 +21,7 @@ def reject_poor_quality(spark: SparkSession, documents: DataFrame, folder: str)
 
 def reject_rule_breakers(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents within the fixed limits and their group's fences."""
-    return quality.with_rules(documents).where("rules.kept").select(*documents.columns)
+    return quality.with_rules(documents).where("rules.kept").select("document.*")
 
 
 def reject_near_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -32,10 +32,10 @@ def reject_near_copies(spark: SparkSession, documents: DataFrame, folder: str) -
 def remove_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """The documents without passages that an earlier one has."""
     text = F.col("removal.kept_text")
-    changed = substrings.without_repeats(documents).withColumn("text", text)
+    changed = F.col("document").withField("text", text)
     if "n_chars" in documents.columns:
-        changed = changed.withColumn("n_chars", F.char_length("text").cast("long"))
-    return changed.select(*documents.columns)
+        changed = changed.withField("n_chars", F.char_length(text).cast(documents.schema["n_chars"].dataType))
+    return substrings.without_repeats(documents).select(changed.alias("document")).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

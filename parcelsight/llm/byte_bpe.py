@@ -133,7 +133,7 @@ class ByteBpe:
         if len(self.stable) > 4 * MEMO_ENTRIES:
             self.stable.clear()
         split = {piece: _WORD.findall(piece) for piece in pieces}
-        self.words |= self.encode_words(set(chain.from_iterable(split.values())) - self.words.keys())
+        self.words |= self.encode_words(set(chain.from_iterable(split.values())).difference(self.words))
         words = self.words
         self.pieces |= {piece: b"".join([words[w] for w in parts]) for piece, parts in split.items()}
 
@@ -155,7 +155,7 @@ class ByteBpe:
         needed = set().union(*split)
         if len(self.pieces) > MEMO_ENTRIES:
             self.pieces = dict(self.specials_packed)
-        self._learn(needed - self.pieces.keys())
+        self._learn(needed.difference(self.pieces))
         encoded = self.pieces.__getitem__
         return [b"".join(map(encoded, pieces)) for pieces in split]
 

@@ -43,7 +43,7 @@ class _Keys:
         words, known = (text or "").encode().lower().split(), self.known
         if len(known) > 1_000_000:
             known.clear()
-        for word in set(words) - known.keys():
+        for word in set(words).difference(known):
             ending = xxhash.xxh32_intdigest(word[-3:]) % (CLASSES - 1)
             known[word] = (xxhash.xxh64_intdigest(word) >> 7 << 6 | ending) or 1 << 62
         keys = np.empty(len(words) + 1, np.int64)

@@ -74,7 +74,7 @@ class WordHasher:
         words, known = text.encode().split(), self.known
         if len(known) > 1_000_000:
             known.clear()
-        for word in set(words) - known.keys():
+        for word in set(words).difference(known):
             known[word] = xxhash.xxh64_intdigest(word)
         return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 

@@ -527,7 +527,10 @@ def latest_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_validate(spark: SparkSession, root: str) -> DataFrame:
-    """Records, columns and validity of the two extracts."""
+    """Records, columns and validity of the newest snapshots of both extracts
+    (written first where none is stored)."""
+    for name in runs.EXPECTED_COLUMNS:
+        runs.newest_extract(spark, root, name)
     return runs.validate_extracts(spark, root)
 
 
@@ -574,8 +577,17 @@ def run_all_science(spark: SparkSession, root: str, as_of: dt.date | None = None
     return runs.run_all_science(spark, root, as_of or dt.date.today())
 
 
+def _ensure_results(spark: SparkSession, root: str) -> None:
+    """Run every analysis that has no stored result yet."""
+    stored = Store(spark, root).commits().where("kind = 'result'").select("analysis_type").distinct()
+    if {kind for _, kind, *_ in runs.ANALYSES} - {r[0] for r in stored.collect()}:
+        runs.run_all_analyses(spark, root)
+
+
 def report_build_run(spark: SparkSession, root: str) -> DataFrame:
-    """Report tables from the newest stored analysis results."""
+    """Report tables from the newest stored analysis results (running the
+    analyses first when nothing is stored yet)."""
+    _ensure_results(spark, root)
     return runs.report_build(spark, root)
 
 
@@ -635,9 +647,7 @@ def forecast_baseline_top(spark: SparkSession, root: str,
 def result_store_latest(spark: SparkSession, root: str) -> DataFrame:
     """Newest stored run of each analysis result (running the analyses first
     when nothing is stored yet): result, analysis_type, run stamp, rows."""
-    store = Store(spark, root)
-    if store.commits().where(F.col("kind") == "result").limit(1).count() == 0:
-        runs.run_all_analyses(spark, root)
+    _ensure_results(spark, root)
     return runs.latest_results(spark, root)
 
 

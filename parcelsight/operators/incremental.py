@@ -20,11 +20,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from parcelsight.session import shared_dir
+from parcelsight.session import holds_no_table, shared_dir
 
 BUCKETS = 64
 BUCKET_COL = "_bucket"
@@ -32,10 +33,12 @@ BUCKET_COL = "_bucket"
 
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if holds_no_table(error):
+            return False
+        raise
 
 
 def _bucket(keys: list[str], buckets: int):
@@ -79,13 +82,14 @@ def upsert_latest(spark: SparkSession, target: str, batch: DataFrame, keys: list
      .partitionBy(BUCKET_COL).parquet(target))
 
 
-COMMIT_SCHEMA = StructType([StructField("batch", StringType())])
+COMMIT_SCHEMA = StructType([StructField("batch", StringType()), StructField("rows", LongType())])
 
 
-def committed_batches(spark: SparkSession, log_path: str) -> set[str]:
+def committed_batches(spark: SparkSession, log_path: str) -> set[tuple[str, int]]:
+    """The applied batches, each with the rows it had then."""
     if not _exists(spark, log_path):
         return set()
-    return {r["batch"] for r in spark.read.schema(COMMIT_SCHEMA).parquet(log_path).collect()}
+    return {(r["batch"], r["rows"]) for r in spark.read.schema(COMMIT_SCHEMA).parquet(log_path).collect()}
 
 
 def load_in_batches(spark: SparkSession, source: DataFrame, batch_col: str, target: str,
@@ -94,18 +98,20 @@ def load_in_batches(spark: SparkSession, source: DataFrame, batch_col: str, targ
     """Apply ``source`` to ``target`` one batch value at a time, in order.
 
     ``batch_col`` is a column expression name of ``source`` whose distinct
-    values (a handful: e.g. the load month) define the batches. Batches already
-    in the commit log are skipped. Returns the batches applied in this call.
+    values (a handful: e.g. the load month) define the batches. A batch is
+    skipped only if the commit log has it with as many rows as it has now: one
+    that rows have joined since is applied again, which ``apply`` must tolerate.
+    Returns the batches applied in this call.
     """
-    values = sorted(r[0] for r in source.select(batch_col).distinct().collect())
+    counts = source.groupBy(batch_col).count().collect()
     done = committed_batches(spark, log_path)
     applied = []
-    for value in values:
+    for value, rows in sorted(counts, key=lambda r: (r[0] is not None, r[0])):
         label = str(value)
-        if label in done:
+        if (label, rows) in done:
             continue
-        apply(spark, target, source.where(F.col(batch_col) == F.lit(value)).drop(batch_col))
-        (spark.createDataFrame([(label,)], COMMIT_SCHEMA).coalesce(1)
+        apply(spark, target, source.where(F.col(batch_col).eqNullSafe(F.lit(value))).drop(batch_col))
+        (spark.createDataFrame([(label, rows)], COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(log_path))
         applied.append(label)
     return applied

@@ -130,15 +130,15 @@ def newest_extract(spark: SparkSession, root: str, name: str) -> DataFrame | Non
 
 
 def validate_extracts(spark: SparkSession, root: str) -> DataFrame:
-    """Per extract: records, columns and whether it is publishable."""
-    parts = []
+    """Per extract: records and columns of its newest snapshot, and whether that
+    is complete. A missing snapshot has no records and is not valid."""
+    store, rows = Store(spark, root), []
     for name, expected in EXPECTED_COLUMNS.items():
-        df = extract(spark, root, name)
-        ncols = len(df.columns)
-        parts.append(df.agg(F.count(F.lit(1)).alias("records")).select(
-            F.lit(name).alias("extract"), "records", F.lit(ncols).alias("columns"),
-            ((F.col("records") > 0) & F.lit(ncols == expected)).alias("is_valid")))
-    return parts[0].unionByName(parts[1])
+        snapshot = store.latest_snapshot(name)
+        records = 0 if snapshot is None else snapshot.count()
+        columns = expected if snapshot is None else len(snapshot.columns)
+        rows.append((name, records, columns, records > 0 and columns == expected))
+    return spark.createDataFrame(rows, "extract string, records bigint, columns int, is_valid boolean")
 
 
 # --- analyses -------------------------------------------------------------------

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (partition coalescing and
@@ -33,6 +34,11 @@ def build_session(master: str | None = None, app_name: str = "parcelsight",
     return builder.getOrCreate()
 
 
+def holds_no_table(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written there yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 _LOCAL_FOLDERS: dict[str, str] = {}
 
 

@@ -20,11 +20,12 @@ import datetime as dt
 import hashlib
 import threading
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from parcelsight.session import shared_dir
+from parcelsight.session import holds_no_table, shared_dir
 
 ENTRY_SCHEMA = StructType([
     StructField("analysis_type", StringType()), StructField("run_ts", StringType()),
@@ -79,14 +80,18 @@ class Store:
         """The whole commit log (kind and name come from the partition folders)."""
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits_path())
-        except Exception:
+        except AnalysisException as error:
+            if not holds_no_table(error):
+                raise
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def newest_stamp(self, kind: str, name: str) -> str | None:
         try:
             entries = self.spark.read.schema(ENTRY_SCHEMA).parquet(
                 f"{self._commits_path()}/kind={kind}/name={name}")
-        except Exception:
+        except AnalysisException as error:
+            if not holds_no_table(error):
+                raise
             return None
         return entries.agg(F.max("run_ts").alias("ts")).first()["ts"]
 

@@ -194,3 +194,62 @@ def test_export_latest_results_as_json(spark):
                                                  "courier_general_stats"]).collect()}
     assert written["courier_by_region"] == jobs.courier_by_region(spark, root).count()
     assert written["courier_general_stats"] == 1
+
+
+def test_rows_that_join_a_loaded_batch_are_not_lost(spark, tmp_path):
+    facts = spark.read.parquet(f"{data_dir('sf0.001')}/courier_delivery_fact.parquet")
+    source = facts.withColumn("batch", F.year("loaded_at"))
+    target, log = str(tmp_path / "table"), str(tmp_path / "log")
+
+    def load(rows):
+        return incremental.load_in_batches(
+            spark, rows, "batch", target,
+            lambda s, t, b: incremental.insert_new(s, t, b, "courier_delivery_id"), log)
+
+    load(source.where("loaded_at < '2025-06-01'"))
+    assert load(source) and load(source) == []
+    found = incremental.read_target(spark, target, ["courier_delivery_id"])
+    assert found.count() == facts.select("courier_delivery_id").distinct().count()
+
+
+def test_restated_keys_of_a_loaded_batch_are_not_lost(spark, tmp_path):
+    facts = spark.read.parquet(f"{data_dir('sf0.001')}/delivery_periodic_fact.parquet")
+    source = facts.withColumn("batch", F.year("loaded_at"))
+    for rows in (source.where("loaded_at < '2025-06-01'"), source):
+        incremental.load_in_batches(
+            spark, rows, "batch", str(tmp_path / "table"),
+            lambda s, t, b: incremental.upsert_latest(s, t, b, jobs.PERIODIC_KEY, ["loaded_at", "delivery_id"]),
+            str(tmp_path / "log"))
+    found = incremental.read_target(spark, str(tmp_path / "table"), jobs.PERIODIC_KEY + ["delivery_id"])
+    latest = facts.groupBy(*jobs.PERIODIC_KEY).agg(F.max_by("delivery_id", F.struct("loaded_at", "delivery_id")).alias("delivery_id"))
+    assert sorted(map(str, found.collect())) == sorted(map(str, latest.collect()))
+
+
+def test_a_read_error_stops_the_load(spark, tmp_path):
+    (tmp_path / "table").mkdir()
+    (tmp_path / "table" / "part-0.parquet").write_text("not a Parquet file")  # corrupted for the test
+    batch = spark.range(3).withColumnRenamed("id", "key")
+    with pytest.raises(Exception):
+        incremental.insert_new(spark, str(tmp_path / "table"), batch, "key")
+
+
+@pytest.fixture()
+def fresh_root(tmp_path):
+    """The small warehouse under a path for which nothing is stored yet."""
+    (tmp_path / "warehouse").symlink_to(data_dir("sf0.001"))
+    return str(tmp_path / "warehouse")
+
+
+def test_validation_reads_the_stored_snapshots(spark, fresh_root):
+    missing = runs.validate_extracts(spark, fresh_root).collect()
+    assert [(r["records"], r["is_valid"]) for r in missing] == [(0, False)] * 2
+    whole = runs.extract(spark, fresh_root, runs.COURIER_EXTRACT)
+    Store(spark, fresh_root).write_snapshot(runs.COURIER_EXTRACT, whole.drop(whole.columns[-1]))
+    found = {r["extract"]: r for r in jobs.snapshot_validate(spark, fresh_root).collect()}
+    assert found["courier_delivery"]["columns"] == 15 and not found["courier_delivery"]["is_valid"]
+    assert found["delivery_periodic"]["is_valid"]
+
+
+def test_reports_run_the_analyses_they_need(spark, fresh_root):
+    tables = jobs.report_build_run(spark, fresh_root).collect()
+    assert len(tables) == 9 and all(r["rows"] is not None for r in tables)

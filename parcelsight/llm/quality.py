@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelsight.llm.common import read_documents, stored
-from parcelsight.llm.substrings import WordHasher, run_hashes, HASH_FACTORS
+from parcelsight.llm.common import read_documents, stored, word_hashes
+from parcelsight.llm.substrings import HASH_FACTORS, run_hashes
 
 REPEAT_WORDS = 8
 MIN_WORDS = 20
@@ -39,10 +39,10 @@ _MEASURED = pa.struct([*((name, pa.int64()) for name in _BASE), *((name, pa.floa
 MEASURED = ", ".join([*(f"{name} long" for name in _BASE), *(f"{name} double" for name in MEASURES)])
 
 
-def measure(text: str | None, hasher: WordHasher) -> dict[str, float]:
+def measure(text: str | None) -> dict[str, float]:
     """Counts and shares of one text (null: empty)."""
     raw = (text or "").encode()
-    words = hasher(text or "")
+    words = word_hashes(raw)
     counts = np.bincount(np.frombuffer(raw, np.uint8), minlength=256)
     n_words, starts = len(words), int(counts[:128].sum() + counts[192:].sum())
     word_chars = starts - int(counts[9:14].sum() + counts[32])
@@ -64,13 +64,12 @@ def measure(text: str | None, hasher: WordHasher) -> dict[str, float]:
     capitals, small = int(counts[65:91].sum()), int(counts[97:123].sum())
     return {"n_words": n_words, "word_chars": word_chars, "n_symbols": symbols, "n_dup_lines": repeated, "n_repeat_words": n_repeat,
             "symbol_share": symbols / chars, "exclaim_share": int(counts[33]) / chars,
-            "capital_share": capitals / max(capitals + small, 1), "repeat_share": 1 - len(set(words.tolist())) / many if n_words >= MIN_WORDS else 0.0,
+            "capital_share": capitals / max(capitals + small, 1), "repeat_share": 1 - len(np.unique(words)) / many if n_words >= MIN_WORDS else 0.0,
             "line_share": repeated / max(len(lines), 1)}
 
 
 def _measures(texts: pa.Array) -> pa.Array:
-    hasher = WordHasher()
-    return pa.array([measure(t.as_py(), hasher) for t in texts], _MEASURED)
+    return pa.array([measure(t.as_py()) for t in texts], _MEASURED)
 
 
 def measures(text: Column) -> Column:
@@ -157,8 +156,7 @@ def train(documents: DataFrame, labels: DataFrame) -> np.ndarray:
 def quality_score(text: Column, weights: np.ndarray) -> Column:
     """The probability that a text is good; null texts count as empty."""
     def score(texts: pa.Array) -> pa.Array:
-        hasher = WordHasher()
-        rows = [measure(t.as_py(), hasher) for t in texts]
+        rows = [measure(t.as_py()) for t in texts]
         return pa.array(1 / (1 + np.exp(-np.clip(_inputs(rows) @ weights, -30, 30))), pa.float64())
     return F.arrow_udf(score, "double")(text)
 

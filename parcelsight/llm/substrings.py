@@ -10,7 +10,6 @@ fuller sketch only lets more unique ones through.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelsight.llm.common import SPACE_CLASS, SLICE_CHARS, read_documents
+from parcelsight.llm.common import SPACE_CLASS, mixed, read_documents, word_edges, word_hashes
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
@@ -32,11 +31,6 @@ SEGMENT_BITS = 18
 HASH_FACTORS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return values ^ (values >> np.uint64(29))
-
-
 def run_hashes(words: np.ndarray, length: int, factor: np.uint64) -> np.ndarray:
     """Polynomial hashes of all runs of ``length`` words, by doubling."""
     result, have, power = None, 0, np.array([factor])  # an array wraps silently
@@ -64,24 +58,9 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(values[:len(values) - rest], values[rest:]) if rest else values
 
 
-class WordHasher:
-    """64-bit word hashes, remembered within a task."""
-
-    def __init__(self):
-        self.known: dict[bytes, int] = {}
-
-    def __call__(self, text: str) -> np.ndarray:
-        words, known = text.encode().split(), self.known
-        if len(known) > 1_000_000:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = xxhash.xxh64_intdigest(word)
-        return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-
-
 def _anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The anchor of each window, and the anchors at distinct places."""
-    runs = _mixed(run_hashes(words, ANCHOR_WORDS, HASH_FACTORS[0]))
+    runs = mixed(run_hashes(words, ANCHOR_WORDS, HASH_FACTORS[0]))
     reach = WINDOW_WORDS - ANCHOR_WORDS + 1
     windows = _sliding(runs, reach, np.minimum)
     padded = np.concatenate([np.zeros(reach - 1, np.uint64), windows, np.zeros(reach - 1, np.uint64)])
@@ -95,7 +74,7 @@ def _cells(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's cells by segment: (segment, cells met once, cells met again)."""
-    hasher, waiting, size = WordHasher(), [], 0
+    waiting, size = [], 0
 
     def flush():
         cells, counts = np.unique(np.concatenate(waiting), return_counts=True)
@@ -109,7 +88,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for value in batch.column(0):
-            words = hasher(value.as_py() or "")
+            words = word_hashes((value.as_py() or "").encode())
             if len(words) >= WINDOW_WORDS:
                 waiting += _cells(_anchors(words)[1])
                 size += len(waiting[-1])
@@ -151,7 +130,7 @@ def _candidates(sketch):
     already known to repeat and leave as runs (h1 and h2 only spread them).
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, bits = WordHasher(), sketch.value
+        bits = sketch.value
         waiting, size = [], 0
 
         def is_set(cells):
@@ -178,17 +157,17 @@ def _candidates(sketch):
         seen = set()
         for batch in batches:
             for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = value.as_py() or ""
-                words = hasher(text)
+                raw = (value.as_py() or "").encode()
+                words = word_hashes(raw)
                 if len(words) < WINDOW_WORDS:
                     continue
                 one, two = _cells(_anchors(words)[0])
                 starts = np.flatnonzero(is_set(one) & is_set(two))
-                digest = xxhash.xxh64_intdigest(text) - (1 << 63)
+                digest = xxhash.xxh64_intdigest(raw) - (1 << 63)
                 if not len(starts) or (doc_id, digest) in seen:
                     continue
                 seen.add((doc_id, digest))
-                waiting.append((doc_id, digest, *(_mixed(run_hashes(words, WINDOW_WORDS, f))[starts] for f in HASH_FACTORS), starts))
+                waiting.append((doc_id, digest, *(mixed(run_hashes(words, WINDOW_WORDS, f))[starts] for f in HASH_FACTORS), starts))
                 size += len(starts)
                 if size > 2_000_000:
                     yield flush()
@@ -202,25 +181,26 @@ def _candidates(sketch):
 
 def _cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
     """Texts without the words that the runs of windows cover."""
-    word, rows = re.compile(rf"[^{SPACE_CLASS}]+"), []
+    rows = []
     for value, spans in zip(texts, runs):
         text, spans = value.as_py(), spans.as_py()
-        n_words = len((text or "").encode().split())
+        raw = (text or "").encode()
+        starts, ends = word_edges(raw)
         if not spans:
-            rows.append({"kept_text": text, "n_words": n_words, "n_removed": 0})
+            rows.append({"kept_text": text, "n_words": len(starts), "n_removed": 0})
             continue
-        covered = np.zeros(n_words + 1, np.int64)
+        covered = np.zeros(len(starts) + 1, np.int64)
         for span in spans:
             covered[span["start"]] += 1
             covered[span["start"] + span["length"] + WINDOW_WORDS - 1] -= 1
-        gone = np.cumsum(covered[:-1] if len(covered) > 1 else covered) > 0
-        edges = np.flatnonzero(np.diff(np.r_[False, gone, False]))
-        places = [m.span() for m in word.finditer(text)]
+        gone = np.cumsum(covered) > 0
+        edges = np.flatnonzero(np.diff(gone, prepend=False))
+        places = np.append(starts, len(raw))
         parts, at = [], 0
         for first, end in zip(edges[::2], edges[1::2]):
-            parts.append(text[at:places[first][0]])
-            at = places[end][0] if end < n_words else len(text)
-        rows.append({"kept_text": "".join(parts) + text[at:], "n_words": n_words, "n_removed": int(gone.sum())})
+            parts.append(raw[at:places[first]])
+            at = places[end]
+        rows.append({"kept_text": b"".join([*parts, raw[at:]]).decode(), "n_words": len(starts), "n_removed": int(gone.sum())})
     return pa.array(rows, pa.struct([("kept_text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())]))
 
 

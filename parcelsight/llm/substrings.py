@@ -4,7 +4,7 @@ First pass: every window is represented by its anchor, the lowest-hashed run of
 eight words inside it.  Tasks count anchors in sparse count-min sketches, which
 are merged cell by cell.  As equal windows have equal anchors, the merged sketch
 never underestimates a window.  Second pass: only windows estimated to repeat
-are grouped, by a 128-bit hash of their words.  No repeated window is lost; a
+are grouped, by a 96-bit hash of their words.  No repeated window is lost; a
 fuller sketch only lets more unique ones through.
 """
 
@@ -150,7 +150,7 @@ def _candidates(sketch):
             ids = pa.array([w[0] for w in waiting], pa.int64()).take(pa.array(doc[first]))
             digests = np.array([w[1] for w in waiting], np.int64)[doc[first]]
             return pa.RecordBatch.from_arrays(
-                [pa.array(h1[first].view(np.int64)), pa.array(h2[first].view(np.int64)), ids, pa.array(digests),
+                [pa.array(h1[first].view(np.int64)), pa.array(h2[first].astype(np.uint32).view(np.int32)), ids, pa.array(digests),
                  pa.array(start[first].astype(np.int32)), pa.array(np.where(known[first], length, 0).astype(np.int32))],
                 ["h1", "h2", "doc_id", "digest", "start", "length"])
 
@@ -217,7 +217,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     context = documents.sparkSession.sparkContext
     sketch = context.broadcast(repeated_cells(documents))
     found = documents.select("doc_id", "text").mapInArrow(
-        _candidates(sketch), "h1 long, h2 long, doc_id long, digest long, start int, length int")
+        _candidates(sketch), "h1 long, h2 int, doc_id long, digest long, start int, length int")
     repeated = found.selectExpr(
         "doc_id", "digest", "start", "greatest(length, 1) AS length", "length > 0 AS known",
         "rank() OVER (PARTITION BY IF(length > 0, xxhash64(doc_id, start), h1), IF(length > 0, digest, h2), length > 0"

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelsight.operators import (courier, department, efficiency, forecast, incremental,
-                                  isolation, periodic, processing, reports, series, transport)
-from parcelsight.plans import forecasting, runs
+                                  isolation, periodic, planning, processing, reports, series,
+                                  transport)
+from parcelsight.plans import forecasting, runs, upkeep
 from parcelsight.sources import csv_extract, extracts
 from parcelsight.sources.store import Store, new_stamp
 from parcelsight.sources.warehouse import Warehouse
@@ -474,6 +475,16 @@ def series_proc_trends(spark: SparkSession, root: str) -> DataFrame:
     return series.proc_trends(proc_trends(spark, root))
 
 
+def series_dept_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Chart data: deliveries and processing time per department region and period."""
+    return series.dept_regions(dept_region_by_period(spark, root))
+
+
+def series_transport_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Chart data: deliveries and utilization score per period, all transports."""
+    return series.transport_periods(transport_period_usage(spark, root))
+
+
 def series_direct(spark: SparkSession, root: str) -> DataFrame:
     """About twenty (series, x, y) projections of the analysis results."""
     tables = {
@@ -666,3 +677,40 @@ def result_store_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     store.write_result("courier_by_region", "courier_performance",
                        courier_by_region(spark, root), new_stamp())
     return store.latest_result("courier_by_region")
+
+
+# --- planning and upkeep ---------------------------------------------------------------
+
+def courier_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each starting month's couriers that still deliver in later months."""
+    return planning.cohort_retention(_cd(spark, root))
+
+
+def courier_region_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries handed over after the day they were received, per region and month."""
+    return planning.region_delay(_cd(spark, root))
+
+
+def region_parcel_load(spark: SparkSession, root: str) -> DataFrame:
+    """Weight and volume of the parcels delivered per region and month."""
+    return planning.region_parcel_load(_cd(spark, root))
+
+
+def dept_volume_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Departments whose month departs sharply from their own past year."""
+    return planning.volume_alerts(Warehouse(spark, root).table("delivery_periodic_fact"))
+
+
+def period_revision_history(spark: SparkSession, root: str) -> DataFrame:
+    """How each month's delivery total was revised as late rows arrived."""
+    return planning.revision_history(Warehouse(spark, root).table("delivery_periodic_fact"))
+
+
+def warehouse_quality_run(spark: SparkSession, root: str) -> DataFrame:
+    """Count faulty fact rows and quarantine those that the extracts drop."""
+    return upkeep.quality_run(spark, root)
+
+
+def master_data_cleanup_run(spark: SparkSession, root: str) -> DataFrame:
+    """Write cleaned courier and department tables; list every changed value."""
+    return upkeep.cleanup_run(spark, root)

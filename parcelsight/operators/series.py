@@ -76,6 +76,22 @@ def proc_trends(trends: DataFrame, k: int = 5) -> DataFrame:
             .select("parcel_type_name", "period", "avg_processing_time"))
 
 
+def dept_regions(region_by_period: DataFrame) -> DataFrame:
+    """Deliveries and mean processing time of each region and period, as two lines."""
+    points = F.array(*(F.struct(F.lit(name).alias("series"), "department_region", "period",
+                                F.col(value).cast("double").alias("y"))
+                       for name, value in (("deliveries", "total_deliveries"),
+                                           ("processing_time", "avg_processing_time"))))
+    return region_by_period.select(F.inline(points))
+
+
+def transport_periods(usage: DataFrame) -> DataFrame:
+    """Deliveries and utilization score of each period over all transport types."""
+    return usage.groupBy("period").agg(
+        F.sum("total_deliveries").cast("bigint").alias("deliveries"),
+        F.sum("period_utilization_score").alias("score"), F.count("*").alias("transports"))
+
+
 def direct(tables: dict[str, DataFrame]) -> DataFrame:
     """(series, x, y) projections read straight off result tables.
 
@@ -182,11 +198,19 @@ def _build_sql():
                 "n AS (SELECT DISTINCT parcel_type_name FROM t ORDER BY parcel_type_name LIMIT 5)\n"
                 "SELECT parcel_type_name, period, avg_processing_time FROM t"
                 " WHERE parcel_type_name IN (SELECT parcel_type_name FROM n)")
+    dept_regions = " UNION ALL ".join(
+        f"SELECT '{name}' AS series, department_region, period, CAST({value} AS DOUBLE) AS y"
+        f" FROM ({department.DEPT_REGION_BY_PERIOD_SQL})"
+        for name, value in (("deliveries", "total_deliveries"), ("processing_time", "avg_processing_time")))
+    periods = ("SELECT period, CAST(sum(total_deliveries) AS BIGINT) AS deliveries,"
+               " sum(period_utilization_score) AS score, count(*) AS transports"
+               f" FROM ({transport.TRANSPORT_PERIOD_USAGE_SQL}) GROUP BY period")
     return (hist_c, hist_u, share(department.DEPT_TYPE_BY_PERIOD_SQL, "department_type"),
             share(transport.TRANSPORT_PARCEL_BY_PERIOD_SQL, "parcel_type_name"), regions,
-            profile, changes, c_regions, p_trends)
+            profile, changes, c_regions, p_trends, dept_regions, periods)
 
 
 (SERIES_COURIER_HIST_SQL, SERIES_UTILIZATION_HIST_SQL, SERIES_DEPT_TYPE_SHARE_SQL,
  SERIES_PARCEL_SHARE_SQL, SERIES_TRANSPORT_REGIONS_SQL, SERIES_TRANSPORT_PROFILE_SQL,
- SERIES_TRANSPORT_CHANGES_SQL, SERIES_COURIER_REGIONS_SQL, SERIES_PROC_TRENDS_SQL) = _build_sql()
+ SERIES_TRANSPORT_CHANGES_SQL, SERIES_COURIER_REGIONS_SQL, SERIES_PROC_TRENDS_SQL,
+ SERIES_DEPT_REGIONS_SQL, SERIES_TRANSPORT_PERIODS_SQL) = _build_sql()

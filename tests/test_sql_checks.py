@@ -7,7 +7,8 @@ import pytest
 
 from parcelsight import jobs
 from parcelsight.operators import (courier, department, efficiency, forecast, incremental,
-                                  periodic, processing, reports, series, transport)
+                                  periodic, planning, processing, reports, series, transport)
+from parcelsight.plans import upkeep
 from parcelsight.sources import csv_extract, extracts
 from tests.compare import assert_same
 
@@ -75,6 +76,14 @@ CHECKS = [
     (jobs.report_performance, reports.REPORT_PERFORMANCE_SQL),
     (jobs.report_comparison, reports.REPORT_COMPARISON_SQL),
     (jobs.report_trend_mean, reports.REPORT_TREND_MEAN_SQL),
+    (jobs.courier_cohort_retention, planning.COHORT_RETENTION_SQL),
+    (jobs.courier_region_delay, planning.REGION_DELAY_SQL),
+    (jobs.region_parcel_load, planning.REGION_PARCEL_LOAD_SQL),
+    (jobs.dept_volume_alerts, planning.VOLUME_ALERTS_SQL),
+    (jobs.period_revision_history, planning.REVISION_HISTORY_SQL),
+    (jobs.warehouse_quality_run, upkeep.QUALITY_SQL),
+    (jobs.series_dept_regions, series.SERIES_DEPT_REGIONS_SQL),
+    (jobs.series_transport_periods, series.SERIES_TRANSPORT_PERIODS_SQL),
     (jobs.series_courier_hist, series.SERIES_COURIER_HIST_SQL),
     (jobs.series_utilization_hist, series.SERIES_UTILIZATION_HIST_SQL),
     (jobs.series_dept_type_share, series.SERIES_DEPT_TYPE_SHARE_SQL),

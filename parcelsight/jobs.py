@@ -714,3 +714,8 @@ def warehouse_quality_run(spark: SparkSession, root: str) -> DataFrame:
 def master_data_cleanup_run(spark: SparkSession, root: str) -> DataFrame:
     """Write cleaned courier and department tables; list every changed value."""
     return upkeep.cleanup_run(spark, root)
+
+
+def forecast_backtest_run(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast of the newest year by a model of the earlier ones, against deliveries."""
+    return forecasting.backtest_run(spark, root)

@@ -56,16 +56,18 @@ LOCAL_BRANCH = "Local Branch"
 
 
 def features(dp: DataFrame, main_office: str = MAIN_OFFICE,
-             local_branch: str = LOCAL_BRANCH) -> DataFrame:
-    """One row per periodic row with the forecast features; all extract columns kept."""
+             local_branch: str = LOCAL_BRANCH, history: DataFrame | None = None) -> DataFrame:
+    """One row per periodic row with the forecast features; all extract columns kept.
+    Department and region figures come from ``history``, by default the rows themselves."""
     d = F.col(TARGET)
-    dept = (dp.groupBy("department_id")
+    history = dp if history is None else history
+    dept = (history.groupBy("department_id")
             .agg(F.avg(d).alias("dept_avg_deliveries"),
                  F.stddev_samp(d).alias("dept_std_deliveries"),
                  F.coalesce(F.sum(d), F.lit(0)).cast("bigint").alias("dept_total_deliveries"),
                  exact_avg("processing_time_hours").alias("dept_avg_processing_time"),
                  exact_avg("deliveries_share_percentage").alias("dept_avg_share")))
-    region = (dp.where(F.col("department_region").isNotNull()).groupBy("department_region")
+    region = (history.where(F.col("department_region").isNotNull()).groupBy("department_region")
               .agg(F.avg(d).alias("region_avg_deliveries"),
                    exact_avg("processing_time_hours").alias("region_avg_processing")))
     base = dp.select(
@@ -160,6 +162,28 @@ def evaluate(model: PipelineModel, split_rows: DataFrame) -> DataFrame:
         F.sqrt(pick(F.col("sse") / F.col("n"), True)).alias("rmse"))
 
 
+def backtest(model: PipelineModel, past: DataFrame, unseen: DataFrame) -> DataFrame:
+    """Forecast against delivered, per month of the ``unseen`` periodic rows.
+
+    Nothing measured in these rows reaches the model: histories come from the
+    ``past`` rows, and the department's past mean stands for the processing time.
+    The baseline predicts the department's mean past deliveries."""
+    target = F.col(TARGET)
+    per_department = past.groupBy("department_id").agg(F.avg(target).alias("_own_mean"))
+    rows = attach_scalars(unseen.join(per_department, "department_id", "left"),
+                          past.agg(F.avg(target).alias("_all_mean")))
+    known = features(rows, history=past).withColumn("processing_time_hours", F.col("dept_avg_processing_time"))
+    scored = model.transform(known.select(
+        "start_year", target.alias("actual"), F.coalesce("_own_mean", "_all_mean").alias("baseline"),
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES]))
+    predicted = F.greatest(F.lit(0.0), F.col("prediction"))
+    return scored.groupBy("start_year", F.col("start_month").cast("int").alias("start_month")).agg(
+        F.count("*").alias("test_rows"), F.sum("actual").alias("actual_deliveries"),
+        F.sum(predicted).alias("predicted_deliveries"),
+        F.avg(F.abs(F.col("actual") - predicted)).alias("model_mae"),
+        F.avg(F.abs(F.col("actual") - F.col("baseline"))).alias("baseline_mae"))
+
+
 def feature_importance(model: PipelineModel) -> list[tuple[str, float]]:
     """(feature, importance) pairs of the fitted forest (19 numbers)."""
     forest = model.stages[-1]

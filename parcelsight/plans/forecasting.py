@@ -8,7 +8,6 @@ forecast without a saved model trains one first.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,10 @@ from parcelsight.sources.store import Store, new_stamp
 from parcelsight.sources.warehouse import Warehouse
 
 MODEL_NAME = "delivery_forecast"
-ROWS_PER_TRAIN_PARTITION = 500_000
+
+# Parts that the training rows are dealt to.  The bootstrap samples, and so the
+# forest, depend on it; large clusters may want more parts.
+TRAIN_PARTITIONS = 64
 
 _loaded: dict[str, PipelineModel] = {}
 
@@ -41,10 +43,7 @@ def train(spark: SparkSession, root: str) -> tuple[PipelineModel, DataFrame]:
     rows = split_rows(spark, root).persist()
     try:
         train_rows = rows.where(~F.col("is_test"))
-        # The layout follows the data size only, so the same data and seed
-        # give the same forest whatever the session's settings.
-        partitions = max(8, math.ceil(train_rows.count() / ROWS_PER_TRAIN_PARTITION))
-        model = forecast.fit(train_rows, partitions=partitions)
+        model = forecast.fit(train_rows, partitions=TRAIN_PARTITIONS)
         metrics = forecast.evaluate(model, rows).collect()
     finally:
         rows.unpersist()
@@ -56,6 +55,20 @@ def train(spark: SparkSession, root: str) -> tuple[PipelineModel, DataFrame]:
     return model, spark.createDataFrame(metrics, schema)
 
 
+def backtest_run(spark: SparkSession, root: str) -> DataFrame:
+    """Train on the earlier years and compare the newest year's forecast with what
+    was delivered, per month; no rows if there is only one year."""
+    rows = extracts.delivery_periodic(Warehouse(spark, root)).where(F.col(forecast.TARGET).isNotNull())
+    newest = rows.agg(F.max("start_year")).first()[0]
+    past = rows.where(F.col("start_year") < F.lit(newest))
+    if past.isEmpty():
+        return spark.createDataFrame(
+            [], "start_year int, start_month int, test_rows bigint, actual_deliveries bigint,"
+                " predicted_deliveries double, model_mae double, baseline_mae double")
+    model = forecast.fit(forecast.prepared(forecast.features(past)), partitions=TRAIN_PARTITIONS)
+    return forecast.backtest(model, past, rows.where(F.col("start_year") == newest))
+
+
 def load_or_train(spark: SparkSession, root: str) -> PipelineModel:
     path = Store(spark, root).model_path(MODEL_NAME)
     if path in _loaded:

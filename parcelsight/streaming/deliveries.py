@@ -65,31 +65,21 @@ def _start(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def distinct_deliveries(facts: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def distinct_deliveries(facts: DataFrame) -> DataFrame:
     """Each courier_delivery_id once.
 
-    Without a horizon every id seen stays in the state store, so a repeat is
-    dropped however far apart it arrives and no late row is lost. With a
-    horizon (e.g. ``"200 days"`` of load time) state older than that is
-    evicted: bounded state, for feeds whose repeats are known to arrive within
-    it.
+    Every id seen stays in the state store, so a repeat is dropped however far
+    apart it arrives and no late row is lost.
     """
-    if dedup_horizon is None or not facts.isStreaming:
-        return facts.dropDuplicates(["courier_delivery_id"])
-    # Watermarks need a session-zone timestamp; load times are zone-less.
-    return (facts.withColumn("_event_time", F.col("loaded_at").cast("timestamp"))
-            .withWatermark("_event_time", dedup_horizon)
-            .dropDuplicatesWithinWatermark(["courier_delivery_id"])
-            .drop("_event_time"))
+    return facts.dropDuplicates(["courier_delivery_id"])
 
 
 def start_courier_ingest(spark: SparkSession, landing: str, warehouse_root: str, sink: str,
                          checkpoint: str, available_now: bool = True,
-                         files_per_trigger: int | None = 1,
-                         dedup_horizon: str | None = None) -> StreamingQuery:
+                         files_per_trigger: int | None = None) -> StreamingQuery:
     """Append each distinct delivery once, enriched, to a Parquet sink."""
     facts = read_fact_stream(spark, landing, "courier_delivery_fact", files_per_trigger)
-    rows = _enrich(distinct_deliveries(facts, dedup_horizon), Warehouse(spark, warehouse_root))
+    rows = _enrich(distinct_deliveries(facts), Warehouse(spark, warehouse_root))
     writer = (rows.select(*COURIER_DELIVERY_COLUMNS).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).outputMode("append").option("path", sink))
     return _start(writer, available_now)
@@ -113,7 +103,7 @@ def current_rows(spark: SparkSession, changelog: str, keys: list[str]) -> DataFr
 
 def start_daily_region_deliveries(spark: SparkSession, landing: str, warehouse_root: str,
                                   changelog: str, checkpoint: str, available_now: bool = True,
-                                  files_per_trigger: int | None = 1) -> StreamingQuery:
+                                  files_per_trigger: int | None = None) -> StreamingQuery:
     """Running (issue day, region) counts and time totals, updated by late rows."""
     facts = read_fact_stream(spark, landing, "courier_delivery_fact", files_per_trigger)
     rows = _enrich(distinct_deliveries(facts), Warehouse(spark, warehouse_root))
@@ -176,7 +166,7 @@ def _period_totals(key, batches, state: GroupState):
 
 def start_period_current_totals(spark: SparkSession, landing: str, changelog: str,
                                 checkpoint: str, available_now: bool = True,
-                                files_per_trigger: int | None = 1) -> StreamingQuery:
+                                files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep per (department, period) the sum over current rows of each natural
     key; a restatement (later load, then larger id) replaces its earlier row.
 

@@ -148,3 +148,19 @@ def test_recommendations_carry_texts(spark):
     by_priority = {r["priority"]: r["recommendations"] for r in
                    jobs.eff_recommendations_by_priority(spark, data_dir("sf0.01")).collect()}
     assert sum(by_priority.values()) == len(recs)
+
+
+def test_backtest_sees_nothing_of_the_newest_year(spark):
+    from parcelsight.sources import extracts
+    from parcelsight.sources.warehouse import Warehouse
+    rows = extracts.delivery_periodic(Warehouse(spark, data_dir("sf0.001"))).where("deliveries_count IS NOT NULL")
+    past, unseen = rows.where("start_year < 2025"), rows.where("start_year = 2025")
+    model = forecast.fit(forecast.prepared(forecast.features(past)), num_trees=5, partitions=4)
+    plain = forecast.backtest(model, past, unseen).orderBy("start_month").collect()
+    # Other measures in the newest year change the errors, not the forecast.
+    changed = unseen.withColumns({"deliveries_count": F.col("deliveries_count") * 7 + 1, "processing_time_hours": F.lit(1e6),
+                                  "deliveries_share_percentage": F.lit(99.0)})
+    other = forecast.backtest(model, past, changed).orderBy("start_month").collect()
+    assert [round(r["predicted_deliveries"], 6) for r in plain] == [round(r["predicted_deliveries"], 6) for r in other]
+    assert sum(r["test_rows"] for r in plain) == unseen.count() > 0
+    assert plain[0]["actual_deliveries"] != other[0]["actual_deliveries"]

@@ -92,7 +92,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(words) >= WINDOW_WORDS:
                 waiting += _cells(_anchors(words)[1])
                 size += len(waiting[-1])
-            if size > 4_000_000:
+            if size > 1_500_000:
                 yield flush()
                 waiting, size = [], 0
     if waiting:
@@ -169,7 +169,7 @@ def _candidates(sketch):
                 seen.add((doc_id, digest))
                 waiting.append((doc_id, digest, *(mixed(run_hashes(words, WINDOW_WORDS, f))[starts] for f in HASH_FACTORS), starts))
                 size += len(starts)
-                if size > 2_000_000:
+                if size > 700_000:
                     yield flush()
                     waiting.clear()
                     seen.clear()

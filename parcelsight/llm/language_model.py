@@ -1,11 +1,16 @@
-"""Log-probabilities of texts under a hashed maximum-entropy model.
+"""Log-probabilities of texts under a hashed, class-factored model.
 
 A word is predicted in two factors.  Its class (a hash of its ending) follows a
-softmax over hashed features of the two words before: the last word, the one
-before it (a skip feature) and both together.  Within its class a word has the
-maximum-entropy solution for word features alone: its smoothed share of the
-class.  Class counts of every hashed history are gathered over all training
-text; gradient steps over this table run on the cluster.
+maximum-entropy softmax over hashed features of the two words before: the last
+word, the one before it (a skip feature) and both together.  Class counts of
+every hashed history are gathered over all training text; gradient steps over
+this table run on the cluster.
+
+Within its class a word has features of its own: its pairs with the last word and
+with the one before it, and the word alone.  Their weights are discounted shares
+in closed form; what the discount frees goes to the next feature, so that the
+words of a class always sum to one.  The pairs lie in a distributed table that
+grows with the text and is joined to the tokens.
 """
 
 from __future__ import annotations
@@ -15,10 +20,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelsight.llm.common import read_documents, stored
+from parcelsight.llm.common import mixed, read_documents, stored
 
 CLASSES = 64          # the last one holds only the end of a text
 LAST_BUCKETS, SKIP_BUCKETS = 256, 32
@@ -26,6 +31,10 @@ HISTORIES = LAST_BUCKETS * SKIP_BUCKETS
 FEATURES = LAST_BUCKETS + SKIP_BUCKETS + HISTORIES
 GRADIENT_STEPS = 12
 SMOOTHING = 0.1
+DISCOUNT = 0.75       # taken from the count of every pair of words
+
+# Tokens whose pairs are handled at once (one text may have more).
+PAIR_TOKENS = 1_000_000
 
 # The most frequent words, whose counts every task gets; the others are joined.
 COMMON_WORDS = 1 << 18
@@ -63,6 +72,70 @@ def _cells(keys: np.ndarray) -> np.ndarray:
     return (last * SKIP_BUCKETS + skip) * CLASSES + _classes(keys)
 
 
+def _pair_keys(keys: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
+    """For the last word and the one before it: hashes of that word with each
+    token's class, and with the token."""
+    before, kinds = np.concatenate([np.zeros(2, np.int64), keys[:-1]]).view(np.uint64), _classes(keys).astype(np.uint64)
+    found = []
+    for seed, words in ((1, before[1:]), (2, before[:-1])):
+        context = mixed(mixed(words + np.uint64(seed)) + kinds)
+        found.append((context.view(np.int64), mixed(context ^ mixed(keys.view(np.uint64))).view(np.int64)))
+    return tuple(found)
+
+
+def _token_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Row, held_out, key and pair keys of all tokens, in slices."""
+    keys_of, waiting, size = _Keys(), [], 0
+
+    def joined():
+        return tuple(np.concatenate(part) for part in zip(*waiting))
+
+    for batch in batches:
+        for row, held_out, text in zip(*(batch.column(c) for c in ("row", "held_out", "text"))):
+            keys = keys_of(text.as_py())
+            last, skip = _pair_keys(keys)
+            waiting.append((np.full(len(keys), row.as_py()), np.full(len(keys), held_out.as_py()), keys, *last, *skip))
+            size += len(keys)
+            if size > PAIR_TOKENS:
+                yield joined()
+                waiting, size = [], 0
+    if waiting:
+        yield joined()
+
+
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each pair's count in training texts; 0 for those of held-out texts only."""
+    for _, held_out, keys, *pairs in _token_slices(batches):
+        for is_skip, (context, pair) in enumerate((pairs[:2], pairs[2:])):
+            _, first, place = np.unique(pair, return_index=True, return_inverse=True)
+            n = np.bincount(place, weights=~held_out).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(first), bool(is_skip))), *(pa.array(x[first]) for x in (context, pair, keys)), pa.array(n)],
+                ["is_skip", "context", "pair", "key", "n"])
+
+
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row, _, _, _, last, _, skip in _token_slices(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(last), pa.array(skip)], ["row", "last", "skip"])
+
+
+def _in_class(rows: DataFrame, words: DataFrame, word_share: Column) -> DataFrame:
+    """(row, in_class): the summed log10 probabilities of a text's words, each
+    within its class.  ``word_share`` is that of a word alone, from its count n."""
+    counted = rows.mapInArrow(_pairs, "is_skip boolean, context long, pair long, key long, n long").groupBy(
+        "is_skip", "context", "pair", "key").agg(F.sum("n").alias("n"))
+    same = Window.partitionBy("is_skip", "context")
+    total, distinct = F.sum("n").over(same), F.sum((F.col("n") > 0).cast("long")).over(same)
+    pairs = stored(counted.select(
+        "is_skip", "pair", "key", F.when(total > 0, F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) / total).otherwise(0.0).alias("share"),
+        F.when(total > 0, DISCOUNT * distinct / total).otherwise(1.0).alias("rest")), "pairs")
+    skips = pairs.where("is_skip").join(words, "key", "left").select(
+        F.col("pair").alias("skip"), (F.col("share") + F.col("rest") * word_share).alias("below"))
+    lasts = pairs.where("not is_skip").select(F.col("pair").alias("last"), "share", "rest")
+    return rows.mapInArrow(_tokens, "row long, last long, skip long").join(skips, "skip").join(lasts, "last").groupBy("row").agg(
+        F.sum(F.log10(F.col("share") + F.col("rest") * F.col("below"))).alias("in_class"))
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Token counts (is_cell false) and history cell counts (true)."""
     keys_of, waiting, size = _Keys(), [], 0
@@ -165,36 +238,38 @@ def text_scores(documents: DataFrame, held_out: Column) -> DataFrame:
     count as empty: their only token is the end.  Each input row gives one row.
     """
     context = documents.sparkSession.sparkContext
-    rows = documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
+    rows = stored(documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text",
+                                   F.monotonically_increasing_id().alias("row")), "texts")
     counted = stored(rows.where("not held_out").select("text").mapInArrow(_count, "is_cell boolean, key long, n long")
                      .groupBy("is_cell", "key").agg(F.sum("n").alias("n")), "counts")
     words = counted.where("not is_cell").select("key", "n")
     weights = train(counted.where("is_cell"))
 
-    in_class = F.when(F.col("key") == END, CLASSES - 1).otherwise(F.col("key").bitwiseAND(F.lit(63)))
+    class_of = F.when(F.col("key") == END, CLASSES - 1).otherwise(F.col("key").bitwiseAND(F.lit(63)))
     totals = np.zeros((CLASSES, 2))
-    for kind, n, distinct in words.groupBy(in_class).agg(F.sum("n"), F.count("*")).collect():
+    for kind, n, distinct in words.groupBy(class_of).agg(F.sum("n"), F.count("*")).collect():
         totals[kind] = n, distinct
     train_tokens, vocabulary = (int(x) for x in totals.sum(axis=0))
     terms = _class_log_shares(weights, np.arange(HISTORIES)) / np.log(10)
-    terms -= np.log10(totals[:, 0] + SMOOTHING * (totals[:, 1] + 1))
     top = words.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).toPandas().sort_values("key")
     common = top["key"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
     if not len(top):
         common = np.array([-1]), np.array([0])
     model = context.broadcast((*common, terms.ravel()))
 
-    scored = stored(rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+    scored = stored(rows.mapInArrow(
         _score(model), "doc_id long, held_out boolean, row long, n_tokens long, n_common long, word_part double,"
                        " class_part double, rare array<long>"), "scores")
     rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left").groupBy("row").agg(
         F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_part"))
+    sizes = F.array(*(F.lit(float(n + SMOOTHING * (distinct + 1))) for n, distinct in totals))
+    in_class = _in_class(rows, words, (F.coalesce("n", F.lit(0)) + SMOOTHING) / sizes[class_of.cast("int")])
     word_part = F.col("word_part") + F.coalesce("rare_part", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.drop("rare").join(rare, "row", "left").join(in_class, "row").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (word_part - F.col("n_tokens") * float(np.log10(train_tokens + SMOOTHING * (vocabulary + 1)))).alias("base_score"),
-        (word_part + F.col("class_part")).alias("score"))
+        (F.col("class_part") + F.col("in_class")).alias("score"))
 
 
 def documents_scores(spark, folder: str) -> DataFrame:

@@ -126,6 +126,21 @@ def test_model_beats_word_shares_on_held_out_texts(spark):
     assert score > 0.85 * base
 
 
+@pytest.mark.parametrize("distance", [1, 2])
+def test_word_order_counts_within_a_class(spark, distance):
+    draw = random.Random(4)
+    follow = {w: draw.sample(range(120), 3) for w in range(120)}  # made-up grammar over words of one ending, so of one class
+    rows = []
+    for i in range(400):
+        text = [draw.randrange(120) for _ in range(distance)]
+        while len(text) < 80:
+            text.append(draw.choice(follow[text[-distance]]))
+        rows.append((i, " ".join(f"w{w}same" for w in text)))
+    scores = language_model.text_scores(frame(spark, rows), F.col("doc_id") % 4 == 0).where("held_out")
+    base, score = scores.agg(F.sum("base_score"), F.sum("score")).first()
+    assert score > 0.7 * base
+
+
 def test_empty_tables(spark):
     empty, path = frame(spark, []), byte_bpe.tokenizer_file()
     assert byte_bpe.token_digests(empty, path).count() == packing.packed_documents(empty, path).count() == 0

@@ -1,7 +1,8 @@
 """Quality of documents: adaptive rules and a positive-unlabelled classifier.
 
 Both work on the same measures of a whole text.  The rules set a fence for each
-measure from quantile sketches per language and source.  The classifier learns
+measure from quantile sketches per language and source, merged with those of the
+language and of all texts.  The classifier learns
 from trusted good texts and unlabelled ones, by the non-negative unbiased risk.
 """
 
@@ -22,11 +23,15 @@ MAX_REPEAT_PERCENT = 30
 # Shares of a text, each high in some kind of junk.
 MEASURES = ("symbol_share", "exclaim_share", "capital_share", "repeat_share", "line_share")
 
-# A text fails a rule beyond the group's median plus FENCE_SPREADS times the
-# distance to the UPPER quantile, and at least FENCE_MARGIN above the median.
-UPPER = 0.75
-FENCE_SPREADS = 4.0
-FENCE_MARGIN = {"symbol_share": 0.05, "exclaim_share": 0.05, "capital_share": 0.35, "repeat_share": 0.3, "line_share": 0.5}
+# A text fails a rule beyond the group's median plus FENCE_SPREADS times its
+# spread: the distance from the LOWER quantile, as junk lies above the median,
+# and the text's own sampling error.  Both count on the arcsine scale, where a
+# share's error depends on the size of the text only.
+LOWER = 0.1
+FENCE_SPREADS = 3.5
+
+# A wider group counts as so many rows of a narrower one.
+WIDER_ROWS = 20
 
 # Bounds of the classifier's training sample; every text is scored.
 POSITIVE_SAMPLE = 20_000
@@ -80,22 +85,49 @@ def _base_failed(m: str) -> Column:
     return F.expr(f"{m}.n_words < {MIN_WORDS} OR 100 * {m}.n_repeat_words > {MAX_REPEAT_PERCENT} * {m}.n_words")
 
 
+def _fences(measured: DataFrame) -> DataFrame:
+    """(_fenced, _fence): each group's median and spread of every measure, on the
+    arcsine scale, for (lang, source, m)."""
+    quantiles = [F.percentile_approx(f"m.{name}", F.array(F.lit(LOWER), F.lit(0.5)), 1000).alias(name) for name in MEASURES]
+    sketches = stored(measured.rollup("lang", "source").agg(F.grouping_id().alias("level"), F.count("*").alias("n"), *quantiles).select(
+        "level", "lang", "source", "n", F.struct(*[F.transform(name, lambda x: F.asin(F.sqrt(x))).alias(name) for name in MEASURES]).alias("q")), "sketches")
+    group, language, everything = (sketches.where(f"level = {level}").alias(name) for level, name in ((0, "g"), (1, "l"), (3, "e")))
+
+    def merged(name: str, place: int) -> Column:
+        value = F.col(f"e.q.{name}")[place]
+        for narrower in ("l", "g"):
+            n = F.col(f"{narrower}.n")
+            value = (n * F.col(f"{narrower}.q.{name}")[place] + WIDER_ROWS * value) / (n + WIDER_ROWS)
+        return value
+
+    return group.join(language, F.col("g.lang").eqNullSafe(F.col("l.lang"))).crossJoin(F.broadcast(everything)).select(
+        F.struct("g.lang", "g.source").alias("_fenced"),
+        F.struct(*[F.struct(merged(name, 1).alias("middle"), (merged(name, 1) - merged(name, 0)).alias("spread")).alias(name)
+                   for name in MEASURES]).alias("_fence"))
+
+
+def _beyond(name: str) -> Column:
+    """Whether a text's measure lies beyond its fence.  Shares are of words, and
+    ``line_share`` is of lines."""
+    share, fence = F.col(f"m.{name}"), F.col(f"_fence.{name}")
+    size = F.col("m.n_dup_lines") / share if name == "line_share" else F.greatest("m.n_words", F.lit(1))
+    return F.when(share > 0, F.asin(F.sqrt(share)) > fence["middle"] + FENCE_SPREADS * F.hypot(fence["spread"], 0.5 / F.sqrt(size))).otherwise(False)
+
+
 def with_rules(documents: DataFrame) -> DataFrame:
     """(document, rules) for every row: all its columns, and the measures,
     base_failed and kept.
 
     Fixed limits reject very short and self-repeating texts; the fences of the
     text's own language and source, taken from all documents, reject outliers.
-    Null languages and sources form groups of their own; null texts are empty.
+    Small groups lean on their language and on all texts.  A group that is junk for
+    the most part counts as normal.  Null languages and sources form groups of
+    their own; null texts are empty.
     """
-    measured = documents.select(F.struct("lang", "source").alias("_group"), measures(F.col("text")).alias("m"))
-    quantiles = [F.percentile_approx(f"m.{name}", F.array(F.lit(0.5), F.lit(UPPER)), 1000).alias(name) for name in MEASURES]
-    fences = stored(measured.groupBy("_group").agg(*quantiles).select("_group", F.struct(*[
-        (F.col(name)[0] + F.greatest(F.lit(FENCE_MARGIN[name]), FENCE_SPREADS * (F.col(name)[1] - F.col(name)[0]))).alias(name)
-        for name in MEASURES]).alias("_fence")), "fences").withColumnRenamed("_group", "_fenced")
+    fences = stored(_fences(documents.select("lang", "source", measures(F.col("text")).alias("m"))), "fences")
     outlier = F.lit(False)
     for name in MEASURES:
-        outlier = outlier | (F.col(f"m.{name}") > F.col(f"_fence.{name}"))
+        outlier = outlier | _beyond(name)
     rows = documents.select(F.struct("*").alias("document"), measures(F.col("text")).alias("m"))
     same = F.col("document.lang").eqNullSafe(F.col("_fenced.lang")) & F.col("document.source").eqNullSafe(F.col("_fenced.source"))
     return rows.join(fences, same, "left").select("document", F.struct(

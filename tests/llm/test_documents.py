@@ -48,6 +48,17 @@ def test_fences_follow_the_group(spark):
     assert rejected == [50]  # symbols are normal where every text has them
 
 
+def test_small_and_junk_heavy_groups_cannot_lift_their_fence(spark):
+    draw = random.Random(2)
+    prose = lambda: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(60))
+    junk = lambda: prose() + " ####" * 20  # made-up junk
+    rows = [(i, prose(), "en", "web") for i in range(100)]
+    rows += [(200 + i, junk() if i < 40 else prose(), "en", "forum") for i in range(100)] + [(300, junk(), "en", "lone")]
+    found = quality.with_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    rejected = {r[0] for r in found.where("not rules.kept").select("document.doc_id").collect()}
+    assert rejected == {*range(200, 240), 300}
+
+
 def labelled(spark):
     """Made-up prose and junk; labels name two thirds of both."""
     draw = random.Random(8)

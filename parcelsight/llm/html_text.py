@@ -18,7 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|title|head(?=[\s>]))\b.*?(?:</\1\s*>|\Z)"
+# Comments, empty svg elements, elements without readable text, tags and text.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+                    r"|<(script|style|noscript|noframes|template|textarea|select|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"
                     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)|[^<]+|<", re.S | re.I)
 _ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -48,7 +50,9 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             tag = tag.lower()
             if tag == "a":
                 links = 0 if match[2] else 1
-            if tag in INLINE:
+            # All text that may stand in a head is skipped with its own element, so
+            # what is left belongs to the page, whether or not the head is closed.
+            if tag in INLINE or tag == "head":
                 continue
             runs.append((stack[-1], " "))
             if tag in VOID:

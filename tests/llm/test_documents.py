@@ -141,6 +141,16 @@ def test_main_text_of_pages(spark):
     assert found[:5] == [(1, text), (1, text), (2, ""), (3, ""), (None, "")] and found[5][0] == 4
 
 
+@pytest.mark.parametrize("start", [
+    "<html><head><meta charset=utf-8><title>T</title><style>p{}</style><body>",
+    "<html><head><title>T</title><link rel=icon href=x>",
+    "<html><head><title>T</title></head><body><svg class='icon' viewBox=\"0 0 1 1\" />",
+    "<html><head><title>T</title></head><body><svg><path d='M0'/><text>Drawn</text></svg>"])
+def test_main_text_after_open_heads_and_empty_drawings(start):
+    page = start + "<nav><a href=/>Home</a></nav><article><h1>Title</h1><p>First words of it.</p></article><footer>Someone</footer>"
+    assert html_text.main_text(page, *html_text.train(html_text.labelled_pages())) == "Title First words of it."
+
+
 def test_marginals_equal_enumeration():
     draw = np.random.default_rng(3)
     parents, scores, pair = [-1, 0, 0, 1, 1, 2], draw.normal(size=6), draw.normal(size=(2, 2))

@@ -4,11 +4,13 @@ Documents are encoded, ended and, if longer than a sequence, cut.  Their pieces
 are dealt to groups, and each group is packed by best-fit decreasing.  Dual
 feasible functions give a lower bound of the sequences a group needs.  A group
 that meets its bound is done; of the others, the sequences with the most room
-give up their pieces, which fewer groups then pack anew.
+give up their pieces, which fewer groups then pack anew.  The last group exchanges
+pieces between its sequences until it meets its bound or has had its rounds.
 """
 
 from __future__ import annotations
 
+import random
 import zlib
 from array import array
 from collections import defaultdict
@@ -29,6 +31,12 @@ END_ID = 2
 # Pieces that one group packs, on average; bounds a task's memory.
 GROUP_PIECES = 100_000
 
+# Groups that even a small table is dealt to at first.
+FIRST_GROUPS = 4
+
+# Exchanges that the last group tries, and the sequences that take part in each.
+EXCHANGE_ROUNDS = 1000
+EXCHANGE_SEQUENCES = 12
 
 # Pieces of text whose ids one Python worker remembers.
 MEMO_ENTRIES = 1_000_000
@@ -118,16 +126,68 @@ def best_fit(lengths: list[int], capacity: int = SEQUENCE_TOKENS) -> tuple[list[
     return bins, offsets, used
 
 
-def _pack_group(last: bool, capacity: int):
+def _fullest(lengths: list[int], capacity: int) -> list[int]:
+    """Places of the pieces that together fill a sequence best."""
+    sums = [1]  # bit s is set if some of the pieces so far have s tokens
+    for size in lengths:
+        sums.append((sums[-1] | sums[-1] << size) & (2 << capacity) - 1)
+    left, chosen = sums[-1].bit_length() - 1, []
+    for i in range(len(lengths) - 1, -1, -1):
+        if not sums[i] >> left & 1:
+            chosen.append(i)
+            left -= lengths[i]
+    return chosen
+
+
+def exchange(lengths: list[int], bins: list[int], needed: int, capacity: int = SEQUENCE_TOKENS) -> tuple[list[int], list[int], list[int]]:
+    """Like ``best_fit``, from its sequences: the one with the most room and some
+    others are filled anew, one after the other, which gathers their room in the
+    last until that is empty.  Ends at ``needed`` sequences or after all rounds."""
+    sequences, draw = defaultdict(list), random.Random(0)
+    for item, target in enumerate(bins):
+        sequences[target].append(item)
+    sequences = list(sequences.values())
+    tokens = lambda items: sum(lengths[i] for i in items)
+    used = [tokens(items) for items in sequences]
+    for _ in range(EXCHANGE_ROUNDS):
+        if len(sequences) <= needed:
+            break
+        chosen = {used.index(min(used)), *draw.sample(range(len(sequences)), min(EXCHANGE_SEQUENCES, len(sequences)))}
+        waiting, filled = [i for b in chosen for i in sequences[b]], []
+        draw.shuffle(waiting)
+        waiting.sort(key=lengths.__getitem__, reverse=True)
+        while waiting:
+            # The longest piece first, as it is the hardest to place.
+            rest = [waiting[1 + i] for i in _fullest([lengths[i] for i in waiting[1:]], capacity - lengths[waiting[0]])]
+            filled.append([waiting[0], *rest])
+            placed = set(filled[-1])
+            waiting = [i for i in waiting if i not in placed]
+        if sum(tokens(x) ** 2 for x in filled) >= sum(used[b] ** 2 for b in chosen) and len(filled) <= len(chosen):
+            sequences = [x for b, x in enumerate(sequences) if b not in chosen] + filled
+            used = [n for b, n in enumerate(used) if b not in chosen] + [tokens(x) for x in filled]
+    bins, offsets, used = [0] * len(lengths), [0] * len(lengths), [0] * len(sequences)
+    for target, items in enumerate(sequences):
+        for item in items:
+            bins[item], offsets[item] = target, used[target]
+            used[target] += lengths[item]
+    return bins, offsets, used
+
+
+def _pack_group(last: bool, fits_one: bool, capacity: int):
     def pack(key, rows):
         rows = rows.sort_values(["length", "row", "piece"], ascending=[False, True, True], ignore_index=True)
         lengths = rows["length"].tolist()
         bins, offsets, used = best_fit(lengths, capacity)
-        gap = len(used) - sequences_needed(rows["length"].value_counts().to_dict(), capacity)
+        needed = sequences_needed(rows["length"].value_counts().to_dict(), capacity)
+        if last and len(used) > needed:
+            bins, offsets, used = exchange(lengths, bins, needed, capacity)
         # The sequences with the most room, enough of them to close the gap; at
         # most a quarter, so that each level has far fewer than the one before.
-        emptiest = sorted(range(len(used)), key=used.__getitem__)[:0 if last else min(16 * gap + 1, len(used) // 4)]
+        # If one group can take all pieces, it gets every sequence with room.
+        emptiest = sorted(range(len(used)), key=used.__getitem__)[:0 if last else min(16 * (len(used) - needed) + 1, len(used) // 4)]
         again = set(emptiest) if any(used[b] < capacity for b in emptiest) else set()
+        if fits_one and not last:
+            again = {b for b, n in enumerate(used) if n < capacity}
         rows["sequence_id"] = [(int(key[0]) << 32) + b for b in bins]
         rows["offset"] = offsets
         rows["open"] = [b in again for b in bins]
@@ -141,11 +201,11 @@ def place(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int
     waiting, done, level = pieces.select("row", "piece", "length"), None, 0
     count = waiting.count()
     while True:
-        groups = -(-count // group_pieces)
+        groups = max(-(-count // group_pieces), 0 if level else FIRST_GROUPS)
         last = groups <= 1
         # Group numbers differ between levels, so sequence numbers do too.
         group = F.pmod(F.xxhash64("row", "piece", F.lit(level)), F.lit(max(groups, 1))) + (level << 24)
-        packed = stored(waiting.groupBy(group.alias("group")).applyInPandas(_pack_group(last, capacity), schema), "packed")
+        packed = stored(waiting.groupBy(group.alias("group")).applyInPandas(_pack_group(last, count <= group_pieces, capacity), schema), "packed")
         closed = packed.where("not open").select("row", "piece", "sequence_id", "offset")
         done = closed if done is None else done.unionByName(closed)
         if last:

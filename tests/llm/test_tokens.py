@@ -85,6 +85,17 @@ def test_groups_exchange_pieces_and_stay_near_the_bound(spark, low, high, most):
     assert max(used.values()) <= 1024 and bound <= len(used) <= most * bound + 1
 
 
+def test_small_tables_reach_the_bound_by_exchanges(spark):
+    draw, lengths = random.Random(0), []
+    for _ in range(60):  # sixty full sequences, cut at random; best fit alone needs 61
+        cuts = sorted(draw.sample(range(1, 1024), draw.randint(1, 4)))
+        lengths += [b - a for a, b in zip([0, *cuts], [*cuts, 1024])]
+    assert len(packing.best_fit(lengths)[2]) == 61
+    pieces = spark.createDataFrame([(i, 0, n) for i, n in enumerate(lengths)], "row long, piece int, length long")
+    placed = packing.place(pieces).collect()
+    assert len(placed) == len(lengths) and len({p["sequence_id"] for p in placed}) == 60
+
+
 def test_lower_bound_never_exceeds_a_known_packing():
     draw = random.Random(4)
     for _ in range(200):

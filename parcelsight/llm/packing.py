@@ -14,16 +14,15 @@ import random
 import zlib
 from array import array
 from collections import defaultdict
-from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelsight.llm.byte_bpe import WORD_PATTERN, ByteBpe, tokenizer_file, vocabulary
+from parcelsight.llm.byte_bpe import tokenizer_file
 from parcelsight.llm.common import read_documents, stored
+from parcelsight.llm.token_ids import byte_tokens
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -38,42 +37,15 @@ FIRST_GROUPS = 4
 EXCHANGE_ROUNDS = 1000
 EXCHANGE_SEQUENCES = 12
 
-# Pieces of text whose ids one Python worker remembers.
-MEMO_ENTRIES = 1_000_000
-
-
-class _Ids(dict):
-    """The packed ids of pieces of text, encoded when first asked for."""
-
-    def __init__(self, bpe: ByteBpe):
-        super().__init__(bpe.specials_packed)
-        self.bpe = bpe
-        self.encode = tiktoken.Encoding("corpus", pat_str=WORD_PATTERN, mergeable_ranks=bpe.ids, special_tokens={}).encode_ordinary
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = array("I", self.encode(piece)).tobytes()
-        return ids
-
-    def of(self, text: str) -> bytes:
-        if len(self) > MEMO_ENTRIES:
-            self.clear()
-            self.update(self.bpe.specials_packed)
-        return b"".join(map(self.__getitem__, self.bpe.split(text)))
-
-
-@lru_cache(maxsize=2)
-def _ids(path: str) -> _Ids:
-    return _Ids(vocabulary(path))
-
 
 def _pieces(path: str, capacity: int, end_id: int):
     """Cut every text's ids into pieces; only a first piece may be shorter."""
     end = end_id.to_bytes(4, "little")
 
     def cut(texts: pa.Array) -> pa.Array:
-        rows, known = [], _ids(path)
+        rows, encode = [], byte_tokens(path).ids
         for text in texts:
-            ids = known.of(text.as_py() or "") + end
+            ids = array("I", encode(text.as_py() or "")).tobytes() + end
             total = len(ids) // 4
             edges = [0, *range(total % capacity or capacity, total + 1, capacity)]
             rows.append([{"piece": i, "start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[4 * a:4 * b])}

@@ -28,6 +28,9 @@ DEFAULT_PIECES = "piece_bpe_32k.model"
 # Characters in one range; longer texts are aligned in several.
 RANGE_CHARS = 1 << 16
 
+# Characters whose alignment a task gathers before it hands it on.
+OUTPUT_CHARS = 1 << 19
+
 # Fragments that one step of the tree joins.
 FAN_IN = 8
 
@@ -188,19 +191,25 @@ def _join_group(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
                                 _ARROW_FRAGMENT)
 
 
-_ALIGNED = "n_a long, n_b long, groups string, links array<long>"
-_ARROW_ALIGNED = pa.struct([("n_a", pa.int64()), ("n_b", pa.int64()), ("groups", pa.string()), ("links", pa.list_(pa.int64()))])
+_ALIGNED = "doc_id long, n_a long, n_b long, groups string, links array<long>"
+_ARROW_ALIGNED = pa.schema([("doc_id", pa.int64()), *((name, _ARROW_FRAGMENT.field(name).type) for name in ("n_a", "n_b", "groups", "links"))])
 
 
 def _whole_texts(a_path: str, b_path: str):
-    def align(texts: pa.Array) -> pa.Array:
-        aligner, rows = Aligner(a_path, b_path), []
-        for text in texts:
-            text = text.as_py()
-            found = aligner.fragment((" " + text,) * 2, (0, 0), True) if text else None
-            rows.append({"n_a": found.n_a, "n_b": found.n_b, "groups": found.groups[:-1], "links": found.links}
-                        if found and found.intact else {"n_a": 0, "n_b": 0, "groups": "", "links": []})
-        return pa.array(rows, _ARROW_ALIGNED)
+    def align(batches):
+        aligner = Aligner(a_path, b_path)
+        for batch in batches:
+            rows, size = [], 0
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                text = text.as_py()
+                found = aligner.fragment((" " + text,) * 2, (0, 0), True) if text else None
+                rows.append({"doc_id": doc_id, "n_a": found.n_a, "n_b": found.n_b, "groups": found.groups[:-1], "links": found.links}
+                            if found and found.intact else {"doc_id": doc_id, "n_a": 0, "n_b": 0, "groups": "", "links": []})
+                size += len(text or "")
+                if size > OUTPUT_CHARS:
+                    yield pa.RecordBatch.from_pylist(rows, _ARROW_ALIGNED)
+                    rows, size = [], 0
+            yield pa.RecordBatch.from_pylist(rows, _ARROW_ALIGNED)
     return align
 
 
@@ -212,8 +221,8 @@ def aligned_documents(documents: DataFrame, a_path: str, b_path: str, range_char
     Each row of a repeated document or doc_id gives a row.
     """
     size = F.coalesce(F.char_length("text"), F.lit(0))
-    whole = F.arrow_udf(_whole_texts(a_path, b_path), f"struct<{_ALIGNED}>")
-    short = documents.where(size < range_chars).select("doc_id", whole("text").alias("found")).select("doc_id", "found.*")
+    short = documents.where(size < range_chars).select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        _whole_texts(a_path, b_path), _ALIGNED)
 
     long = documents.where(size >= range_chars)
     cut = F.udf(lambda text: ranges(text, range_chars),
@@ -251,11 +260,11 @@ def _link_totals(counts: pa.Table):
     known, n, best = (counts[name].to_numpy() for name in ("link", "n", "best"))
 
     def totals(links: pa.Array) -> pa.Array:
-        places = np.searchsorted(known, links.flatten().to_numpy())
-        ends = np.cumsum(links.value_lengths().to_numpy())
-        sums = [np.r_[0, np.cumsum(values[places])] for values in (best.astype(np.int64), n)]
-        starts = np.r_[0, ends[:-1]]
-        return pa.StructArray.from_arrays([pa.array(s[ends] - s[starts]) for s in sums], ["n_best", "count_sum"])
+        rows = []
+        for found in links:
+            places = np.searchsorted(known, found.values.to_numpy())
+            rows.append({"n_best": int(best[places].sum()), "count_sum": int(n[places].sum())})
+        return pa.array(rows, pa.struct([("n_best", pa.int64()), ("count_sum", pa.int64())]))
     return totals
 
 

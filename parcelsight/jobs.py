@@ -719,3 +719,8 @@ def master_data_cleanup_run(spark: SparkSession, root: str) -> DataFrame:
 def forecast_backtest_run(spark: SparkSession, root: str) -> DataFrame:
     """Forecast of the newest year by a model of the earlier ones, against deliveries."""
     return forecasting.backtest_run(spark, root)
+
+
+def forecast_text_training_run(spark: SparkSession, root: str) -> DataFrame:
+    """Train the forecast with text columns too; the codes of their labels."""
+    return forecasting.text_training_run(spark, root)

@@ -110,22 +110,25 @@ def histogram(values: DataFrame, value: str, max_bins: int = 15, count_col: str
               mean_col: str = "mean") -> DataFrame:
     """Equal-width histogram of ``value`` with min(max_bins, n) bins.
 
-    Bin i covers [lower, upper), the last bin also holds the maximum; when all
-    values are equal the first bin holds them all. No rows below two values.
-    Empty bins are kept.
+    Bin i covers [lower, upper), the last bin also holds the maximum.  If all
+    values are equal, the bins span 1 around the value and the middle one holds them
+    all. No rows below two values. Empty bins are kept.
     """
     v = F.col(value)
     stats = (values.agg(F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"),
                         F.avg(v).alias(mean_col))
              .where(F.col("n") >= 2)
              .withColumn("b", F.least(F.lit(max_bins), F.col("n")).cast("int"))
-             .withColumn("w", (F.col("hi") - F.col("lo")) / F.col("b")))
+             .withColumn("equal", F.col("lo") == F.col("hi"))
+             .withColumn("lo", F.when(F.col("equal"), F.col("lo") - 0.5).otherwise(F.col("lo")))
+             .withColumn("w", F.when(F.col("equal"), 1 / F.col("b"))
+                         .otherwise((F.col("hi") - F.col("lo")) / F.col("b"))))
     bins = stats.select(F.explode(F.sequence(F.lit(1), F.col("b"))).alias("bin"),
                         "lo", "w", "b", mean_col)
-    idx = F.when(F.col("w") == 0, F.lit(1)).otherwise(
+    idx = F.when(F.col("equal"), F.floor(F.col("b") / 2).cast("int") + 1).otherwise(
         F.least(F.floor((v - F.col("lo")) / F.col("w")).cast("int") + 1, F.col("b")))
     counts = (attach_scalars(values.where(v.isNotNull()).select(value),
-                             stats.select("lo", "w", "b"))
+                             stats.select("lo", "w", "b", "equal"))
               .select(idx.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias(count_col)))
     return (bins.join(counts, "bin", "left")
             .select(F.col("bin").cast("int").alias("bin"),

@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,15 +89,16 @@ def features(dp: DataFrame, main_office: str = MAIN_OFFICE,
     return filled.drop(*[f"_mean_{c}" for c in FILLED_HISTORY])
 
 
-def prepared(feats: DataFrame) -> DataFrame:
-    """Training rows: target present, 19 features as double, nulls → feature mean."""
+def prepared(feats: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Training rows: target present, 19 features as double, nulls → feature mean;
+    ``extra`` columns are kept as they are."""
     kept = feats.where(F.col(TARGET).isNotNull())
     means = kept.agg(*[exact_avg(F.col(c).cast("double")).alias(f"_m_{c}") for c in FEATURES])
     out = attach_scalars(kept, means)
     return out.select("delivery_id",
                       *[F.coalesce(F.col(c).cast("double"), F.col(f"_m_{c}")).alias(c)
                         for c in FEATURES],
-                      F.col(TARGET).alias("label"))
+                      *(extra or []), F.col(TARGET).alias("label"))
 
 
 def split(prep: DataFrame, test_fraction: float = 0.2, seed: int = 42,
@@ -116,10 +117,14 @@ def split(prep: DataFrame, test_fraction: float = 0.2, seed: int = 42,
             .drop("_bucket", "_cut"))
 
 
-def forecast_pipeline(num_trees: int = 100, seed: int = 42, max_depth: int = 8) -> Pipeline:
-    """Assemble → standardise (mean and unit variance) → random forest."""
+def forecast_pipeline(num_trees: int = 100, seed: int = 42, max_depth: int = 8,
+                      inputs: list[str] = FEATURES) -> Pipeline:
+    """Fill gaps with the training means → assemble → standardise (mean and unit
+    variance) → random forest."""
+    filled = [f"_filled_{c}" for c in inputs]
     return Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="_raw_features"),
+        Imputer(inputCols=inputs, outputCols=filled),
+        VectorAssembler(inputCols=filled, outputCol="_raw_features"),
         StandardScaler(inputCol="_raw_features", outputCol="_features", withMean=True,
                        withStd=True),
         RandomForestRegressor(featuresCol="_features", labelCol="label",
@@ -129,14 +134,14 @@ def forecast_pipeline(num_trees: int = 100, seed: int = 42, max_depth: int = 8)
 
 
 def fit(train: DataFrame, num_trees: int = 100, seed: int = 42, max_depth: int = 8,
-        partitions: int = 64) -> PipelineModel:
+        partitions: int = 64, inputs: list[str] = FEATURES) -> PipelineModel:
     """Fit the pipeline on training rows laid out in a fixed way (hash of the
     delivery id into ``partitions``, sorted within each), so that the forest's
     bootstrap samples, and thus the model, depend only on data and seed."""
     rows = (train.withColumn("label", F.col("label").cast("double"))
             .repartition(partitions, "delivery_id")
             .sortWithinPartitions("delivery_id", "label"))
-    return forecast_pipeline(num_trees, seed, max_depth).fit(rows)
+    return forecast_pipeline(num_trees, seed, max_depth, inputs).fit(rows)
 
 
 def evaluate(model: PipelineModel, split_rows: DataFrame) -> DataFrame:
@@ -175,7 +180,7 @@ def backtest(model: PipelineModel, past: DataFrame, unseen: DataFrame) -> DataFr
     known = features(rows, history=past).withColumn("processing_time_hours", F.col("dept_avg_processing_time"))
     scored = model.transform(known.select(
         "start_year", target.alias("actual"), F.coalesce("_own_mean", "_all_mean").alias("baseline"),
-        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES]))
+        *[F.col(c).cast("double").alias(c) for c in FEATURES]))
     predicted = F.greatest(F.lit(0.0), F.col("prediction"))
     return scored.groupBy("start_year", F.col("start_month").cast("int").alias("start_month")).agg(
         F.count("*").alias("test_rows"), F.sum("actual").alias("actual_deliveries"),

@@ -152,10 +152,11 @@ def _hist_sql(source: str, value: str, count_col: str, mean_col: str, max_bins:
     return (f"v AS (SELECT {value} AS x FROM ({source}) WHERE {value} > 0),\n"
             f"st AS (SELECT count(x) AS n, min(x) AS lo, max(x) AS hi, avg(x) AS mean_v,"
             f" least({max_bins}, count(x)) AS b FROM v HAVING count(x) >= 2),\n"
-            "w AS (SELECT *, (hi - lo) / b AS wd FROM st),\n"
+            "w AS (SELECT n, b, mean_v, hi = lo AS same, CASE WHEN hi = lo THEN lo - 0.5 ELSE lo END AS lo,"
+            " CASE WHEN hi = lo THEN 1.0 ELSE hi - lo END / b AS wd FROM st),\n"
             "bins AS (SELECT unnest(range(1, CAST(b AS BIGINT) + 1)) AS bin, lo, wd, b, mean_v"
             " FROM w),\n"
-            "c AS (SELECT CASE WHEN wd = 0 THEN 1 ELSE least(CAST(floor((x - lo) / wd) AS BIGINT)"
+            "c AS (SELECT CASE WHEN same THEN b // 2 + 1 ELSE least(CAST(floor((x - lo) / wd) AS BIGINT)"
             " + 1, b) END AS bin, count(*) AS k FROM v, w GROUP BY 1)\n"
             f"SELECT CAST(bins.bin AS INTEGER) AS bin, lo + (bins.bin - 1) * wd AS lower,"
             f" lo + bins.bin * wd AS upper, CAST(coalesce(c.k, 0) AS BIGINT) AS {count_col},"

@@ -13,12 +13,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelsight.operators import forecast
+from parcelsight.operators import forecast, labels
 from parcelsight.sources import extracts
 from parcelsight.sources.store import Store, new_stamp
 from parcelsight.sources.warehouse import Warehouse
 
 MODEL_NAME = "delivery_forecast"
+TEXT_MODEL_NAME = "delivery_forecast_with_text"
 
 # Parts that the training rows are dealt to.  The bootstrap samples, and so the
 # forest, depend on it; large clusters may want more parts.
@@ -69,6 +70,55 @@ def backtest_run(spark: SparkSession, root: str) -> DataFrame:
     return forecast.backtest(model, past, rows.where(F.col("start_year") == newest))
 
 
+def save_text_model(store: Store, model: PipelineModel, codes: DataFrame) -> str:
+    """Save a model with the codes of its text columns; both become visible together."""
+    stamp = new_stamp()
+    path = store.model_path(f"{TEXT_MODEL_NAME}/{stamp}")
+    codes.write.parquet(f"{path}/codes")
+    model.save(f"{path}/pipeline")
+    store.commit("model", TEXT_MODEL_NAME, None, stamp, 0, 0)
+    return stamp
+
+
+def load_text_model(store: Store) -> tuple[PipelineModel, DataFrame]:
+    """The newest saved model with text columns, and its codes."""
+    stamp = store.newest_stamp("model", TEXT_MODEL_NAME)
+    if stamp is None:
+        raise LookupError(f"no saved model {TEXT_MODEL_NAME}")
+    path = store.model_path(f"{TEXT_MODEL_NAME}/{stamp}")
+    return PipelineModel.load(f"{path}/pipeline"), store.spark.read.parquet(f"{path}/codes")
+
+
+def text_training_run(spark: SparkSession, root: str) -> DataFrame:
+    """Train on all years but the newest with text columns as inputs, save the model
+    with their codes, and store its predictions for the newest year's rows.
+
+    Returns every label's code and its number of training and new rows; no rows if
+    there is only one year.
+    """
+    store = Store(spark, root)
+    rows = extracts.delivery_periodic(Warehouse(spark, root)).where(F.col(forecast.TARGET).isNotNull())
+    is_new = F.col("start_year") == F.lit(rows.agg(F.max("start_year")).first()[0])
+    past = rows.where(~is_new)
+    if past.isEmpty():
+        return spark.createDataFrame([], "column_name string, label string, code int, is_known boolean,"
+                                         " training_rows bigint, new_rows bigint")
+    codes = labels.with_codes(labels.label_counts(rows, is_new)).checkpoint()
+    keys = [k for k in labels.TEXT_COLUMNS if k not in forecast.FEATURES]
+    inputs = forecast.FEATURES + labels.ALL_TEXT_COLUMNS
+    training = labels.encoded(forecast.prepared(forecast.features(past), keys + labels.ALL_TEXT_COLUMNS), codes)
+    save_text_model(store, forecast.fit(training, partitions=TRAIN_PARTITIONS, inputs=inputs), codes)
+
+    model, codes = load_text_model(store)
+    known = labels.encoded(forecast.features(rows.where(is_new), history=past), codes)
+    scored = model.transform(known.select("delivery_id", F.col(forecast.TARGET).alias("actual_deliveries"),
+                                          *[F.col(c).cast("double").alias(c) for c in inputs]))
+    predicted = F.greatest(F.lit(0.0), F.col("prediction"))
+    store.write_result("forecast_with_text", "forecast", scored.select(
+        "delivery_id", "actual_deliveries", predicted.alias("predicted_deliveries")), new_stamp())
+    return codes.select("column_name", "label", "code", (F.col("training_rows") > 0).alias("is_known"), "training_rows", "new_rows")
+
+
 def load_or_train(spark: SparkSession, root: str) -> PipelineModel:
     path = Store(spark, root).model_path(MODEL_NAME)
     if path in _loaded:

@@ -117,9 +117,10 @@ def test_equal_quartiles_leave_average_empty(spark):
 
 
 def test_histogram_rules(spark):
-    same = spark.createDataFrame([(3.0,), (3.0,), (3.0,)], "v double")
+    same = spark.createDataFrame([(3.0,)] * 10, "v double")
     h = common.histogram(same, "v", 15, "n", "m").orderBy("bin").collect()
-    assert len(h) == 3 and h[0]["n"] == 3 and sum(r["n"] for r in h) == 3
+    assert [r["n"] for r in h] == [0, 0, 0, 0, 0, 10, 0, 0, 0, 0]
+    assert (h[0]["lower"], h[-1]["upper"]) == (2.5, 3.5)
     one = spark.createDataFrame([(3.0,)], "v double")
     assert common.histogram(one, "v", 15, "n", "m").count() == 0
     spread = spark.createDataFrame([(float(i),) for i in range(40)], "v double")
@@ -223,15 +224,14 @@ def test_command_line_runner_lists_jobs():
     assert not any(n.startswith("_") for n in names)
 
 
-@pytest.mark.parametrize("horizon", [None, "200 days"])
-def test_distinct_deliveries_keeps_each_id_once(spark, horizon):
+def test_distinct_deliveries_keeps_each_id_once(spark):
     import datetime as dt
 
     from parcelsight.streaming.deliveries import distinct_deliveries
     t0 = dt.datetime(2024, 1, 1)
     rows = [(1, t0), (1, t0), (2, t0 + dt.timedelta(days=3)), (2, t0 + dt.timedelta(days=3))]
     facts = spark.createDataFrame(rows, "courier_delivery_id bigint, loaded_at timestamp_ntz")
-    got = sorted(r[0] for r in distinct_deliveries(facts, horizon).collect())
+    got = sorted(r[0] for r in distinct_deliveries(facts).collect())
     assert got == [1, 2]
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from parcelsight import jobs
 from parcelsight.operators import (courier, department, efficiency, forecast, incremental,
-                                  periodic, planning, processing, reports, series, transport)
+                                  labels, periodic, planning, processing, reports, series, transport)
 from parcelsight.plans import upkeep
 from parcelsight.sources import csv_extract, extracts
 from tests.compare import assert_same
@@ -82,6 +82,7 @@ CHECKS = [
     (jobs.dept_volume_alerts, planning.VOLUME_ALERTS_SQL),
     (jobs.period_revision_history, planning.REVISION_HISTORY_SQL),
     (jobs.warehouse_quality_run, upkeep.QUALITY_SQL),
+    (jobs.forecast_text_training_run, labels.TEXT_LABELS_SQL),
     (jobs.series_dept_regions, series.SERIES_DEPT_REGIONS_SQL),
     (jobs.series_transport_periods, series.SERIES_TRANSPORT_PERIODS_SQL),
     (jobs.series_courier_hist, series.SERIES_COURIER_HIST_SQL),

@@ -107,6 +107,14 @@ def exact_sum(c: str | Column) -> Column:
     return F.sum(_as_decimal(col_(c))).cast("double")
 
 
+def weighted_avg(c: str | Column, weight: str) -> Column:
+    """Order-independent mean of a fractional column whose rows stand for
+    ``weight`` rows each (nulls skipped)."""
+    d = _as_decimal(col_(c))
+    n = F.sum(F.when(d.isNotNull(), F.col(weight)))
+    return F.when(n > 0, F.sum(d * F.col(weight)).cast("double") / n)
+
+
 def exact_avg(c: str | Column) -> Column:
     """Order-independent mean of a fractional column (nulls skipped)."""
     d = _as_decimal(col_(c))

@@ -17,7 +17,7 @@ from parcelsight.operators import (courier, department, efficiency, forecast, in
                                   transport)
 from parcelsight.plans import forecasting, runs, upkeep
 from parcelsight.sources import csv_extract, extracts
-from parcelsight.sources.store import Store, new_stamp
+from parcelsight.sources.store import Store, new_stamp, stored_copy
 from parcelsight.sources.warehouse import Warehouse
 
 
@@ -38,6 +38,11 @@ def _dpz(spark: SparkSession, root: str) -> DataFrame:
     return periodic.prepare(_dp(spark, root))
 
 
+def _dpz_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Prepared periodic rows, summed up before they meet their departments."""
+    return periodic.prepare_totals(extracts.periodic_totals(Warehouse(spark, root)))
+
+
 # --- courier performance ----------------------------------------------------
 
 def courier_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -101,17 +106,17 @@ def periodic_prepared(spark: SparkSession, root: str) -> DataFrame:
 
 def dept_period_workload(spark: SparkSession, root: str) -> DataFrame:
     """Per department and period: deliveries, time, share, parcel types, per-day rate, workload score."""
-    return department.period_workload(_dpz(spark, root))
+    return department.period_workload(_dpz_totals(spark, root))
 
 
 def dept_trends(spark: SparkSession, root: str) -> DataFrame:
     """Per department, its deliveries, processing time and share in each period."""
-    return department.trends(_dpz(spark, root))
+    return department.trends(_dpz_totals(spark, root))
 
 
 def dept_period_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per period: deliveries, mean processing time, active departments, parcel and transport types."""
-    return department.period_summary(_dpz(spark, root))
+    return department.period_summary(_dpz_totals(spark, root))
 
 
 def dept_top_busy(spark: SparkSession, root: str) -> DataFrame:
@@ -121,12 +126,12 @@ def dept_top_busy(spark: SparkSession, root: str) -> DataFrame:
 
 def dept_type_by_period(spark: SparkSession, root: str) -> DataFrame:
     """Per period and department type: deliveries, mean processing time, departments."""
-    return department.type_by_period(_dpz(spark, root))
+    return department.type_by_period(_dpz_totals(spark, root))
 
 
 def dept_region_by_period(spark: SparkSession, root: str) -> DataFrame:
     """Per period and region: deliveries, mean processing time, departments, parcel types."""
-    return department.region_by_period(_dpz(spark, root))
+    return department.region_by_period(_dpz_totals(spark, root))
 
 
 def dept_period_comparison(spark: SparkSession, root: str) -> DataFrame:
@@ -136,12 +141,12 @@ def dept_period_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 def dept_city_by_period(spark: SparkSession, root: str) -> DataFrame:
     """Per period, city and region: deliveries, mean processing time, departments."""
-    return department.city_by_period(_dpz(spark, root))
+    return department.city_by_period(_dpz_totals(spark, root))
 
 
 def dept_general_stats(spark: SparkSession, root: str) -> DataFrame:
     """Headline numbers of the periodic data (one row)."""
-    return department.general_stats(_dpz(spark, root))
+    return department.general_stats(_dpz_totals(spark, root))
 
 
 # --- processing time ----------------------------------------------------------------
@@ -153,7 +158,7 @@ def proc_period_parcel(spark: SparkSession, root: str) -> DataFrame:
 
 def proc_trends(spark: SparkSession, root: str) -> DataFrame:
     """Per parcel type, its mean processing time, deliveries and departments per period."""
-    return processing.trends(_dpz(spark, root))
+    return processing.trends(_dpz_totals(spark, root))
 
 
 def proc_period_comparison(spark: SparkSession, root: str) -> DataFrame:
@@ -168,7 +173,7 @@ def proc_complex_parcels(spark: SparkSession, root: str) -> DataFrame:
 
 def proc_dept_efficiency(spark: SparkSession, root: str) -> DataFrame:
     """Per period and department: mean processing time, deliveries, efficiency ratio."""
-    return processing.dept_efficiency(_dpz(spark, root))
+    return processing.dept_efficiency(_dpz_totals(spark, root))
 
 
 def proc_efficient_depts(spark: SparkSession, root: str) -> DataFrame:
@@ -195,17 +200,17 @@ def proc_general_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def transport_period_usage(spark: SparkSession, root: str) -> DataFrame:
     """Per period and transport type: deliveries, time, share, departments, utilization."""
-    return transport.period_usage(_dpz(spark, root))
+    return transport.period_usage(_dpz_totals(spark, root))
 
 
 def transport_trends(spark: SparkSession, root: str) -> DataFrame:
     """Per transport type, its deliveries, time, share and departments per period."""
-    return transport.trends(_dpz(spark, root))
+    return transport.trends(_dpz_totals(spark, root))
 
 
 def transport_efficiency(spark: SparkSession, root: str) -> DataFrame:
     """Per period and transport type: deliveries, time, share, efficiency ratio."""
-    return transport.efficiency(_dpz(spark, root))
+    return transport.efficiency(_dpz_totals(spark, root))
 
 
 def transport_efficient_by_period(spark: SparkSession, root: str) -> DataFrame:
@@ -215,22 +220,22 @@ def transport_efficient_by_period(spark: SparkSession, root: str) -> DataFrame:
 
 def transport_parcel_by_period(spark: SparkSession, root: str) -> DataFrame:
     """Per period, transport and parcel type: deliveries, time, parcel limits, departments."""
-    return transport.parcel_by_period(_dpz(spark, root))
+    return transport.parcel_by_period(_dpz_totals(spark, root))
 
 
 def transport_region_by_period(spark: SparkSession, root: str) -> DataFrame:
     """Per period, transport and region: deliveries, time, departments, parcel types."""
-    return transport.region_by_period(_dpz(spark, root))
+    return transport.region_by_period(_dpz_totals(spark, root))
 
 
 def transport_dept_by_period(spark: SparkSession, root: str) -> DataFrame:
     """Per period and department: transport types used, deliveries, time, parcel types."""
-    return transport.dept_by_period(_dpz(spark, root))
+    return transport.dept_by_period(_dpz_totals(spark, root))
 
 
 def transport_changes(spark: SparkSession, root: str) -> DataFrame:
     """Changes of deliveries, time, transport types and departments between periods."""
-    return transport.changes(_dpz(spark, root))
+    return transport.changes(_dpz_totals(spark, root))
 
 
 def transport_most_used(spark: SparkSession, root: str) -> DataFrame:
@@ -240,7 +245,7 @@ def transport_most_used(spark: SparkSession, root: str) -> DataFrame:
 
 def transport_general_stats(spark: SparkSession, root: str) -> DataFrame:
     """Headline transport numbers (one row)."""
-    return transport.general_stats(_dpz(spark, root))
+    return transport.general_stats(_dpz_totals(spark, root))
 
 
 # --- efficiency analytics ------------------------------------------------------------
@@ -487,19 +492,23 @@ def series_transport_periods(spark: SparkSession, root: str) -> DataFrame:
 
 def series_direct(spark: SparkSession, root: str) -> DataFrame:
     """About twenty (series, x, y) projections of the analysis results."""
+    # Both working tables are joined once; all results read the stored rows.
+    cd = stored_copy(_cd_numeric(spark, root).drop("courier_phone", "parcel_description", "country_name"), "courier-rows")
+    dpz = stored_copy(_dpz(spark, root).drop("department_address", "department_country"), "periodic-rows")
+    summary, comparison = department.period_summary(dpz), processing.period_comparison(dpz)
     tables = {
-        "courier_top_performers": courier_top_performers(spark, root),
-        "courier_by_region": courier_by_region(spark, root),
-        "dept_period_summary": dept_period_summary(spark, root),
-        "proc_period_comparison": proc_period_comparison(spark, root),
-        "proc_period_changes": proc_period_changes(spark, root),
-        "dept_period_comparison": dept_period_comparison(spark, root),
-        "transport_trends": transport_trends(spark, root),
-        "transport_efficiency": transport_efficiency(spark, root),
-        "transport_changes": transport_changes(spark, root),
-        "dept_top_busy": dept_top_busy(spark, root),
-        "transport_most_used": transport_most_used(spark, root),
-        "proc_efficient_depts": proc_efficient_depts(spark, root),
+        "courier_top_performers": courier.top_performers(courier.courier_performance(cd)),
+        "courier_by_region": courier.by_region(cd),
+        "dept_period_summary": summary,
+        "proc_period_comparison": comparison,
+        "proc_period_changes": processing.period_changes(comparison),
+        "dept_period_comparison": department.period_comparison(summary),
+        "transport_trends": transport.trends(dpz),
+        "transport_efficiency": transport.efficiency(dpz),
+        "transport_changes": transport.changes(dpz),
+        "dept_top_busy": department.top_busy(department.period_workload(dpz)),
+        "transport_most_used": transport.most_used(transport.period_usage(dpz)),
+        "proc_efficient_depts": processing.efficient_depts(processing.dept_efficiency(dpz)),
     }
     return series.direct(tables)
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelsight.functions import sqltext
-from parcelsight.functions.columns import exact_avg, r2
+from parcelsight.functions.columns import r2, weighted_avg
+from parcelsight.functions.measures import row_mean
 from parcelsight.operators.common import consecutive_changes, keys_present, top_k_per_group
 
 WORKLOAD_KEYS = ["period", "department_id", "department_number", "department_type"]
@@ -23,14 +24,14 @@ WORKLOAD_SCORE_SQL = ("0.4 * deliveries_per_day + 0.3 * avg_processing_time"
 
 
 def _avg_time():
-    return r2(exact_avg("processing_time_hours")).alias("avg_processing_time")
+    return r2(row_mean("processing_time_hours")).alias("avg_processing_time")
 
 
 def period_workload(dpz: DataFrame) -> DataFrame:
     agg = (keys_present(dpz, WORKLOAD_KEYS).groupBy(*WORKLOAD_KEYS)
            .agg(F.sum("deliveries_count").alias("total_deliveries"),
                 _avg_time(),
-                r2(exact_avg("deliveries_share_percentage")).alias("avg_share_percentage"),
+                r2(row_mean("deliveries_share_percentage")).alias("avg_share_percentage"),
                 F.count_distinct("parcel_type_id").alias("parcel_types_handled"),
                 F.max_by("period_duration_days", "delivery_id").alias("period_days")))
     with_rate = agg.withColumn("deliveries_per_day", r2(F.expr(PER_DAY_SQL)))
@@ -41,7 +42,7 @@ def trends(dpz: DataFrame) -> DataFrame:
     keys = ["department_id", "department_number", "period"]
     return (keys_present(dpz, keys).groupBy(*keys)
             .agg(F.sum("deliveries_count").alias("total_deliveries"), _avg_time(),
-                 r2(exact_avg("deliveries_share_percentage")).alias("avg_share_percentage")))
+                 r2(row_mean("deliveries_share_percentage")).alias("avg_share_percentage")))
 
 
 def period_summary(dpz: DataFrame) -> DataFrame:
@@ -90,15 +91,15 @@ def general_stats(dpz: DataFrame) -> DataFrame:
     return dpz.agg(
         F.count_distinct("period").alias("total_periods"),
         F.count_distinct("department_id").alias("total_departments"),
-        F.count(F.lit(1)).alias("total_records"),
+        F.coalesce(F.sum("row_count"), F.lit(0)).cast("bigint").alias("total_records"),
         F.coalesce(F.sum("deliveries_count"), F.lit(0)).cast("bigint").alias("total_deliveries"),
-        exact_avg("processing_time_hours").alias("avg_processing_time"),
+        row_mean("processing_time_hours").alias("avg_processing_time"),
         F.count_distinct("department_region").alias("total_regions"),
         F.count_distinct("department_city").alias("total_cities"),
         F.count_distinct("parcel_type_name").alias("parcel_types"),
         F.count_distinct("transport_type_name").alias("transport_types"),
         F.count_distinct("department_type").alias("department_types"),
-        F.avg("period_duration_days").alias("avg_period_duration"))
+        weighted_avg("period_duration_days", "row_count").alias("avg_period_duration"))
 
 
 # ---------------------------------------------------------------------------

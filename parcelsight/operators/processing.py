@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelsight.functions import sqltext
-from parcelsight.functions.columns import exact_avg, r2
+from parcelsight.functions.columns import r2
+from parcelsight.functions.measures import row_mean
 from parcelsight.operators.common import consecutive_changes, keys_present, top_k_per_group
 
 PARCEL_KEYS = ["period", "parcel_type_name", "parcel_max_size", "parcel_max_weight"]
@@ -25,7 +26,7 @@ _H = "processing_time_hours"
 
 
 def _stats(median: bool = True, spread: bool = True, extremes: bool = True) -> list:
-    out = [r2(exact_avg(_H)).alias("avg_processing_time")]
+    out = [r2(row_mean(_H)).alias("avg_processing_time")]
     if median:
         out.append(r2(F.median(_H)).alias("median_processing_time"))
     if spread:
@@ -41,14 +42,14 @@ def period_parcel(dpz: DataFrame) -> DataFrame:
            .agg(*_stats(),
                 F.sum("deliveries_count").alias("total_deliveries"),
                 F.count_distinct("department_id").alias("departments_handling"),
-                F.count(F.lit(1)).alias("total_records")))
+                F.sum("row_count").alias("total_records")))
     return agg.withColumn("period_complexity_score", r2(F.expr(COMPLEXITY_SQL)))
 
 
 def trends(dpz: DataFrame) -> DataFrame:
     keys = ["parcel_type_name", "period"]
     return (keys_present(dpz, keys).groupBy(*keys)
-            .agg(r2(exact_avg(_H)).alias("avg_processing_time"),
+            .agg(r2(row_mean(_H)).alias("avg_processing_time"),
                  F.sum("deliveries_count").alias("total_deliveries"),
                  F.count_distinct("department_id").alias("departments_handling")))
 
@@ -69,7 +70,7 @@ def complex_parcels(parcel: DataFrame, k: int = 5) -> DataFrame:
 def dept_efficiency(dpz: DataFrame) -> DataFrame:
     keys = ["period", "department_id", "department_number"]
     agg = (keys_present(dpz, keys).groupBy(*keys)
-           .agg(r2(exact_avg(_H)).alias("avg_processing_time"),
+           .agg(r2(row_mean(_H)).alias("avg_processing_time"),
                 F.sum("deliveries_count").alias("total_deliveries"),
                 F.count_distinct("parcel_type_id").alias("parcel_types_handled")))
     return agg.withColumn("efficiency_ratio", r2(F.expr(
@@ -104,8 +105,8 @@ def period_changes(comparison: DataFrame) -> DataFrame:
 def general_stats(dpz: DataFrame) -> DataFrame:
     return dpz.agg(
         F.count_distinct("period").alias("total_periods"),
-        F.count(F.lit(1)).alias("total_records"),
-        exact_avg(_H).alias("avg_processing_time"),
+        F.coalesce(F.sum("row_count"), F.lit(0)).cast("bigint").alias("total_records"),
+        row_mean(_H).alias("avg_processing_time"),
         F.median(_H).alias("median_processing_time"),
         F.min(_H).alias("min_processing_time"),
         F.max(_H).alias("max_processing_time"),

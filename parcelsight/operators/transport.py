@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelsight.functions import sqltext
-from parcelsight.functions.columns import exact_avg, plain_number, r2
+from parcelsight.functions.columns import plain_number, r2, weighted_avg
+from parcelsight.functions.measures import row_mean
 from parcelsight.operators.common import consecutive_changes, keys_present, top_k_per_group
 
 USAGE_KEYS = ["period", "transport_body_type_id", "transport_type_name"]
@@ -23,11 +24,11 @@ _H = "processing_time_hours"
 
 
 def _time():
-    return r2(exact_avg(_H)).alias("avg_processing_time")
+    return r2(row_mean(_H)).alias("avg_processing_time")
 
 
 def _share():
-    return r2(exact_avg("deliveries_share_percentage")).alias("avg_share_percentage")
+    return r2(row_mean("deliveries_share_percentage")).alias("avg_share_percentage")
 
 
 def period_usage(dpz: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def period_usage(dpz: DataFrame) -> DataFrame:
            .agg(F.sum("deliveries_count").alias("total_deliveries"), _time(), _share(),
                 F.count_distinct("department_id").alias("departments_served"),
                 F.count_distinct("parcel_type_id").alias("parcel_types_handled"),
-                F.count(F.lit(1)).alias("total_records")))
+                F.sum("row_count").alias("total_records")))
     return agg.withColumn("period_utilization_score", r2(F.expr(UTILIZATION_SQL)))
 
 
@@ -64,8 +65,8 @@ def parcel_by_period(dpz: DataFrame) -> DataFrame:
             .withColumn("s", F.coalesce(plain_number("parcel_max_size"), F.lit(0.0)))
             .groupBy(*keys)
             .agg(F.sum("deliveries_count").alias("total_deliveries"), _time(),
-                 r2(exact_avg("w")).alias("avg_parcel_weight"),
-                 r2(exact_avg("s")).alias("avg_parcel_size"),
+                 r2(weighted_avg("w", "row_count")).alias("avg_parcel_weight"),
+                 r2(weighted_avg("s", "row_count")).alias("avg_parcel_size"),
                  F.count_distinct("department_id").alias("departments_served")))
 
 
@@ -106,13 +107,13 @@ def general_stats(dpz: DataFrame) -> DataFrame:
     return dpz.agg(
         F.count_distinct("period").alias("total_periods"),
         F.count_distinct("transport_type_name").alias("total_transport_types"),
-        F.count(F.lit(1)).alias("total_records"),
+        F.coalesce(F.sum("row_count"), F.lit(0)).cast("bigint").alias("total_records"),
         F.coalesce(F.sum("deliveries_count"), F.lit(0)).cast("bigint").alias("total_deliveries"),
-        exact_avg(_H).alias("avg_processing_time"),
+        row_mean(_H).alias("avg_processing_time"),
         F.count_distinct("department_id").alias("departments_using_transport"),
         F.count_distinct("parcel_type_name").alias("parcel_types_transported"),
         F.count_distinct("department_region").alias("regions_served"),
-        exact_avg("deliveries_share_percentage").alias("avg_share_percentage"))
+        row_mean("deliveries_share_percentage").alias("avg_share_percentage"))
 
 
 # ---------------------------------------------------------------------------

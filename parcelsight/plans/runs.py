@@ -21,7 +21,7 @@ from parcelsight.operators import (courier, department, efficiency, isolation, p
                                    processing, reports, series, transport)
 from parcelsight.plans import forecasting
 from parcelsight.sources import extracts
-from parcelsight.sources.store import EmptyExtractError, Store, new_stamp
+from parcelsight.sources.store import EmptyExtractError, Store, new_stamp, stored_copy
 from parcelsight.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -158,17 +158,14 @@ def _run_results(store: Store, analysis_type: str, source: DataFrame, results: R
 
 def _prepared_source(spark: SparkSession, root: str, source_name: str) -> DataFrame | None:
     """The newest snapshot of an extract, prepared for its analyses; None when
-    there is no input.
-
-    The snapshot is already a materialised Parquet table in the shared folder,
-    so each result scans just the columns it needs from it; nothing is cached
-    (at full scale a cached copy of a fact table costs more than a pruned scan).
+    there is no input.  The prepared rows are stored once, so that no result
+    prepares them again.
     """
     source = newest_extract(spark, root, source_name)
     if source is None or source.isEmpty():
         return None
-    return (periodic.prepare(source) if source_name == PERIODIC_EXTRACT
-            else courier.coerce_numbers(source))
+    return stored_copy(periodic.prepare(source) if source_name == PERIODIC_EXTRACT
+                       else courier.coerce_numbers(source), f"prepared-{source_name}")
 
 
 def run_analyses(spark: SparkSession, root: str, names: list[str],

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelsight.functions.columns import plain_number
+from parcelsight.functions.measures import ROW_COUNTS, totals
 from parcelsight.sources.warehouse import Warehouse
 
 COURIER_DELIVERY_COLUMNS = [
@@ -67,14 +68,32 @@ def courier_delivery(wh: Warehouse, size_as_number: bool = False) -> DataFrame:
         "delivery_time_minutes", "improvement_minutes", "recive_date_id", "issue_date_id")
 
 
-def delivery_periodic(wh: Warehouse) -> DataFrame:
-    """Periodic deliveries joined to department, location, parcel type, transport
-    and the start and end dates (25 columns)."""
-    fact = wh.table("delivery_periodic_fact").select(
+def _periodic_fact(wh: Warehouse) -> DataFrame:
+    return wh.table("delivery_periodic_fact").select(
         "delivery_id", "department_id", "parcel_type_id", "transport_body_type_id",
         "start_period_id", "end_period_id", "deliveries_count",
         F.col("average_dwell_parcel_type").alias("processing_time_hours"),
         "deliveries_share_percentage")
+
+
+def delivery_periodic(wh: Warehouse) -> DataFrame:
+    """Periodic deliveries joined to department, location, parcel type, transport
+    and the start and end dates (25 columns)."""
+    return _with_periodic_dimensions(wh, _periodic_fact(wh)).select(*DELIVERY_PERIODIC_COLUMNS)
+
+
+def periodic_totals(wh: Warehouse) -> DataFrame:
+    """The periodic extract with one row for each department, parcel type, transport
+    and period, as :func:`parcelsight.functions.measures.totals` sums them up.
+
+    The facts are summed before they meet the departments, so that a department with
+    very many rows brings few to that join.
+    """
+    return _with_periodic_dimensions(wh, totals(_periodic_fact(wh))).select(
+        *DELIVERY_PERIODIC_COLUMNS, *ROW_COUNTS)
+
+
+def _with_periodic_dimensions(wh: Warehouse, fact: DataFrame) -> DataFrame:
     department = wh.dimension("department_dim", "department_id",
                               F.col("number").alias("department_number"),
                               F.col("address").alias("department_address"),
@@ -99,13 +118,12 @@ def delivery_periodic(wh: Warehouse) -> DataFrame:
                        F.col("date_year").alias("end_year"),
                        F.col("date_month").alias("end_month"),
                        F.col("date_day").alias("end_day"))
-    joined = (fact.join(parcel_type, "parcel_type_id")
-              .join(transport, "transport_body_type_id")
-              .join(start, "start_period_id")
-              .join(end, "end_period_id")
-              .join(department, "department_id")
-              .join(location, "department_location_id"))
-    return joined.select(*DELIVERY_PERIODIC_COLUMNS)
+    return (fact.join(parcel_type, "parcel_type_id")
+            .join(transport, "transport_body_type_id")
+            .join(start, "start_period_id")
+            .join(end, "end_period_id")
+            .join(department, "department_id")
+            .join(location, "department_location_id"))
 
 
 # The same two extracts as SQL over the warehouse tables, used by the tests to

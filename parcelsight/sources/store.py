@@ -55,6 +55,14 @@ def new_stamp() -> str:
         return stamp
 
 
+def stored_copy(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back: computed once for several
+    results, and safe from lost executors."""
+    path = f"{shared_dir(df.sparkSession)}/parcelsight-copies/{name}-{new_stamp()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Store:
     """Stamped tables of one warehouse in the shared folder."""
 

@@ -21,6 +21,7 @@ from parcelsight.operators import (courier, department, efficiency, isolation, p
                                    processing, reports, series, transport)
 from parcelsight.plans import forecasting
 from parcelsight.sources import extracts
+from parcelsight.sources.result_files import read_result_files, write_result_file
 from parcelsight.sources.store import EmptyExtractError, Store, new_stamp, stored_copy
 from parcelsight.sources.warehouse import Warehouse
 
@@ -456,3 +457,29 @@ def export_latest_results(spark: SparkSession, root: str, out: str, fmt: str = "
         df.write.mode("errorifexists").format(fmt).save(f"{out.rstrip('/')}/{name}")
         rows.append((name, spark.read.format(fmt).load(f"{out.rstrip('/')}/{name}").count()))
     return spark.createDataFrame(rows, "result string, rows bigint")
+
+
+# Results that hold a short list for every period.
+PERIOD_LISTS = {"dept_top_busy", "proc_complex_parcels", "proc_efficient_depts",
+                "transport_efficient_by_period", "transport_most_used"}
+
+
+def export_result_files(spark: SparkSession, root: str, out: str) -> list[str]:
+    """Write the newest run of every analysis result as a nested JSON file below
+    ``out``, running the analyses first if one has never been stored."""
+    store = Store(spark, root)
+    names = [name for *_, results in ANALYSES for name in results()]
+    if any(store.newest_stamp("result", name) is None for name in names):
+        run_all_analyses(spark, root)
+    for name in names:
+        write_result_file(store.latest_result(name), f"{out.rstrip('/')}/{name}", name, store.newest_stamp("result", name),
+                          one_row=name.endswith("_general_stats"), per="period" if name in PERIOD_LISTS else None)
+    return names
+
+
+def import_result_files(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """All values of the JSON result files in ``path``, as one table.  Damaged files
+    are listed in the stored result ``damaged_result_files``, with their fault."""
+    values, faults = read_result_files(spark, path)
+    Store(spark, root).write_result("damaged_result_files", "import", faults, new_stamp())
+    return values

@@ -251,7 +251,16 @@ def transport_general_stats(spark: SparkSession, root: str) -> DataFrame:
 # --- efficiency analytics ------------------------------------------------------------
 
 def _eff_perf(spark: SparkSession, root: str) -> DataFrame:
-    return efficiency.dept_performance(_dp(spark, root))
+    """Department statistics are taken before the rows meet their departments."""
+    wh = Warehouse(spark, root)
+    statistics = efficiency.dept_statistics(extracts.periodic_without_departments(wh), ["department_id"])
+    perf = efficiency.with_scores(extracts.with_departments(wh, statistics))
+    return perf.select(*efficiency.DEPT_KEYS, *[c for c in perf.columns if c in efficiency.PERFORMANCE_COLUMNS])
+
+
+def _eff_perf_stored(spark: SparkSession, root: str) -> DataFrame:
+    """The same, computed once for steps that go over it several times."""
+    return stored_copy(_eff_perf(spark, root), "department-performance")
 
 
 def eff_dept_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -260,7 +269,7 @@ def eff_dept_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _eff_category_full(spark: SparkSession, root: str) -> DataFrame:
-    return efficiency.dept_category(_eff_perf(spark, root))
+    return efficiency.dept_category(_eff_perf_stored(spark, root))
 
 
 def eff_dept_category(spark: SparkSession, root: str) -> DataFrame:
@@ -271,7 +280,7 @@ def eff_dept_category(spark: SparkSession, root: str) -> DataFrame:
 
 def eff_dept_standardized(spark: SparkSession, root: str) -> DataFrame:
     """Standardised department features for anomaly detection."""
-    return efficiency.dept_standardized(_eff_perf(spark, root))
+    return efficiency.dept_standardized(_eff_perf_stored(spark, root))
 
 
 def eff_dept_anomaly(spark: SparkSession, root: str) -> DataFrame:
@@ -301,7 +310,7 @@ def eff_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Improvement recommendations for weak departments, transports, peak season."""
     dp = _dp(spark, root)
     return efficiency.recommendations(
-        efficiency.dept_category(efficiency.dept_performance(dp)),
+        _eff_category_full(spark, root),
         efficiency.transport_efficiency(dp), efficiency.seasonal(dp))
 
 
@@ -313,7 +322,7 @@ def eff_recommendations_by_priority(spark: SparkSession, root: str) -> DataFrame
 def eff_highlights(spark: SparkSession, root: str) -> DataFrame:
     """Efficiency digest in long form."""
     dp = _dp(spark, root)
-    return efficiency.highlights(efficiency.dept_category(efficiency.dept_performance(dp)),
+    return efficiency.highlights(_eff_category_full(spark, root),
                                  efficiency.transport_efficiency(dp))
 
 

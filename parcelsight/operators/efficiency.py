@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 from parcelsight.functions import sqltext
 from parcelsight.functions.columns import SEASON_MONTHS, exact_avg, r2, season_of
 from parcelsight.operators.common import attach_scalars, keys_present, top_k
+from parcelsight.operators.quantiles import group_percentiles
 
 DEPT_KEYS = ["department_id", "department_number", "department_city", "department_region"]
+PERFORMANCE_COLUMNS = ["total_deliveries", "avg_deliveries_per_period", "std_deliveries", "avg_processing_time",
+                       "std_processing_time", "avg_market_share", "active_periods", "deliveries_per_hour",
+                       "consistency_score", "efficiency_score"]
 TRANSPORT_KEYS = ["transport_body_type_id", "transport_type_name"]
 
 DELIVERIES_PER_HOUR_SQL = ("CASE WHEN avg_processing_time + 0.1 <> 0 THEN "
@@ -46,16 +50,24 @@ SEASON_ADVICE = ["Plan extra capacity before the peak season",
 def dept_performance(dp: DataFrame) -> DataFrame:
     """Per department: delivery and processing statistics over all periods and
     the efficiency score (aggregates rounded, scores not)."""
+    return with_scores(dept_statistics(keys_present(dp, DEPT_KEYS), DEPT_KEYS))
+
+
+def dept_statistics(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Delivery and processing statistics per department, which ``keys`` name."""
     d = F.col("deliveries_count")
-    agg = (keys_present(dp, DEPT_KEYS).groupBy(*DEPT_KEYS)
-           .agg(r2(F.coalesce(F.sum(d), F.lit(0)).cast("double")).alias("total_deliveries"),
+    return (rows.groupBy(*keys)
+            .agg(r2(F.coalesce(F.sum(d), F.lit(0)).cast("double")).alias("total_deliveries"),
                 r2(F.avg(d)).alias("avg_deliveries_per_period"),
                 r2(F.stddev_samp(d)).alias("std_deliveries"),
                 r2(exact_avg("processing_time_hours")).alias("avg_processing_time"),
                 r2(F.stddev_samp("processing_time_hours")).alias("std_processing_time"),
                 r2(exact_avg("deliveries_share_percentage")).alias("avg_market_share"),
                 F.count(F.lit(1)).alias("active_periods")))
-    return (agg.withColumn("deliveries_per_hour", F.expr(DELIVERIES_PER_HOUR_SQL))
+
+
+def with_scores(statistics: DataFrame) -> DataFrame:
+    return (keys_present(statistics, DEPT_KEYS).withColumn("deliveries_per_hour", F.expr(DELIVERIES_PER_HOUR_SQL))
             .withColumn("consistency_score", F.expr(CONSISTENCY_SQL))
             .withColumn("efficiency_score", F.expr(DEPT_EFFICIENCY_SQL)))
 
@@ -66,13 +78,13 @@ def dept_category(perf: DataFrame) -> DataFrame:
     Bins are right-closed: ≤ q25, (q25, q75], > q75. Equal quartiles leave the
     middle bin empty.
     """
-    q = perf.agg(F.percentile("efficiency_score", [0.25, 0.75]).alias("_q"))
+    q = group_percentiles(perf, [], "efficiency_score", {"_q25": 0.25, "_q75": 0.75})
     s = F.col("efficiency_score")
     cat = (F.when(s.isNull(), F.lit(None).cast("string"))
-           .when(s <= F.col("_q")[0], F.lit(CATEGORIES[0]))
-           .when(s <= F.col("_q")[1], F.lit(CATEGORIES[1]))
+           .when(s <= F.col("_q25"), F.lit(CATEGORIES[0]))
+           .when(s <= F.col("_q75"), F.lit(CATEGORIES[1]))
            .otherwise(F.lit(CATEGORIES[2])))
-    return attach_scalars(perf, q).withColumn("performance_category", cat).drop("_q")
+    return attach_scalars(perf, q).withColumn("performance_category", cat).drop("_q25", "_q75")
 
 
 def dept_standardized(perf: DataFrame) -> DataFrame:

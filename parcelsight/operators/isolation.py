@@ -128,8 +128,15 @@ def isolation_forest(df: DataFrame, keys: list[str], features: list[str],
                               for f in features])
     max_depth = max(1, math.ceil(math.log2(max(sample_size, 2))))
     key_hash = F.xxhash64(*[F.col(k) for k in keys], F.lit(seed))
-    offered = (base.withColumn("_tree", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
-               .withColumn("_prio", F.xxhash64(key_hash, F.col("_tree"))))
+    # A tree takes the rows with its smallest hashes.  A row is offered only to trees
+    # where its hash is below what four times the sample would reach, so that rows are
+    # not copied for every tree; that fewer than a sample get through can't happen in
+    # practice (odds below 1e-100).
+    share = min(1.0, 4 * sample_size / max(base.count(), 1))
+    highest = min((1 << 63) - 1, int(share * (1 << 64)) - (1 << 63))
+    priority = lambda tree: F.xxhash64(key_hash, tree)
+    offers = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda tree: priority(tree) <= highest)
+    offered = base.withColumn("_tree", F.explode(offers)).withColumn("_prio", priority(F.col("_tree")))
     w = Window.partitionBy("_tree").orderBy("_prio", *keys)
     sample = (offered.withColumn("_rn", F.row_number().over(w))
               .where(F.col("_rn") <= sample_size).drop("_rn", "_prio"))

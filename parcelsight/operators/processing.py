@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from parcelsight.functions import sqltext
 from parcelsight.functions.columns import r2
 from parcelsight.functions.measures import row_mean
-from parcelsight.operators.common import consecutive_changes, keys_present, top_k_per_group
+from parcelsight.operators.common import attach_scalars, consecutive_changes, keys_present, top_k_per_group
+from parcelsight.operators.quantiles import group_percentiles
 
 PARCEL_KEYS = ["period", "parcel_type_name", "parcel_max_size", "parcel_max_weight"]
 COMPLEXITY_SQL = "0.5 * avg_processing_time + 0.3 * std_processing_time + 0.2 * max_processing_time"
@@ -25,25 +26,32 @@ IMPROVEMENT_SQL = ("CASE WHEN prev__avg_processing_time + 0.1 <> 0 THEN 100 * "
 _H = "processing_time_hours"
 
 
-def _stats(median: bool = True, spread: bool = True, extremes: bool = True) -> list:
-    out = [r2(row_mean(_H)).alias("avg_processing_time")]
-    if median:
-        out.append(r2(F.median(_H)).alias("median_processing_time"))
-    if spread:
-        out.append(r2(F.coalesce(F.stddev_samp(_H), F.lit(0.0))).alias("std_processing_time"))
+def _stats(extremes: bool = True) -> list:
+    out = [r2(row_mean(_H)).alias("avg_processing_time"),
+           r2(F.coalesce(F.stddev_samp(_H), F.lit(0.0))).alias("std_processing_time")]
     if extremes:
         out += [r2(F.min(_H)).alias("min_processing_time"),
                 r2(F.max(_H)).alias("max_processing_time")]
     return out
 
 
+def _with_median(figures: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``figures`` per ``keys`` with the median time, after the mean."""
+    medians = group_percentiles(rows, keys, _H, {"_median": 0.5})
+    columns = figures.columns
+    at = columns.index("avg_processing_time") + 1
+    return figures.join(medians, keys).select(
+        *columns[:at], r2("_median").alias("median_processing_time"), *columns[at:])
+
+
 def period_parcel(dpz: DataFrame) -> DataFrame:
-    agg = (keys_present(dpz, PARCEL_KEYS).groupBy(*PARCEL_KEYS)
+    rows = keys_present(dpz, PARCEL_KEYS)
+    agg = (rows.groupBy(*PARCEL_KEYS)
            .agg(*_stats(),
                 F.sum("deliveries_count").alias("total_deliveries"),
                 F.count_distinct("department_id").alias("departments_handling"),
                 F.sum("row_count").alias("total_records")))
-    return agg.withColumn("period_complexity_score", r2(F.expr(COMPLEXITY_SQL)))
+    return _with_median(agg, rows, PARCEL_KEYS).withColumn("period_complexity_score", r2(F.expr(COMPLEXITY_SQL)))
 
 
 def trends(dpz: DataFrame) -> DataFrame:
@@ -55,11 +63,12 @@ def trends(dpz: DataFrame) -> DataFrame:
 
 
 def period_comparison(dpz: DataFrame) -> DataFrame:
-    return (dpz.where(F.col("period").isNotNull()).groupBy("period")
-            .agg(*_stats(),
-                 F.sum("deliveries_count").alias("total_deliveries"),
-                 F.count_distinct("parcel_type_id").alias("parcel_types"),
-                 F.count_distinct("department_id").alias("departments")))
+    rows = dpz.where(F.col("period").isNotNull())
+    return _with_median(
+        rows.groupBy("period").agg(
+            *_stats(), F.sum("deliveries_count").alias("total_deliveries"),
+            F.count_distinct("parcel_type_id").alias("parcel_types"),
+            F.count_distinct("department_id").alias("departments")), rows, ["period"])
 
 
 def complex_parcels(parcel: DataFrame, k: int = 5) -> DataFrame:
@@ -84,11 +93,12 @@ def efficient_depts(eff: DataFrame, k: int = 5) -> DataFrame:
 
 def region_by_period(dpz: DataFrame) -> DataFrame:
     keys = ["period", "department_region"]
-    return (keys_present(dpz, keys).groupBy(*keys)
-            .agg(*_stats(extremes=False),
-                 F.sum("deliveries_count").alias("total_deliveries"),
-                 F.count_distinct("department_id").alias("departments_count"),
-                 F.count_distinct("parcel_type_id").alias("parcel_types_count")))
+    rows = keys_present(dpz, keys)
+    return _with_median(
+        rows.groupBy(*keys).agg(
+            *_stats(extremes=False), F.sum("deliveries_count").alias("total_deliveries"),
+            F.count_distinct("department_id").alias("departments_count"),
+            F.count_distinct("parcel_type_id").alias("parcel_types_count")), rows, keys)
 
 
 def period_changes(comparison: DataFrame) -> DataFrame:
@@ -103,17 +113,20 @@ def period_changes(comparison: DataFrame) -> DataFrame:
 
 
 def general_stats(dpz: DataFrame) -> DataFrame:
-    return dpz.agg(
+    figures = dpz.agg(
         F.count_distinct("period").alias("total_periods"),
         F.coalesce(F.sum("row_count"), F.lit(0)).cast("bigint").alias("total_records"),
         row_mean(_H).alias("avg_processing_time"),
-        F.median(_H).alias("median_processing_time"),
         F.min(_H).alias("min_processing_time"),
         F.max(_H).alias("max_processing_time"),
         F.count_distinct("parcel_type_name").alias("total_parcel_types"),
         F.count_distinct("department_id").alias("total_departments"),
         F.coalesce(F.sum("deliveries_count"), F.lit(0)).cast("bigint").alias("total_deliveries"),
         F.count_distinct("department_region").alias("total_regions"))
+    columns = figures.columns
+    at = columns.index("avg_processing_time") + 1
+    return attach_scalars(figures, group_percentiles(dpz, [], _H, {"median_processing_time": 0.5})).select(
+        *columns[:at], "median_processing_time", *columns[at:])
 
 
 # ---------------------------------------------------------------------------

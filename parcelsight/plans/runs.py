@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -226,14 +227,18 @@ def _science_results(dp: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     building one (some steps evaluate a one-row statistic eagerly) stays
     within that component.
     """
+    @cache
+    def performance() -> DataFrame:
+        return stored_copy(efficiency.dept_performance(dp), "department-performance")
+
     def category() -> DataFrame:
-        return efficiency.dept_category(efficiency.dept_performance(dp))
+        return efficiency.dept_category(performance())
 
     return {
         "eff_dept_category": lambda: category().select(
             *efficiency.DEPT_KEYS, "efficiency_score", "performance_category"),
         "eff_dept_anomaly": lambda: isolation.isolation_forest(
-            efficiency.dept_standardized(efficiency.dept_performance(dp)),
+            efficiency.dept_standardized(performance()),
             efficiency.DEPT_KEYS,
             ["z_avg_deliveries", "z_avg_processing_time", "z_avg_market_share"]),
         "eff_transport": lambda: efficiency.transport_efficiency(dp),

@@ -79,7 +79,7 @@ def _periodic_fact(wh: Warehouse) -> DataFrame:
 def delivery_periodic(wh: Warehouse) -> DataFrame:
     """Periodic deliveries joined to department, location, parcel type, transport
     and the start and end dates (25 columns)."""
-    return _with_periodic_dimensions(wh, _periodic_fact(wh)).select(*DELIVERY_PERIODIC_COLUMNS)
+    return with_departments(wh, periodic_without_departments(wh)).select(*DELIVERY_PERIODIC_COLUMNS)
 
 
 def periodic_totals(wh: Warehouse) -> DataFrame:
@@ -89,11 +89,17 @@ def periodic_totals(wh: Warehouse) -> DataFrame:
     The facts are summed before they meet the departments, so that a department with
     very many rows brings few to that join.
     """
-    return _with_periodic_dimensions(wh, totals(_periodic_fact(wh))).select(
+    return with_departments(wh, _with_fixed_dimensions(wh, totals(_periodic_fact(wh)))).select(
         *DELIVERY_PERIODIC_COLUMNS, *ROW_COUNTS)
 
 
-def _with_periodic_dimensions(wh: Warehouse, fact: DataFrame) -> DataFrame:
+def periodic_without_departments(wh: Warehouse) -> DataFrame:
+    """The periodic rows before they are joined to their departments."""
+    return _with_fixed_dimensions(wh, _periodic_fact(wh))
+
+
+def with_departments(wh: Warehouse, rows: DataFrame) -> DataFrame:
+    """``rows`` joined to their department and its location."""
     department = wh.dimension("department_dim", "department_id",
                               F.col("number").alias("department_number"),
                               F.col("address").alias("department_address"),
@@ -103,6 +109,10 @@ def _with_periodic_dimensions(wh: Warehouse, fact: DataFrame) -> DataFrame:
                             F.col("city_name").alias("department_city"),
                             F.col("region_name").alias("department_region"),
                             F.col("country_name").alias("department_country"))
+    return rows.join(department, "department_id").join(location, "department_location_id")
+
+
+def _with_fixed_dimensions(wh: Warehouse, fact: DataFrame) -> DataFrame:
     parcel_type = wh.dimension("parcel_type_dim", "parcel_type_id",
                                F.col("name").alias("parcel_type_name"),
                                F.col("max_size").alias("parcel_max_size"),
@@ -121,9 +131,7 @@ def _with_periodic_dimensions(wh: Warehouse, fact: DataFrame) -> DataFrame:
     return (fact.join(parcel_type, "parcel_type_id")
             .join(transport, "transport_body_type_id")
             .join(start, "start_period_id")
-            .join(end, "end_period_id")
-            .join(department, "department_id")
-            .join(location, "department_location_id"))
+            .join(end, "end_period_id"))
 
 
 # The same two extracts as SQL over the warehouse tables, used by the tests to

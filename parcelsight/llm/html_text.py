@@ -18,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Comments, empty svg elements, elements without readable text, tags and text.
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+# Comments, empty svg elements, elements without readable text, tags and text.  A quote
+# in a tag opens a value only after an equals sign, as in browsers.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?+)*+(?<=/)>"
                     r"|<(script|style|noscript|noframes|template|textarea|select|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"
-                    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)|[^<]+|<", re.S | re.I)
+                    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>=]|=\s*(?:\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))?+)*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)|[^<]+|<", re.S | re.I)
 _ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 

@@ -151,6 +151,12 @@ def test_main_text_after_open_heads_and_empty_drawings(start):
     assert html_text.main_text(page, *html_text.train(html_text.labelled_pages())) == "Title First words of it."
 
 
+@pytest.mark.parametrize("tag", ['<a href="x"">link</a>', "<a title=it's>link</a>", '<img alt="5" 6" src="a">link', "<a href = '>'>link</a>"])
+def test_stray_quotes_in_tags_lose_no_text(tag):
+    page = f"<html><body><nav><a href=/>Home</a></nav><article><h1>Title</h1><p>First words {tag} of it.</p><p>Last words.</p></article></body></html>"
+    assert html_text.main_text(page, *html_text.train(html_text.labelled_pages())) == "Title First words link of it. Last words."
+
+
 def test_marginals_equal_enumeration():
     draw = np.random.default_rng(3)
     parents, scores, pair = [-1, 0, 0, 1, 1, 2], draw.normal(size=6), draw.normal(size=(2, 2))

@@ -209,9 +209,18 @@ def template(feats: DataFrame, as_of: dt.date) -> DataFrame:
     carried = ([c for c in TEMPLATE_COLUMNS if c not in GROUP_KEYS and c not in
                 ("start_month", "start_year") and c not in SEASON_FLAGS]
                + [c for c in FEATURES if c not in TEMPLATE_COLUMNS])
-    aggs = [F.min_by(c, F.when(F.col(c).isNotNull(), F.col("delivery_id"))).alias(c)
-            for c in carried]
-    grouped = feats.groupBy(*GROUP_KEYS).agg(*aggs)
+    texts = [c for c in carried if dict(feats.dtypes)[c] == "string"]
+    numbers = [c for c in carried if c not in texts]
+    own_id = lambda c, i: F.when(F.col(c).isNotNull(), F.col(i))
+    # Texts rarely differ within a group.  As group keys they let Spark aggregate the
+    # rows by hash, which it cannot do with texts as aggregated values.
+    combined = feats.groupBy(*GROUP_KEYS, *texts).agg(
+        F.min("delivery_id").alias("_id"),
+        *[F.min(own_id(c, "delivery_id")).alias(f"_id_{c}") for c in numbers],
+        *[F.min_by(c, own_id(c, "delivery_id")).alias(c) for c in numbers])
+    grouped = combined.groupBy(*GROUP_KEYS).agg(
+        *[F.min_by(c, own_id(c, "_id")).alias(c) for c in texts],
+        *[F.min_by(c, f"_id_{c}").alias(c) for c in numbers])
     season = next(s for s, ms in SEASON_MONTHS.items() if month in ms)
     return grouped.select(
         *GROUP_KEYS, *carried,

@@ -651,13 +651,13 @@ def incremental_courier_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def periodic_fact_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Current state of the periodic facts: per natural key the latest loaded row."""
-    base = f"{Store(spark, root).root}/upsert/delivery_periodic_fact"
+    base = f"{Store(spark, root).root}/upsert/delivery_periodic_fact-by-month"
     source = (Warehouse(spark, root).table("delivery_periodic_fact")
               .withColumn("_load_batch", F.year("loaded_at")))
     incremental.load_in_batches(
         spark, source, "_load_batch", f"{base}/table",
-        lambda s, t, b: incremental.upsert_latest(s, t, b, PERIODIC_KEY,
-                                                  ["loaded_at", "delivery_id"]),
+        lambda s, t, b: incremental.upsert_latest(s, t, b, PERIODIC_KEY, ["loaded_at", "delivery_id"],
+                                                  F.floor(F.col("start_period_id") / 100)),
         f"{base}/_batches")
     return incremental.read_target(spark, f"{base}/table", PERIODIC_COLUMNS)
 

@@ -7,8 +7,7 @@ Two ways to fold a batch into a target table:
   column, then an append). Applying the same batch again inserts nothing.
 * :func:`upsert_latest` — keep, per key, the row that is greatest by an
   ordering (for example ``loaded_at`` then ``delivery_id``). The target is
-  partitioned by a hash bucket of the key; a batch rewrites only the buckets it
-  touches. Because "greatest" does not depend on arrival order, applying
+  partitioned into buckets; those that a batch touches get a new version. Because "greatest" does not depend on arrival order, applying
   loads one by one, again, or all at once gives the same table.
 
 :func:`load_in_batches` slices a source by a batch column, applies the
@@ -21,14 +20,17 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from parcelsight.session import holds_no_table, shared_dir
+from parcelsight.session import holds_no_table
+from parcelsight.sources.store import new_stamp
 
 BUCKETS = 64
 BUCKET_COL = "_bucket"
+VERSION_COL = "_version"
+VERSION_SCHEMA = f"{BUCKET_COL} int, {VERSION_COL} string"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -56,30 +58,44 @@ def insert_new(spark: SparkSession, target: str, batch: DataFrame, key: str,
      .partitionBy(BUCKET_COL).parquet(target))
 
 
+def _versions_path(target: str) -> str:
+    return f"{target.rstrip('/')}-versions"
+
+
+def _current(spark: SparkSession, target: str) -> DataFrame:
+    """The rows of each bucket's newest complete version."""
+    newest = (spark.read.schema(VERSION_SCHEMA).parquet(_versions_path(target))
+              .groupBy(BUCKET_COL).agg(F.max(VERSION_COL).alias(VERSION_COL)))
+    # One row for each bucket, so that only the newest versions' files are read.
+    return spark.read.parquet(target).join(F.broadcast(newest), [BUCKET_COL, VERSION_COL])
+
+
 def upsert_latest(spark: SparkSession, target: str, batch: DataFrame, keys: list[str],
-                  order: list[str], buckets: int = BUCKETS) -> None:
-    """Keep per key the row greatest by ``order``; rewrite only touched buckets.
+                  order: list[str], bucket: Column | None = None) -> None:
+    """Keep per key the row greatest by ``order``.
 
-    The merged buckets are checkpointed (to the session's reliable checkpoint
-    folder) before they overwrite their own source files.
+    ``bucket`` is a whole number that the key determines, such as its month; by
+    default a hash of the key.  Buckets with rows in the batch get a new version,
+    others keep their files.  Readers see new versions once all are written, so a
+    load that stops on the way changes nothing.
     """
-    shared_dir(spark)  # makes sure a reliable checkpoint folder is set
     cols = batch.columns
-    incoming = batch.withColumn(BUCKET_COL, _bucket(keys, buckets))
-    if _exists(spark, target):
+    incoming = batch.withColumn(BUCKET_COL, _bucket(keys, BUCKETS) if bucket is None else bucket.cast("int"))
+    if _exists(spark, _versions_path(target)):
         touched = incoming.select(BUCKET_COL).distinct()
-        current = (spark.read.parquet(target)
-                   .join(F.broadcast(touched), BUCKET_COL, "left_semi")
+        current = (_current(spark, target).join(F.broadcast(touched), BUCKET_COL, "left_semi")
                    .select(*cols, BUCKET_COL))
         incoming = current.unionByName(incoming)
     best = (incoming.groupBy(*keys, BUCKET_COL)
             .agg(F.max_by(F.struct(*[F.col(c) for c in cols if c not in keys]),
                           F.struct(*[F.col(c) for c in order])).alias("_row"))
-            .select(*keys, "_row.*", BUCKET_COL)
-            .select(*cols, BUCKET_COL))
-    best = best.checkpoint()
-    (best.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET_COL).parquet(target))
+            .select(*keys, "_row.*", BUCKET_COL))
+    version = new_stamp()
+    (best.select(*cols, BUCKET_COL, F.lit(version).alias(VERSION_COL)).write.mode("append")
+     .partitionBy(BUCKET_COL, VERSION_COL).parquet(target))
+    written = spark.read.parquet(target).where(F.col(VERSION_COL) == version)
+    (written.select(F.col(BUCKET_COL).cast("int"), VERSION_COL).distinct().coalesce(1)
+     .write.mode("append").parquet(_versions_path(target)))
 
 
 COMMIT_SCHEMA = StructType([StructField("batch", StringType()), StructField("rows", LongType())])
@@ -118,7 +134,9 @@ def load_in_batches(spark: SparkSession, source: DataFrame, batch_col: str, targ
 
 
 def read_target(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(target).select(*columns)
+    """The present rows of a table that either kind of load keeps."""
+    versioned = _exists(spark, _versions_path(target))
+    return (_current(spark, target) if versioned else spark.read.parquet(target)).select(*columns)
 
 
 # ---------------------------------------------------------------------------

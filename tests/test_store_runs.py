@@ -225,6 +225,25 @@ def test_restated_keys_of_a_loaded_batch_are_not_lost(spark, tmp_path):
     assert sorted(map(str, found.collect())) == sorted(map(str, latest.collect()))
 
 
+def test_a_stopped_upsert_changes_nothing_and_other_months_keep_their_files(spark, tmp_path, monkeypatch):
+    target, month = str(tmp_path / "table"), F.col("month")
+    batch = lambda *rows: spark.createDataFrame(rows, "month int, id int, at int, n int")
+    upsert = lambda b: incremental.upsert_latest(spark, target, b, ["month", "id"], ["at"], month)
+    present = lambda: sorted(map(tuple, incremental.read_target(spark, target, ["month", "id", "n"]).collect()))
+    upsert(batch((1, 1, 0, 10), (1, 2, 0, 20), (2, 1, 0, 30)))
+    files = set((tmp_path / "table").glob("_bucket=1/**/*.parquet"))
+
+    with monkeypatch.context() as stopped:  # as if the load ended before it published its versions
+        stopped.setattr(incremental, "_versions_path", lambda target: "/dev/null/none")
+        with pytest.raises(Exception):
+            upsert(batch((2, 1, 1, 31)))
+    assert present() == [(1, 1, 10), (1, 2, 20), (2, 1, 30)]
+
+    upsert(batch((2, 1, 1, 31), (2, 5, 0, 50)))
+    assert present() == [(1, 1, 10), (1, 2, 20), (2, 1, 31), (2, 5, 50)]
+    assert set((tmp_path / "table").glob("_bucket=1/**/*.parquet")) == files
+
+
 def test_a_read_error_stops_the_load(spark, tmp_path):
     (tmp_path / "table").mkdir()
     (tmp_path / "table" / "part-0.parquet").write_text("not a Parquet file")  # corrupted for the test

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelsight.operators import (courier, department, efficiency, forecast, incremental,
-                                  isolation, periodic, planning, processing, reports, series,
+                                  isolation, periodic, planning, processing, reports, routes, series,
                                   transport)
 from parcelsight.plans import forecasting, runs, upkeep
 from parcelsight.sources import csv_extract, extracts
@@ -709,6 +709,16 @@ def courier_region_delay(spark: SparkSession, root: str) -> DataFrame:
     return planning.region_delay(_cd(spark, root))
 
 
+def region_daily_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Parcels waiting for handover in each region at the end of every day."""
+    return routes.daily_backlog(_cd(spark, root), Warehouse(spark, root).table("date_dim"))
+
+
+def courier_city_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Cities that the same courier serves on the same day."""
+    return routes.city_pairs(_cd(spark, root))
+
+
 def region_parcel_load(spark: SparkSession, root: str) -> DataFrame:
     """Weight and volume of the parcels delivered per region and month."""
     return planning.region_parcel_load(_cd(spark, root))

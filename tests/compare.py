@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -17,6 +18,8 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
+    if type(v) is dt.date:  # DuckDB's frames hold dates as timestamps
+        return pd.Timestamp(v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())

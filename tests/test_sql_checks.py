@@ -7,7 +7,7 @@ import pytest
 
 from parcelsight import jobs
 from parcelsight.operators import (courier, department, efficiency, forecast, incremental,
-                                  labels, periodic, planning, processing, reports, series, transport)
+                                  labels, periodic, planning, processing, reports, routes, series, transport)
 from parcelsight.plans import upkeep
 from parcelsight.sources import csv_extract, extracts
 from tests.compare import assert_same
@@ -78,6 +78,8 @@ CHECKS = [
     (jobs.report_trend_mean, reports.REPORT_TREND_MEAN_SQL),
     (jobs.courier_cohort_retention, planning.COHORT_RETENTION_SQL),
     (jobs.courier_region_delay, planning.REGION_DELAY_SQL),
+    (jobs.region_daily_backlog, routes.DAILY_BACKLOG_SQL),
+    (jobs.courier_city_pairs, routes.CITY_PAIRS_SQL),
     (jobs.region_parcel_load, planning.REGION_PARCEL_LOAD_SQL),
     (jobs.dept_volume_alerts, planning.VOLUME_ALERTS_SQL),
     (jobs.period_revision_history, planning.REVISION_HISTORY_SQL),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelsight.operators import (courier, department, efficiency, forecast, incremental,
-                                  isolation, periodic, planning, processing, reports, routes, series,
+                                  isolation, periodic, planning, processing, rebalancing, reports, routes, series,
                                   transport)
 from parcelsight.plans import forecasting, runs, upkeep
 from parcelsight.sources import csv_extract, extracts
@@ -709,6 +709,13 @@ def courier_region_delay(spark: SparkSession, root: str) -> DataFrame:
     return planning.region_delay(_cd(spark, root))
 
 
+def dept_rebalancing_run(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries that busy departments should hand to others of their kind in the city."""
+    wh = Warehouse(spark, root)
+    return rebalancing.moves(rebalancing.monthly_loads(wh.table("delivery_periodic_fact")),
+                             upkeep.cleaned(wh.table("department_dim"), "department_dim"))
+
+
 def region_daily_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Parcels waiting for handover in each region at the end of every day."""
     return routes.daily_backlog(_cd(spark, root), Warehouse(spark, root).table("date_dim"))

@@ -19,6 +19,7 @@ PREPARED_COLUMNS = ["delivery_id", "department_id", "parcel_type_id", "transport
                     "period", "period_duration_days", "deliveries_count",
                     "processing_time_hours", "deliveries_share_percentage"]
 
+
 def _with_period(dp: DataFrame) -> DataFrame:
     start = date_from_parts("start_year", "start_month", "start_day")
     end = date_from_parts("end_year", "end_month", "end_day")

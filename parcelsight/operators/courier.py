@@ -88,15 +88,22 @@ def by_city(cd: DataFrame) -> DataFrame:
 
 
 def general_stats(cd: DataFrame) -> DataFrame:
-    """Exactly one row of headline numbers over all courier deliveries."""
-    n = coerce_numbers(cd)
-    return n.agg(
+    """Exactly one row of headline numbers over all courier deliveries.
+
+    Deliveries are summed per courier and city first, so that only those sums are
+    copied for the distinct counts.
+    """
+    sums = coerce_numbers(cd).groupBy("courier_id", "region_name", "city_name").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("delivery_time_minutes").alias("time"),
+        F.sum("improvement_minutes").alias("improvement"))
+    n = F.sum("n")
+    return sums.agg(
         F.count_distinct("courier_id").alias("total_couriers"),
-        F.count(F.lit(1)).alias("total_deliveries"),
-        F.avg("delivery_time_minutes").alias("avg_delivery_time"),
+        F.coalesce(n, F.lit(0)).alias("total_deliveries"),
+        (F.sum("time") / n).alias("avg_delivery_time"),
         F.count_distinct("region_name").alias("total_regions"),
         F.count_distinct("city_name").alias("total_cities"),
-        F.avg("improvement_minutes").alias("avg_improvement"))
+        (F.sum("improvement") / n).alias("avg_improvement"))
 
 
 def time_percentiles(cd: DataFrame, points: list[int] = PERCENTILES) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelsight.functions import sqltext
-from parcelsight.functions.columns import r2
+from parcelsight.functions.columns import EXACT_DECIMAL, r2
 from parcelsight.functions.measures import row_mean
 from parcelsight.operators.common import attach_scalars, consecutive_changes, keys_present, top_k_per_group
 from parcelsight.operators.quantiles import group_percentiles
@@ -113,12 +113,17 @@ def period_changes(comparison: DataFrame) -> DataFrame:
 
 
 def general_stats(dpz: DataFrame) -> DataFrame:
-    figures = dpz.agg(
+    """Exactly one row of headline numbers.  Rows are summed per period, parcel type
+    and department first, so that only those sums are copied for the distinct counts."""
+    sums = dpz.groupBy("period", "parcel_type_name", "department_id", "department_region").agg(
+        *[F.sum(c).alias(c) for c in ("row_count", f"{_H}_rows", "deliveries_count")],
+        F.sum(F.col(_H).try_cast(EXACT_DECIMAL)).alias(_H), F.min(_H).alias("least"), F.max(_H).alias("most"))
+    figures = sums.agg(
         F.count_distinct("period").alias("total_periods"),
         F.coalesce(F.sum("row_count"), F.lit(0)).cast("bigint").alias("total_records"),
         row_mean(_H).alias("avg_processing_time"),
-        F.min(_H).alias("min_processing_time"),
-        F.max(_H).alias("max_processing_time"),
+        F.min("least").alias("min_processing_time"),
+        F.max("most").alias("max_processing_time"),
         F.count_distinct("parcel_type_name").alias("total_parcel_types"),
         F.count_distinct("department_id").alias("total_departments"),
         F.coalesce(F.sum("deliveries_count"), F.lit(0)).cast("bigint").alias("total_deliveries"),

@@ -20,12 +20,9 @@ newest version of each key.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType)
 
 from parcelsight.functions.columns import r2
 from parcelsight.sources.extracts import COURIER_DELIVERY_COLUMNS
@@ -123,71 +120,29 @@ def daily_region_deliveries(spark: SparkSession, changelog: str) -> DataFrame:
                       r2(F.col("total_time") / F.col("deliveries")).alias("avg_delivery_time"))
 
 
-PERIOD_KEYS = ["department_id", "start_period_id"]
-PERIOD_OUT = StructType([
-    StructField("department_id", LongType()), StructField("start_period_id", IntegerType()),
-    StructField("deliveries", LongType()), StructField("rows", LongType()),
-])
-# State: one record per group holding parallel lists over its natural keys.
-PERIOD_STATE_SCHEMA = StructType([
-    StructField("parcel_type_ids", StringType()), StructField("transport_ids", StringType()),
-    StructField("versions", StringType()), StructField("counts", StringType()),
-])
-
-
-def _encode(values) -> str:
-    return "|".join(str(v) for v in values)
-
-
-def _decode(text: str) -> list[str]:
-    return text.split("|") if text else []
-
-
-def _period_totals(key, batches, state: GroupState):
-    """Fold a group's new periodic rows into its current rows and emit totals."""
-    current: dict[tuple[int, int], tuple[str, int]] = {}
-    if state.exists:
-        p, t, v, c = state.get
-        for pt, tb, ver, cnt in zip(_decode(p), _decode(t), _decode(v), _decode(c)):
-            current[(int(pt), int(tb))] = (ver, int(cnt))
-    for pdf in batches:
-        for pt, tb, ver, cnt in zip(pdf["parcel_type_id"], pdf["transport_body_type_id"],
-                                    pdf["version"], pdf["deliveries"]):
-            k = (int(pt), int(tb))
-            if k not in current or ver > current[k][0]:
-                current[k] = (ver, int(cnt))
-    keys = sorted(current)
-    state.update((_encode(k[0] for k in keys), _encode(k[1] for k in keys),
-                  _encode(current[k][0] for k in keys), _encode(current[k][1] for k in keys)))
-    yield pd.DataFrame({"department_id": [int(key[0])], "start_period_id": [int(key[1])],
-                        "deliveries": [sum(v[1] for v in current.values())],
-                        "rows": [len(current)]})
+# What a periodic row states deliveries for; a later row with the same key restates it.
+PERIODIC_KEYS = ["department_id", "start_period_id", "parcel_type_id", "transport_body_type_id"]
 
 
 def start_period_current_totals(spark: SparkSession, landing: str, changelog: str,
                                 checkpoint: str, available_now: bool = True,
                                 files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep per (department, period) the sum over current rows of each natural
-    key; a restatement (later load, then larger id) replaces its earlier row.
+    """Keep the current deliveries of each department, period, parcel type and
+    transport; a restatement (later load, then larger id) replaces its earlier row.
 
-    Group state holds one entry per (parcel type, transport) of the group, a
-    handful, however many restatements arrive.
+    The state holds one row for each such key, however many restatements arrive.
+    A null in a key counts as a value of its own.
     """
     facts = read_fact_stream(spark, landing, "delivery_periodic_fact", files_per_trigger)
-    rows = facts.select(
-        "department_id", "start_period_id",
-        F.col("parcel_type_id").cast("bigint").alias("parcel_type_id"),
-        F.col("transport_body_type_id").cast("bigint").alias("transport_body_type_id"),
-        F.concat(F.date_format("loaded_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("#"),
-                 F.lpad(F.col("delivery_id").cast("string"), 20, "0")).alias("version"),
-        F.coalesce(F.col("deliveries_count"), F.lit(0)).alias("deliveries"))
-    totals = rows.groupBy(*PERIOD_KEYS).applyInPandasWithState(
-        _period_totals, PERIOD_OUT, PERIOD_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    current = facts.groupBy(*PERIODIC_KEYS).agg(
+        F.max_by(F.coalesce("deliveries_count", F.lit(0)).cast("bigint"), F.struct("loaded_at", "delivery_id"))
+        .alias("deliveries"))
+    writer = (current.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(_changelog_writer(changelog)))
     return _start(writer, available_now)
 
 
 def period_current_totals(spark: SparkSession, changelog: str) -> DataFrame:
-    return current_rows(spark, changelog, PERIOD_KEYS).select(
-        "department_id", "start_period_id", "deliveries", "rows")
+    """Deliveries and current rows of each department and period."""
+    return (current_rows(spark, changelog, PERIODIC_KEYS).groupBy("department_id", "start_period_id")
+            .agg(F.sum("deliveries").alias("deliveries"), F.count(F.lit(1)).alias("rows")))

@@ -243,3 +243,12 @@ def test_tables_may_be_folders(spark, sf):
     read_table(spark, sf, "transport_body_dim").write.parquet(f"{folder}/transport_body_dim")
     assert read_table(spark, folder, "transport_body_dim").count() == \
         read_table(spark, sf, "transport_body_dim").count()
+
+
+def test_courier_headlines_count_each_courier_and_place_once(spark):
+    rows = [(1, "A", "N", 10, 1), (1, "B", "N", 20, None), (1, "B", "N", None, 3), (2, "B", "S", 30, 0), (None, None, None, 40, 0)]
+    deliveries = spark.createDataFrame(
+        rows, "courier_id long, city_name string, region_name string, delivery_time_minutes int, improvement_minutes int"
+    ).selectExpr("*", "1.5D AS parcel_weight", "2.0D AS parcel_size")
+    assert tuple(courier.general_stats(deliveries).first()) == (2, 5, 20.0, 2, 2, 0.8)
+    assert tuple(courier.general_stats(deliveries.limit(0)).first()) == (0, 0, None, 0, 0, None)

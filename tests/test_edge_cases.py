@@ -252,3 +252,26 @@ def test_courier_headlines_count_each_courier_and_place_once(spark):
     ).selectExpr("*", "1.5D AS parcel_weight", "2.0D AS parcel_size")
     assert tuple(courier.general_stats(deliveries).first()) == (2, 5, 20.0, 2, 2, 0.8)
     assert tuple(courier.general_stats(deliveries.limit(0)).first()) == (0, 0, None, 0, 0, None)
+
+
+def test_restated_periods_replace_earlier_rows_in_the_stream(spark, tmp_path):
+    import datetime as dt
+
+    from parcelsight.sources.warehouse import SCHEMAS
+    from parcelsight.streaming import deliveries
+
+    def land(name, rows):  # department, period, parcel type, transport, load day, id, deliveries
+        names = ["department_id", "start_period_id", "parcel_type_id", "transport_body_type_id", "loaded_at", "delivery_id", "deliveries_count"]
+        schema = SCHEMAS["delivery_periodic_fact"]
+        values = [dict(zip(names, (*r[:4], dt.datetime(2024, 1, r[4]), *r[5:]))) for r in rows]
+        spark.createDataFrame([tuple(v.get(f.name) for f in schema) for v in values], schema).coalesce(1).write.parquet(
+            f"{tmp_path}/landing/{name}")
+        deliveries.start_period_current_totals(
+            spark, f"{tmp_path}/landing/*/*.parquet", f"{tmp_path}/log", f"{tmp_path}/state").awaitTermination()
+        return {(r[0], r[1]): (r[2], r[3]) for r in deliveries.period_current_totals(spark, f"{tmp_path}/log").collect()}
+
+    assert land("a", [(1, 20240101, 1, 1, 5, 10, 7), (1, 20240101, 2, 1, 5, 11, 3), (None, 20240101, None, 1, 5, 12, 4)]) == {
+        (1, 20240101): (10, 2), (None, 20240101): (4, 1)}
+    # Loaded the same day with a larger id: replaces.  Loaded earlier: does not.  A null count is zero.
+    assert land("b", [(1, 20240101, 1, 1, 5, 13, 9), (1, 20240101, 2, 1, 4, 99, 50), (None, 20240101, None, 1, 6, 1, None)]) == {
+        (1, 20240101): (12, 2), (None, 20240101): (0, 1)}

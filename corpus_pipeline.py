@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, documents, corpus folder) and works on all that the one
-before kept.  All but the last return the columns they were given.
+before kept.  All but the last return the columns they were given.  Documents need
+the columns doc_id, text, lang and source; others are carried along.  An empty table
+gives an empty one.
 """
 
 from __future__ import annotations
@@ -20,17 +22,20 @@ def reject_poor_quality(spark: SparkSession, documents: DataFrame, folder: str)
 
 
 def reject_rule_breakers(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Documents within the fixed limits and their group's fences."""
+    """Documents within the fixed limits and the fences of their language and source.
+    Null and empty texts have too few words and go."""
     return quality.with_rules(documents).where("rules.kept").select("document.*")
 
 
 def reject_near_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group."""
+    """One document of each near-duplicate group: that of the smallest doc_id (null
+    last).  Of rows equal in doc_id and text one stays."""
     return simhash.keep_one_of_each(documents)
 
 
 def remove_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """The documents without passages that an earlier one has."""
+    """The documents without passages that an earlier one has (smaller doc_id, null
+    first).  Null texts stay null; a text may become empty, but its row stays."""
     text = F.col("removal.kept_text")
     changed = F.col("document").withField("text", text)
     if "n_chars" in documents.columns:
@@ -39,7 +44,8 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, folder:
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
+    """The place of every piece of every document in the training sequences.  A null
+    or empty text is a single end token."""
     return packing.packed_documents(documents, byte_bpe.tokenizer_file())
 
 

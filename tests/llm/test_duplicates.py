@@ -9,7 +9,7 @@ from collections import Counter
 import xxhash
 from pyspark.sql import functions as F
 
-from parcelsight.llm import simhash, substrings
+from parcelsight.llm import common, simhash, substrings
 from tests.llm.rows import corpus, frame, lower, with_unique_ids, words
 
 
@@ -112,3 +112,27 @@ def test_empty_tables(spark):
     empty = frame(spark, [])
     assert simhash.near_duplicates(empty).count() == simhash.keep_one_of_each(empty).count() == 0
     assert substrings.without_repeats(empty).count() == 0
+
+
+def test_words_hash_alike_in_every_block_of_a_long_text():
+    draw = random.Random(6)
+    known = ["a", "of", "naïve", "\u4e2d\u6587", "x" * 300, "word"]
+    text = [draw.choice(known) for _ in range(20_000)]
+    text[9_000] = "y" * (common.HASH_BLOCK + 5)  # longer than a block by itself
+    raw = " \n".join(text).encode()
+    assert len(raw) > 3 * common.HASH_BLOCK
+    alone = {w: int(common.word_hashes(w.encode())[0]) for w in set(text)}
+    assert len(set(alone.values())) == len(alone)
+    assert common.word_hashes(raw).tolist() == [alone[w] for w in text]
+
+
+def test_long_texts_lose_their_repeated_passages(spark):
+    draw = random.Random(7)
+    passage = [f"p{i}" for i in range(60)]
+    fresh = lambda n: [f"w{draw.randrange(1 << 40)}" for _ in range(n)]
+    long_text = fresh(30_000) + passage + fresh(30_000)  # over two blocks of hashed text
+    rows = [(1, " ".join(fresh(30) + passage)), (2, " ".join(long_text))]
+    assert len(rows[1][1]) > 2 * common.HASH_BLOCK
+    found = {r["document"]["doc_id"]: r["removal"] for r in substrings.without_repeats(frame(spark, rows)).collect()}
+    assert (found[1]["n_removed"], found[2]["n_removed"]) == (0, 60)
+    assert words(found[2]["kept_text"]) == [w for w in long_text if w not in passage]

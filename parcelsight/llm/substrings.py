@@ -3,9 +3,10 @@
 First pass: every window is represented by its anchor, the lowest-hashed run of
 eight words inside it.  Tasks count anchors in sparse count-min sketches, which
 are merged cell by cell.  As equal windows have equal anchors, the merged sketch
-never underestimates a window.  Second pass: only windows estimated to repeat
-are grouped, by a 96-bit hash of their words.  No repeated window is lost; a
-fuller sketch only lets more unique ones through.
+never underestimates a window.  The sketch is so wide that one row is enough, and
+only its repeated cells are kept, as a bit filter that grows with their number.
+Second pass: only windows estimated to repeat are grouped, by a 96-bit hash of
+their words.  No repeated window is lost; about one in forty unique ones gets through.
 """
 
 from __future__ import annotations
@@ -23,10 +24,14 @@ from parcelsight.llm.common import SPACE_CLASS, mixed, read_documents, word_edge
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
 
-# Sketch size: two rows of 2^26 cells, of which one bit each is broadcast (16 MB).
-# Larger corpora want more cells; results don't depend on the number.
-SKETCH_BITS = 26
-SEGMENT_BITS = 18
+# The sketch has 2^32 cells in each of so many segments; only cells met are stored.
+SEGMENT_BITS = 10
+
+# Size of the filter that every task gets, for each repeated cell.
+FILTER_BITS = 12
+
+LOW_HALF = np.uint64(0xFFFFFFFF)
+HALF = np.uint64(32)
 
 HASH_FACTORS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
@@ -67,9 +72,11 @@ def _anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return windows, runs[_sliding(padded, reach, np.maximum) == runs]
 
 
-def _cells(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    mask = np.uint64((1 << SKETCH_BITS) - 1)
-    return anchors & mask, ((anchors >> np.uint64(32)) & mask) | np.uint64(1 << SKETCH_BITS)
+def _cells(anchors: np.ndarray) -> np.ndarray:
+    """Each anchor's cell: the segment in the upper half, the place there in the lower.
+    Anchors are minima, so only their lower bits are spread evenly."""
+    segment = anchors & np.uint64((1 << SEGMENT_BITS) - 1)
+    return segment << HALF | anchors >> np.uint64(SEGMENT_BITS) & LOW_HALF
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,9 +84,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting, size = [], 0
 
     def flush():
-        cells, counts = np.unique(np.concatenate(waiting), return_counts=True)
-        segments, starts = np.unique(cells >> np.uint64(SEGMENT_BITS), return_index=True)
-        inner = (cells & np.uint64((1 << SEGMENT_BITS) - 1)).astype("<u4")
+        cells, counts = np.unique(_cells(np.concatenate(waiting)), return_counts=True)
+        segments, starts = np.unique(cells >> HALF, return_index=True)
+        inner = (cells & LOW_HALF).astype("<u4")
         ends = [*starts[1:], len(cells)]
         once = [inner[a:b][counts[a:b] == 1].tobytes() for a, b in zip(starts, ends)]
         again = [inner[a:b][counts[a:b] > 1].tobytes() for a, b in zip(starts, ends)]
@@ -90,7 +97,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for value in batch.column(0):
             words = word_hashes((value.as_py() or "").encode())
             if len(words) >= WINDOW_WORDS:
-                waiting += _cells(_anchors(words)[1])
+                waiting.append(_anchors(words)[1])
                 size += len(waiting[-1])
             if size > 1_500_000:
                 yield flush()
@@ -99,28 +106,49 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush()
 
 
+def _places(cells: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two bits that stand for a cell in its segment's filter of ``size`` bits."""
+    inner = cells & LOW_HALF
+    return inner * size >> HALF, (inner * HASH_FACTORS[0] >> HALF) * size >> HALF
+
+
 def _merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A segment's cells that were met twice or more, as a bit map."""
-    counts = np.zeros(1 << SEGMENT_BITS, np.uint8)
+    """A filter of a segment's cells that were met twice or more."""
+    once, again = [], []
     for batch in batches:
-        for once, again in zip(batch.column("once"), batch.column("again")):
-            cells = np.frombuffer(once.as_py(), "<u4")
-            counts[cells] = np.minimum(counts[cells] + 1, 2)
-            counts[np.frombuffer(again.as_py(), "<u4")] = 2
-    bits = np.packbits(counts > 1, bitorder="little").tobytes()
-    yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([bits], pa.binary())], ["segment", "bits"])
+        for found, column in ((once, "once"), (again, "again")):
+            found += [np.frombuffer(cells.as_py(), "<u4") for cells in batch.column(column)]
+    cells, counts = np.unique(np.concatenate(once), return_counts=True)
+    repeated = np.unique(np.concatenate([cells[counts > 1], *again])).astype(np.uint64)
+    bits = np.zeros(8 * (len(repeated) * FILTER_BITS // 8 + 1), bool)
+    for places in _places(repeated, np.uint64(len(bits))):
+        bits[places] = True
+    yield pa.RecordBatch.from_arrays(
+        [pa.array([key[0].as_py()], pa.int32()), pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())],
+        ["segment", "bits"])
+
+
+def repeated_anchors(documents: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The filter of all anchors met twice or more: its bits, and where each segment's
+    bits start and how many they are."""
+    parts = documents.select("text").mapInArrow(_sketch, "segment int, once binary, again binary")
+    merged = parts.groupBy("segment").applyInArrow(_merge, "segment int, bits binary").collect()
+    sizes = np.full(1 << SEGMENT_BITS, 8, np.uint64)
+    starts = np.zeros(1 << SEGMENT_BITS, np.uint64)  # segments without cells share a first, empty byte
+    end = 8
+    for segment, bits in merged:
+        starts[segment], sizes[segment] = end, 8 * len(bits)
+        end += 8 * len(bits)
+    return np.frombuffer(b"".join([b"\0", *(bits for _, bits in merged)]), np.uint8), starts, sizes
 
 
-def repeated_cells(documents: DataFrame) -> np.ndarray:
-    """The merged sketch as a bit map of cells with two or more anchors.  Its
-    size is fixed by SKETCH_BITS."""
-    parts = documents.select("text").mapInArrow(_sketch, "segment int, once binary, again binary")
-    merged = parts.groupBy("segment").applyInArrow(_merge, "segment int, bits binary")
-    bits = np.zeros((2 << SKETCH_BITS) // 8, np.uint8)
-    size = (1 << SEGMENT_BITS) // 8
-    for segment, part in merged.toLocalIterator():
-        bits[segment * size:(segment + 1) * size] = np.frombuffer(part, np.uint8)
-    return bits
+def _may_repeat(anchors: np.ndarray, known: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    bits, starts, sizes = known
+    cells = _cells(anchors)
+    segment = cells >> HALF
+    one, two = (starts[segment] + place for place in _places(cells, sizes[segment]))
+    return (bits[one >> np.uint64(3)] >> (one & np.uint64(7)).astype(np.uint8)
+            & bits[two >> np.uint64(3)] >> (two & np.uint64(7)).astype(np.uint8) & 1) > 0
 
 
 def _candidates(sketch):
@@ -130,12 +158,8 @@ def _candidates(sketch):
     already known to repeat and leave as runs (h1 and h2 only spread them).
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = sketch.value
         waiting, size = [], 0
 
-        def is_set(cells):
-            return bits[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8) & 1 > 0
-
         def flush():
             # Earlier documents first; equal documents (same id and text) are one.
             waiting.sort(key=lambda w: (w[0] is not None, w[0] or 0, w[1]))
@@ -161,8 +185,9 @@ def _candidates(sketch):
                 words = word_hashes(raw)
                 if len(words) < WINDOW_WORDS:
                     continue
-                one, two = _cells(_anchors(words)[0])
-                starts = np.flatnonzero(is_set(one) & is_set(two))
+                anchors = _anchors(words)[0]
+                first = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])  # neighbours mostly share theirs
+                starts = np.flatnonzero(np.repeat(_may_repeat(anchors[first], sketch.value), np.diff(first, append=len(anchors))))
                 digest = xxhash.xxh64_intdigest(raw) - (1 << 63)
                 if not len(starts) or (doc_id, digest) in seen:
                     continue
@@ -215,7 +240,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     share a doc_id are ordered by a digest.
     """
     context = documents.sparkSession.sparkContext
-    sketch = context.broadcast(repeated_cells(documents))
+    sketch = context.broadcast(repeated_anchors(documents))
     found = documents.select("doc_id", "text").mapInArrow(
         _candidates(sketch), "h1 long, h2 int, doc_id long, digest long, start int, length int")
     repeated = found.selectExpr(

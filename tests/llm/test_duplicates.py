@@ -136,3 +136,18 @@ def test_long_texts_lose_their_repeated_passages(spark):
     found = {r["document"]["doc_id"]: r["removal"] for r in substrings.without_repeats(frame(spark, rows)).collect()}
     assert (found[1]["n_removed"], found[2]["n_removed"]) == (0, 60)
     assert words(found[2]["kept_text"]) == [w for w in long_text if w not in passage]
+
+
+def test_prefilter_grows_with_the_repeated_passages(spark):
+    draw = random.Random(8)
+    text = lambda n: " ".join(f"w{draw.randrange(1 << 40)}" for _ in range(n))
+    sizes = []
+    for copies in (20, 200):
+        rows = [(i, text(400)) for i in range(copies)]
+        known = substrings.repeated_anchors(frame(spark, rows + [(i + copies, t) for i, t in rows]).repartition(4))
+        sizes.append(known[0].nbytes)
+        anchors = lambda t: substrings._anchors(common.word_hashes(t.encode()))[1]
+        assert all(substrings._may_repeat(anchors(t), known).all() for _, t in rows)
+        fresh = [substrings._may_repeat(anchors(text(400)), known).mean() for _ in range(100)]
+        assert sum(fresh) / len(fresh) < 0.06
+    assert sizes[0] < sizes[1] < 1 << 18

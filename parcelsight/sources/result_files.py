@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 FILE_SCHEMA = "analysis_type string, analysis_timestamp string, data string, damaged string"
 
+# The first line of a file that has a line for every member of its data, as written here.
+_TEXT = r'"(?:[^"\\]|\\.)*"'
+_FIRST_LINE = rf'^(\{{"analysis_type": {_TEXT}, "analysis_timestamp": {_TEXT}, "data": \{{)(.*)$'
+
 # An object whose first member is an object itself.
 _NESTED = r'^\s*\{\s*"([^"\\]|\\.)*"\s*:\s*\{'
 
@@ -69,6 +73,24 @@ def _members(objects: DataFrame) -> DataFrame:
         "result", F.concat_ws("/", "entry", "key").alias("entry"), F.col("value").alias("object"))
 
 
+def _lines(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """(result, entry, object) for every line of the files that have a line for each
+    member, and the names of all other files.  So a large file is read by many tasks."""
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value")
+    is_first, is_last = F.col("value").rlike(_FIRST_LINE), F.col("value") == "}}"
+    member = F.when(is_first, F.regexp_extract("value", _FIRST_LINE, 2)).when(F.col("value").startswith(","), F.substr("value", F.lit(2)))
+    lines = lines.select("file", "value", is_first.alias("is_first"), is_last.alias("is_last"),
+                         F.concat(F.lit("{"), member, F.lit("}")).alias("object"))
+    name = F.get_json_object(F.concat(F.regexp_extract("value", _FIRST_LINE, 1), F.lit("}}")), "$.analysis_type")
+    found = lines.groupBy("file").agg(
+        F.max(F.when(F.col("is_first"), name)).alias("result"), F.count_if("is_first").alias("first"), F.count_if("is_last").alias("last"),
+        F.count_if(~F.col("is_last") & F.try_parse_json("object").isNull()).alias("faulty")).collect()
+    names = {r["file"]: r["result"] for r in found if (r["first"], r["last"], r["faulty"]) == (1, 1, 0) and r["result"] is not None}
+    results = spark.createDataFrame(list(names.items()), "file string, result string")
+    return lines.where(~F.col("is_last")).join(F.broadcast(results), "file").select(
+        "result", F.lit(None).cast("string").alias("entry"), "object"), [r["file"] for r in found if r["file"] not in names]
+
+
 def read_result_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The values of all result files in ``path`` (which may be a pattern), and the
     damaged files.
@@ -76,14 +98,16 @@ def read_result_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
     Values: (result, entry, metric, number, label), one row for each column of each
     result row; ``entry`` tells the rows of a result apart.  Numbers and texts keep
     their type; a null leaves both null.  Damaged files, (file, fault), give no values.
+    Files that are laid out otherwise than :func:`write_result_file` does are parsed whole.
     """
+    by_line, others = _lines(spark, path)
     files = (spark.read.schema(FILE_SCHEMA).option("multiLine", True).option("columnNameOfCorruptRecord", "damaged")
-             .json(path).withColumn("file", F.col("_metadata.file_path")))
+             .json(path).where(F.col("_metadata.file_path").isin(others)).withColumn("file", F.col("_metadata.file_path")))
     fault = (F.when(F.col("damaged").isNotNull(), "no valid JSON").when(F.col("analysis_type").isNull(), "no analysis_type")
              .when(F.col("data").isNull(), "no data").when(~F.col("data").startswith("{"), "data is no object"))
     files = files.withColumn("fault", fault)
     whole = files.where(F.col("fault").isNull()).select(
-        F.col("analysis_type").alias("result"), F.lit(None).cast("string").alias("entry"), F.col("data").alias("object"))
+        F.col("analysis_type").alias("result"), F.lit(None).cast("string").alias("entry"), F.col("data").alias("object")).unionByName(by_line)
     nested = F.col("object").rlike(_NESTED)
     first = _members(whole.where(nested))
     rows = whole.where(~nested).unionByName(first.where(~nested)).unionByName(_members(first.where(nested)))

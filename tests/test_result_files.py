@@ -6,6 +6,7 @@ import json
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelsight.sources.result_files import read_result_files, write_result_file
 
@@ -48,3 +49,18 @@ def test_empty_results_and_damaged_files(spark, tmp_path):
     assert {r["result"] for r in values.collect()} == {"good"} and values.count() == len(ROWS) * 5
     assert {r["file"].split("/")[-2]: r["fault"] for r in faults.collect()} == {
         "half": "no valid JSON", "no_data": "no data", "no_object": "data is no object", "blank": "no analysis_type"}
+
+
+def test_a_large_file_is_read_by_several_tasks(spark, tmp_path):
+    rows = [(f"2024-{i:05}", i, f"name {i}", i / 7, i) for i in range(3000)]
+    write_result_file(spark.createDataFrame(rows, SCHEMA), f"{tmp_path}/r", "large", "now")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    for key in before:
+        spark.conf.set(key, "32k")
+    try:
+        values, faults = read_result_files(spark, f"{tmp_path}/r")
+        parts = values.groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in parts) == 15_000 and len(parts) > 4 and faults.count() == 0
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from parcelsight.operators import courier
+from parcelsight.sources import extracts
 from parcelsight.sources.store import Store
+from parcelsight.sources.warehouse import Warehouse
 
 
 def test_snapshot_computes_its_rows_once(spark, tmp_path):
@@ -17,3 +20,13 @@ def test_snapshot_computes_its_rows_once(spark, tmp_path):
     store = Store(spark, "made-up", str(tmp_path))
     store.write_snapshot("numbers", rows)
     assert seen.value == store.latest_snapshot("numbers").count() == 100
+
+
+def test_places_join_after_the_shuffled_tables(spark, sf):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = extracts.courier_delivery(Warehouse(spark, sf))._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.index("BroadcastHashJoin") < plan.index("SortMergeJoin")

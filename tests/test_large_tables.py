@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from parcelsight.operators import courier
+from parcelsight.plans import runs
 from parcelsight.sources import extracts
-from parcelsight.sources.store import Store
+from parcelsight.sources.store import Store, new_stamp
 from parcelsight.sources.warehouse import Warehouse
 
 
@@ -30,3 +31,15 @@ def test_places_join_after_the_shuffled_tables(spark, sf):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.index("BroadcastHashJoin") < plan.index("SortMergeJoin")
+
+
+def test_top_performers_read_the_stored_performance(spark, sf, tmp_path, monkeypatch):
+    calls, performance = [], courier.courier_performance
+    monkeypatch.setattr(courier, "courier_performance", lambda cd: calls.append(1) or performance(cd))
+    cd = courier.coerce_numbers(extracts.courier_delivery(Warehouse(spark, sf)))
+    store, stamp = Store(spark, "made-up", str(tmp_path)), new_stamp()
+    wanted = {name: build for name, build in runs._courier_results().items() if "perform" in name}
+    assert [rows is not None for *_, rows in runs._run_results(store, "courier_performance", cd, wanted, stamp)] == [True, True]
+    assert len(calls) == 1
+    expected = courier.top_performers(performance(cd)).collect()
+    assert store.latest_result("courier_top_performers").orderBy("rank").collect() == expected

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from parcelsight.operators import courier
-from parcelsight.plans import runs
+from parcelsight.plans import forecasting, runs
 from parcelsight.sources import extracts
 from parcelsight.sources.store import Store, new_stamp
 from parcelsight.sources.warehouse import Warehouse
@@ -43,3 +43,8 @@ def test_top_performers_read_the_stored_performance(spark, sf, tmp_path, monkeyp
     assert len(calls) == 1
     expected = courier.top_performers(performance(cd)).collect()
     assert store.latest_result("courier_top_performers").orderBy("rank").collect() == expected
+
+
+def test_forecast_rows_are_joined_once(spark, sf):
+    files = forecasting.split_rows(spark, sf).inputFiles()
+    assert files and not any("delivery_periodic_fact" in f for f in files)

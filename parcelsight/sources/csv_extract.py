@@ -29,11 +29,11 @@ def read_schema(columns: list[str]) -> StructType:
 
 
 def write_csv(cd: DataFrame, path: str) -> None:
-    """Write the extract as header CSV; doubles as plain decimals (no exponent)."""
+    """Write the extract as gzipped header CSV; doubles as plain decimals (no exponent)."""
     out = cd.select(*[F.col(c).try_cast("decimal(38,10)").cast("string").alias(c)
                       if dict(cd.dtypes)[c] in ("double", "float") else F.col(c)
                       for c in cd.columns])
-    out.write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)
+    out.write.options(**CSV_OPTIONS, compression="gzip").mode("errorifexists").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from parcelsight.operators import courier
 from parcelsight.plans import forecasting, runs
-from parcelsight.sources import extracts
+from parcelsight.sources import csv_extract, extracts
 from parcelsight.sources.store import Store, new_stamp
 from parcelsight.sources.warehouse import Warehouse
 
@@ -33,6 +33,13 @@ def test_places_join_after_the_shuffled_tables(spark, sf):
     assert plan.index("BroadcastHashJoin") < plan.index("SortMergeJoin")
 
 
+def test_csv_extract_is_compressed(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a, b")], "courier_id long, courier_name string")
+    csv_extract.write_csv(rows, f"{tmp_path}/cd")
+    assert list(tmp_path.glob("cd/*.csv.gz")) and not list(tmp_path.glob("cd/*.csv"))
+    assert [tuple(r) for r in csv_extract.read_csv(spark, f"{tmp_path}/cd", rows.columns).collect()] == [(1, "a, b")]
+
+
 def test_top_performers_read_the_stored_performance(spark, sf, tmp_path, monkeypatch):
     calls, performance = [], courier.courier_performance
     monkeypatch.setattr(courier, "courier_performance", lambda cd: calls.append(1) or performance(cd))

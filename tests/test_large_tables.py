@@ -52,6 +52,12 @@ def test_top_performers_read_the_stored_performance(spark, sf, tmp_path, monkeyp
     assert store.latest_result("courier_top_performers").orderBy("rank").collect() == expected
 
 
+def test_courier_results_read_the_snapshot_itself(spark, sf):
+    source = runs._prepared_source(spark, sf, runs.COURIER_EXTRACT)
+    snapshot = runs.newest_extract(spark, sf, runs.COURIER_EXTRACT)
+    assert sorted(source.inputFiles()) == sorted(snapshot.inputFiles())
+
+
 def test_forecast_rows_are_joined_once(spark, sf):
     files = forecasting.split_rows(spark, sf).inputFiles()
     assert files and not any("delivery_periodic_fact" in f for f in files)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from parcelsight.operators import courier
+from parcelsight.operators import courier, forecast
 from parcelsight.plans import forecasting, runs
 from parcelsight.sources import csv_extract, extracts
 from parcelsight.sources.store import Store, new_stamp
@@ -61,3 +61,7 @@ def test_courier_results_read_the_snapshot_itself(spark, sf):
 def test_forecast_rows_are_joined_once(spark, sf):
     files = forecasting.split_rows(spark, sf).inputFiles()
     assert files and not any("delivery_periodic_fact" in f for f in files)
+
+
+def test_forest_keeps_each_rows_place_in_its_trees():
+    assert forecast.forecast_pipeline().getStages()[-1].getCacheNodeIds()

@@ -61,7 +61,19 @@ def test_courier_results_read_the_snapshot_itself(spark, sf):
 def test_forecast_rows_are_joined_once(spark, sf):
     files = forecasting.split_rows(spark, sf).inputFiles()
     assert files and not any("delivery_periodic_fact" in f for f in files)
+    columns = forecasting.split_rows(spark, sf).sparkSession.read.parquet(*files).columns
+    assert set(columns) == {"delivery_id", forecast.TARGET, *forecast.FEATURES}
 
 
 def test_forest_keeps_each_rows_place_in_its_trees():
     assert forecast.forecast_pipeline().getStages()[-1].getCacheNodeIds()
+
+
+def test_only_columns_with_nulls_need_a_mean(spark, monkeypatch):
+    summed, exact_avg = [], forecast.exact_avg
+    monkeypatch.setattr(forecast, "exact_avg", lambda c: summed.append(c) or exact_avg(c))
+    rows = spark.createDataFrame(
+        [(i, 5, None if i == 2 else 2.0 * i, *[1.0] * (len(forecast.FEATURES) - 1)) for i in range(4)],
+        ["delivery_id", forecast.TARGET, *forecast.FEATURES])
+    filled = forecast.prepared(rows).orderBy("delivery_id").select("department_id").collect()
+    assert [r[0] for r in filled] == [0.0, 2.0, 8 / 3, 6.0] and len(summed) == 1

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelsight import jobs
-from parcelsight.operators import incremental
+from parcelsight.operators import efficiency, incremental
 from parcelsight.plans import runs
-from parcelsight.sources import csv_extract
+from parcelsight.sources import csv_extract, extracts
 from parcelsight.sources.store import EmptyExtractError, Store
+from parcelsight.sources.warehouse import Warehouse
 from tests.conftest import data_dir
 
 
@@ -272,3 +273,13 @@ def test_validation_reads_the_stored_snapshots(spark, fresh_root):
 def test_reports_run_the_analyses_they_need(spark, fresh_root):
     tables = jobs.report_build_run(spark, fresh_root).collect()
     assert len(tables) == 9 and all(r["rows"] is not None for r in tables)
+
+
+def test_recommendations_read_the_stored_transports_and_seasons(spark, sf, monkeypatch):
+    calls = []
+    for name in ("transport_efficiency", "seasonal"):
+        build = getattr(efficiency, name)
+        monkeypatch.setattr(efficiency, name, lambda dp, build=build, name=name: calls.append(name) or build(dp))
+    results = runs._science_results(extracts.delivery_periodic(Warehouse(spark, sf)))
+    rows = [results[name]().count() for name in ("eff_transport", "eff_seasonal", "eff_recommendations")]
+    assert all(rows) and calls == ["transport_efficiency", "seasonal"]

@@ -9,8 +9,11 @@ this table run on the cluster.
 Within its class a word has features of its own: its pairs with the last word and
 with the one before it, and the word alone.  Their weights are discounted shares
 in closed form; what the discount frees goes to the next feature, so that the
-words of a class always sum to one.  The pairs lie in a distributed table that
-grows with the text and is joined to the tokens.
+words of a class always sum to one.
+
+Tokens never travel one by one.  Texts are handled in slices of some megabytes; a
+slice sends the sorted numbers of its distinct features, compressed, to the tasks
+that count them, and gets back the counts in the same order.
 """
 
 from __future__ import annotations
@@ -19,8 +22,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelsight.llm.common import mixed, read_documents, stored
@@ -33,11 +37,16 @@ GRADIENT_STEPS = 12
 SMOOTHING = 0.1
 DISCOUNT = 0.75       # taken from the count of every pair of words
 
-# Tokens whose pairs are handled at once (one text may have more).
-PAIR_TOKENS = 1_000_000
+# Text handled at once, in bytes (one text may be longer), and the text whose
+# features are counted together.
+SLICE_BYTES = 6_000_000
+COUNTED_BYTES = 16_000_000
 
-# The most frequent words, whose counts every task gets; the others are joined.
-COMMON_WORDS = 1 << 18
+# What is counted: words by class, pairs with the last word and the one before it
+# by that word and class, and histories with classes.  A feature's number holds its
+# group in the bits above these, and in the lowest bit whether the text is held out.
+WORD, LAST, SKIP, CELL = range(4)
+GROUP_SHIFT = {WORD: 58, LAST: 26, SKIP: 26, CELL: 45}
 
 END = 0  # the key that stands for the end of a text
 
@@ -50,7 +59,7 @@ class _Keys:
 
     def __call__(self, text: str | None) -> np.ndarray:
         words, known = (text or "").encode().lower().split(), self.known
-        if len(known) > 1_000_000:
+        if len(known) > 250_000:
             known.clear()
         for word in set(words).difference(known):
             ending = xxhash.xxh32_intdigest(word[-3:]) % (CLASSES - 1)
@@ -65,98 +74,119 @@ def _classes(keys: np.ndarray) -> np.ndarray:
     return np.where(keys == END, CLASSES - 1, keys & 63)
 
 
-def _cells(keys: np.ndarray) -> np.ndarray:
-    """Each token's history and class as one number."""
-    before = np.concatenate([np.zeros(2, np.int64), keys[:-1]])
-    last, skip = before[1:] >> 8 & LAST_BUCKETS - 1, before[:-1] & SKIP_BUCKETS - 1
-    return (last * SKIP_BUCKETS + skip) * CLASSES + _classes(keys)
+def _feature_numbers(keys: np.ndarray, kind: int) -> np.ndarray:
+    """Each token's number of one kind, from the keys of whole texts in a row.
 
+    The end of a text also stands before the next one."""
+    classes, shift = _classes(keys).astype(np.uint64), np.uint64(GROUP_SHIFT[kind])
+    if kind == WORD:
+        return classes << shift | keys.view(np.uint64) >> np.uint64(6) << np.uint64(1)
+    last = np.r_[END, keys[:-1]]
+    skip = np.where(last == END, END, np.r_[END, last[:-1]])
+    if kind == CELL:
+        history = (last >> 8 & LAST_BUCKETS - 1) * SKIP_BUCKETS + (skip & SKIP_BUCKETS - 1)
+        return (history.view(np.uint64) * np.uint64(CLASSES) + classes) << shift
+    group = mixed(mixed((last if kind == LAST else skip).view(np.uint64)) + classes)
+    return group >> shift << shift | mixed(keys.view(np.uint64)) & np.uint64((1 << GROUP_SHIFT[kind]) - 2)
 
-def _pair_keys(keys: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
-    """For the last word and the one before it: hashes of that word with each
-    token's class, and with the token."""
-    before, kinds = np.concatenate([np.zeros(2, np.int64), keys[:-1]]).view(np.uint64), _classes(keys).astype(np.uint64)
-    found = []
-    for seed, words in ((1, before[1:]), (2, before[:-1])):
-        context = mixed(mixed(words + np.uint64(seed)) + kinds)
-        found.append((context.view(np.int64), mixed(context ^ mixed(keys.view(np.uint64))).view(np.int64)))
-    return tuple(found)
 
+def _squeezed(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte place by byte place."""
+    return pa.compress(np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T), "zstd", asbytes=True)
 
-def _token_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Row, held_out, key and pair keys of all tokens, in slices."""
-    keys_of, waiting, size = _Keys(), [], 0
 
-    def joined():
-        return tuple(np.concatenate(part) for part in zip(*waiting))
+def _unsqueezed(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * size, "zstd"), np.uint8) if size else np.empty(0, np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view("<u8").ravel()
 
-    for batch in batches:
-        for row, held_out, text in zip(*(batch.column(c) for c in ("row", "held_out", "text"))):
-            keys = keys_of(text.as_py())
-            last, skip = _pair_keys(keys)
-            waiting.append((np.full(len(keys), row.as_py()), np.full(len(keys), held_out.as_py()), keys, *last, *skip))
-            size += len(keys)
-            if size > PAIR_TOKENS:
-                yield joined()
-                waiting, size = [], 0
-    if waiting:
-        yield joined()
-
-
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each pair's count in training texts; 0 for those of held-out texts only."""
-    for _, held_out, keys, *pairs in _token_slices(batches):
-        for is_skip, (context, pair) in enumerate((pairs[:2], pairs[2:])):
-            _, first, place = np.unique(pair, return_index=True, return_inverse=True)
-            n = np.bincount(place, weights=~held_out).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(first), bool(is_skip))), *(pa.array(x[first]) for x in (context, pair, keys)), pa.array(n)],
-                ["is_skip", "context", "pair", "key", "n"])
-
-
-def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row, _, _, _, last, _, skip in _token_slices(batches):
-        yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(last), pa.array(skip)], ["row", "last", "skip"])
-
-
-def _in_class(rows: DataFrame, words: DataFrame, word_share: Column) -> DataFrame:
-    """(row, in_class): the summed log10 probabilities of a text's words, each
-    within its class.  ``word_share`` is that of a word alone, from its count n."""
-    counted = rows.mapInArrow(_pairs, "is_skip boolean, context long, pair long, key long, n long").groupBy(
-        "is_skip", "context", "pair", "key").agg(F.sum("n").alias("n"))
-    same = Window.partitionBy("is_skip", "context")
-    total, distinct = F.sum("n").over(same), F.sum((F.col("n") > 0).cast("long")).over(same)
-    pairs = stored(counted.select(
-        "is_skip", "pair", "key", F.when(total > 0, F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) / total).otherwise(0.0).alias("share"),
-        F.when(total > 0, DISCOUNT * distinct / total).otherwise(1.0).alias("rest")), "pairs")
-    skips = pairs.where("is_skip").join(words, "key", "left").select(
-        F.col("pair").alias("skip"), (F.col("share") + F.col("rest") * word_share).alias("below"))
-    lasts = pairs.where("not is_skip").select(F.col("pair").alias("last"), "share", "rest")
-    return rows.mapInArrow(_tokens, "row long, last long, skip long").join(skips, "skip").join(lasts, "last").groupBy("row").agg(
-        F.sum(F.log10(F.col("share") + F.col("rest") * F.col("below"))).alias("in_class"))
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Token counts (is_cell false) and history cell counts (true)."""
-    keys_of, waiting, size = _Keys(), [], 0
-
-    def flush():
-        tokens = np.concatenate(waiting)
-        key, n = np.unique(tokens, return_counts=True)
-        cell, m = np.unique(np.concatenate([_cells(w) for w in waiting]), return_counts=True)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.r_[np.zeros(len(key), bool), np.ones(len(cell), bool)]), pa.array(np.r_[key, cell]), pa.array(np.r_[n, m])],
-            ["is_cell", "key", "n"])
+
+def _starts(groups: np.ndarray) -> np.ndarray:
+    """Whether each of the sorted values is the first of its kind."""
+    return np.r_[True, groups[1:] != groups[:-1]][:len(groups)]
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows packed into slices, each one compressed Arrow table."""
+    waiting, size = [], 0
+
+    def packed():
+        sink, table = pa.BufferOutputStream(), pa.Table.from_batches(waiting).combine_chunks()
+        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_table(table)
+        return pa.RecordBatch.from_arrays([pa.array([size]), pa.array([sink.getvalue().to_pybytes()])], ["size", "texts"])
 
     for batch in batches:
-        for text in batch.column(0):
-            waiting.append(keys_of(text.as_py()))
-            size += len(waiting[-1])
-            if size > 6_000_000:
-                yield flush()
+        for first in range(0, len(batch), 50):
+            waiting.append(batch.slice(first, 50))
+            size += pc.sum(pc.binary_length(waiting[-1]["text"])).as_py() or 0
+            if size >= SLICE_BYTES:
+                yield packed()
                 waiting, size = [], 0
     if waiting:
-        yield flush()
+        yield packed()
+
+
+def _unpacked(texts: pa.Scalar, keys_of: _Keys) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """A slice's rows, the keys of all its tokens, and how many each row has."""
+    table = pa.ipc.open_stream(texts.as_buffer()).read_all()
+    keys = [keys_of(text.as_py()) for text in table["text"]]
+    return table, np.concatenate(keys), np.fromiter(map(len, keys), np.int64, len(keys))
+
+
+def _requests(part_bits: int):
+    """The distinct features of each slice with their counts in training texts (0:
+    in held-out texts only), dealt by their highest bits."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys_of = _Keys()
+        for batch in batches:
+            for number, texts in zip(batch["slice"], batch["texts"]):
+                table, keys, lengths = _unpacked(texts, keys_of)
+                held_out = np.repeat(table["held_out"].to_numpy(), lengths)
+                for kind in GROUP_SHIFT:
+                    numbers = _feature_numbers(keys, kind)
+                    numbers |= held_out
+                    numbers.sort()
+                    first = np.flatnonzero(_starts(numbers >> np.uint64(1)))
+                    n = np.add.reduceat(1 - (numbers & np.uint64(1)).view(np.int64), first)
+                    numbers = numbers[first] & ~np.uint64(1)
+                    parts = (numbers >> np.uint64(32) >> np.uint64(32 - part_bits)).view(np.int64)
+                    edges = np.r_[np.flatnonzero(_starts(parts)), len(parts)]
+                    rows = [(number.as_py(), kind, int(parts[a]), int(b - a), _squeezed(np.diff(numbers[a:b], prepend=np.uint64(0))),
+                             _squeezed(n[a:b])) for a, b in zip(edges[:-1], edges[1:])]
+                    yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)],
+                                                     ["slice", "kind", "part", "size", "numbers", "n"])
+    return ask
+
+
+REPLY = "slice long, kind long, part long, size long, n binary, group_size long, total binary, distinct binary, key long, sum long, words long"
+
+
+def _counted(key: tuple[pa.Scalar, ...], asked: pa.Table) -> pa.Table:
+    """Replies to every slice: each feature's count in all training texts, and each
+    group's total and number of distinct features.  Classes and histories also give
+    rows of their own (key, sum, words), without a slice."""
+    kind, part = (value.as_py() for value in key)
+    sizes, shift = asked["size"].to_pylist(), np.uint64(GROUP_SHIFT[kind])
+    numbers = np.concatenate([np.cumsum(_unsqueezed(x.as_buffer(), size), dtype=np.uint64) for x, size in zip(asked["numbers"], sizes)])
+    counts = np.concatenate([_unsqueezed(x.as_buffer(), size) for x, size in zip(asked["n"], sizes)])
+    numbers, place = np.unique(numbers, return_inverse=True)
+    n = np.bincount(place, weights=counts).astype(np.int64)
+    starts = _starts(numbers >> shift)
+    group, first = np.cumsum(starts) - 1, np.flatnonzero(starts)
+    total, distinct = np.add.reduceat(n, first), np.add.reduceat((n > 0).astype(np.int64), first)
+    rows = []
+    if kind != CELL:
+        for number, size, end in zip(asked["slice"].to_pylist(), sizes, np.cumsum(sizes)):
+            mine = place[end - size:end]
+            groups = group[mine][_starts(group[mine])]
+            rows.append((number, kind, part, size, _squeezed(n[mine]), len(groups), _squeezed(total[groups]), _squeezed(distinct[groups]),
+                         None, None, None))
+    if kind in (WORD, CELL):
+        rows += [(None, kind, part, None, None, None, None, None, *sums) for sums in zip(
+            (numbers[first] >> shift).tolist(), total.tolist(), distinct.tolist())]
+    types = [pa.binary() if field.split()[1] == "binary" else pa.int64() for field in REPLY.split(", ")]
+    return pa.Table.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), types)],
+                                [field.split()[0] for field in REPLY.split(", ")])
 
 
 def _features(history: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -207,25 +237,36 @@ def train(cells: DataFrame) -> np.ndarray:
     return weights
 
 
+def _replies(replies: pa.Scalar, kind: int, keys: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each token's count, and its group's total and number of distinct features."""
+    mine = sorted((r for r in replies.values.to_pylist() if r["kind"] == kind), key=lambda r: r["part"])
+    n, total, distinct = (np.concatenate([_unsqueezed(r[name], r[size]) for r in mine]).view(np.int64)
+                          for name, size in (("n", "size"), ("total", "group_size"), ("distinct", "group_size")))
+    numbers, place = np.unique(_feature_numbers(keys, kind), return_inverse=True)
+    group = (np.cumsum(_starts(numbers >> np.uint64(GROUP_SHIFT[kind]))) - 1)[place]
+    return n[place], total[group], distinct[group]
+
+
 def _score(model):
-    """Class and common-word terms of each text, and its other words."""
+    """The sums of every text of a slice, from the replies that the slice got."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys_of, (common, counts, terms) = _Keys(), model.value
+        keys_of, (terms, class_sizes, all_size) = _Keys(), model.value
         for batch in batches:
-            tokens, known, word_part, class_part, rare = [], [], [], [], []
-            for text in batch.column("text"):
-                keys = keys_of(text.as_py())
-                place = np.minimum(np.searchsorted(common, keys), len(common) - 1)
-                found = common[place] == keys
-                tokens.append(len(keys))
-                known.append(int(found.sum()))
-                word_part.append(float(np.log10(counts[place[found]] + SMOOTHING).sum()))
-                class_part.append(float(terms[_cells(keys)].sum()))
-                rare.append(keys[~found])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), batch.column("row"), pa.array(tokens, pa.int64()), pa.array(known, pa.int64()),
-                 pa.array(word_part, pa.float64()), pa.array(class_part, pa.float64()), pa.array(rare, pa.list_(pa.int64()))],
-                ["doc_id", "held_out", "row", "n_tokens", "n_common", "word_part", "class_part", "rare"])
+            for texts, replies in zip(batch["texts"], batch["replies"]):
+                table, keys, lengths = _unpacked(texts, keys_of)
+                n = _replies(replies, WORD, keys)[0]
+                share = (n + SMOOTHING) / class_sizes[_classes(keys)]
+                for kind in (SKIP, LAST):
+                    pairs, total, distinct = _replies(replies, kind, keys)
+                    met = np.maximum(total, 1)
+                    share = np.where(total > 0, np.maximum(pairs - DISCOUNT, 0) / met + DISCOUNT * distinct / met * share, share)
+                cells = (_feature_numbers(keys, CELL) >> np.uint64(GROUP_SHIFT[CELL])).view(np.int64)
+                first = np.cumsum(lengths) - lengths
+                known, base, model_score = (np.add.reduceat(x, first) for x in (
+                    (n > 0).astype(np.int64), np.log10((n + SMOOTHING) / all_size), np.log10(share) + terms[cells]))
+                yield pa.RecordBatch.from_arrays(
+                    [*(table[c].combine_chunks() for c in ("doc_id", "held_out")), *map(pa.array, (lengths, known, base, model_score))],
+                    ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
     return score
 
 
@@ -237,39 +278,28 @@ def text_scores(documents: DataFrame, held_out: Column) -> DataFrame:
     training share one smoothed count (a class's own, for the model).  Null texts
     count as empty: their only token is the end.  Each input row gives one row.
     """
-    context = documents.sparkSession.sparkContext
-    rows = stored(documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text",
-                                   F.monotonically_increasing_id().alias("row")), "texts")
-    counted = stored(rows.where("not held_out").select("text").mapInArrow(_count, "is_cell boolean, key long, n long")
-                     .groupBy("is_cell", "key").agg(F.sum("n").alias("n")), "counts")
-    words = counted.where("not is_cell").select("key", "n")
-    weights = train(counted.where("is_cell"))
-
-    class_of = F.when(F.col("key") == END, CLASSES - 1).otherwise(F.col("key").bitwiseAND(F.lit(63)))
+    rows = documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
+    slices = stored(rows.mapInArrow(_slices, "size long, texts binary").withColumn("slice", F.monotonically_increasing_id()), "texts")
+    size = slices.agg(F.sum("size")).first()[0] or 0
+    asked = slices.select("slice", "texts").mapInArrow(
+        _requests((size // COUNTED_BYTES).bit_length()), "slice long, kind long, part long, size long, numbers binary, n binary")
+    replies = stored(asked.groupBy("kind", "part").applyInArrow(_counted, REPLY), "counts")
+    sums = replies.where("slice is null")
+    weights = train(sums.where((F.col("kind") == CELL) & (F.col("sum") > 0)).select("key", F.col("sum").alias("n")))
+
     totals = np.zeros((CLASSES, 2))
-    for kind, n, distinct in words.groupBy(class_of).agg(F.sum("n"), F.count("*")).collect():
+    for kind, n, distinct in sums.where(F.col("kind") == WORD).groupBy("key").agg(F.sum("sum"), F.sum("words")).collect():
         totals[kind] = n, distinct
     train_tokens, vocabulary = (int(x) for x in totals.sum(axis=0))
     terms = _class_log_shares(weights, np.arange(HISTORIES)) / np.log(10)
-    top = words.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).toPandas().sort_values("key")
-    common = top["key"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
-    if not len(top):
-        common = np.array([-1]), np.array([0])
-    model = context.broadcast((*common, terms.ravel()))
-
-    scored = stored(rows.mapInArrow(
-        _score(model), "doc_id long, held_out boolean, row long, n_tokens long, n_common long, word_part double,"
-                       " class_part double, rare array<long>"), "scores")
-    rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left").groupBy("row").agg(
-        F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_part"))
-    sizes = F.array(*(F.lit(float(n + SMOOTHING * (distinct + 1))) for n, distinct in totals))
-    in_class = _in_class(rows, words, (F.coalesce("n", F.lit(0)) + SMOOTHING) / sizes[class_of.cast("int")])
-    word_part = F.col("word_part") + F.coalesce("rare_part", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").join(in_class, "row").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (word_part - F.col("n_tokens") * float(np.log10(train_tokens + SMOOTHING * (vocabulary + 1)))).alias("base_score"),
-        (F.col("class_part") + F.col("in_class")).alias("score"))
+    model = documents.sparkSession.sparkContext.broadcast(
+        (terms.ravel(), totals[:, 0] + SMOOTHING * (totals[:, 1] + 1), train_tokens + SMOOTHING * (vocabulary + 1)))
+
+    answers = replies.where("slice is not null").groupBy("slice").agg(
+        F.collect_list(F.struct("kind", "part", "size", "n", "group_size", "total", "distinct")).alias("replies"))
+    return slices.select("slice", "texts").join(answers, "slice").select("texts", "replies").mapInArrow(
+        _score(model), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double").select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def documents_scores(spark, folder: str) -> DataFrame:

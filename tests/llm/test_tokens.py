@@ -8,12 +8,14 @@ import random
 import struct
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from parcelsight.llm import byte_bpe, language_model, packing
+from parcelsight.session import shared_dir
 from tests.llm.rows import corpus, frame, lower, with_unique_ids, words
 
 
@@ -158,3 +160,22 @@ def test_empty_tables(spark):
     assert language_model.text_scores(empty, F.lit(False)).count() == 0
     only_held_out = language_model.text_scores(frame(spark, [(1, "a b"), (2, None)]), F.lit(True)).collect()
     assert [r["n_known"] for r in only_held_out] == [0, 0]
+
+
+def test_scores_do_not_depend_on_how_rows_are_dealt(spark):
+    rows = frame(spark, with_unique_ids())
+    one, many = ({r["doc_id"]: r for r in language_model.text_scores(rows.repartition(n), F.col("doc_id") % 5 == 0).collect()}
+                 for n in (1, 7))
+    assert one.keys() == many.keys()
+    for i, r in one.items():
+        assert (r["n_tokens"], r["n_known"]) == (many[i]["n_tokens"], many[i]["n_known"])
+        assert r["base_score"] == pytest.approx(many[i]["base_score"]) and r["score"] == pytest.approx(many[i]["score"])
+
+
+def test_scoring_stores_little_more_than_the_texts(spark):
+    draw = random.Random(6)
+    rows = [(i, " ".join(f"w{draw.randrange(3000)}" for _ in range(400))) for i in range(800)]
+    stored = lambda: sum(f.stat().st_size for f in Path(shared_dir(spark)).glob("corpus-*/*.parquet"))
+    before = stored()
+    language_model.text_scores(frame(spark, rows), F.col("doc_id") % 10 == 0).collect()
+    assert stored() - before < 2.5 * sum(len(text) for _, text in rows)

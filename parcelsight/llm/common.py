@@ -86,11 +86,11 @@ def word_hashes(raw: bytes) -> np.ndarray:
     return mixed(hashes)
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
+def stored(frame: DataFrame, name: str, **options: str | int) -> DataFrame:
     """``frame`` written to the shared folder and read back, so that it is
     computed once and survives lost executors.  The files stay there, as later
-    reads of the result need them."""
+    reads of the result need them.  ``options`` are those of the Parquet writer."""
     spark = frame.sparkSession
     path = f"{shared_dir(spark)}/corpus-{name}-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.options(**options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

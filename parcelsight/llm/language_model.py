@@ -48,6 +48,10 @@ COUNTED_BYTES = 16_000_000
 WORD, LAST, SKIP, CELL = range(4)
 GROUP_SHIFT = {WORD: 58, LAST: 26, SKIP: 26, CELL: 45}
 
+# A stored slice is one large value: files are written, and read back, a few at a time.
+FEW_AT_A_TIME = {"parquet.block.size": 16 << 20, "parquet.block.size.row.check.min": 1, "parquet.page.size.row.check.min": 1,
+                 "parquet.enable.dictionary": "false"}
+
 END = 0  # the key that stands for the end of a text
 
 
@@ -279,7 +283,8 @@ def text_scores(documents: DataFrame, held_out: Column) -> DataFrame:
     count as empty: their only token is the end.  Each input row gives one row.
     """
     rows = documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    slices = stored(rows.mapInArrow(_slices, "size long, texts binary").withColumn("slice", F.monotonically_increasing_id()), "texts")
+    slices = stored(rows.mapInArrow(_slices, "size long, texts binary").withColumn("slice", F.monotonically_increasing_id()),
+                    "texts", **FEW_AT_A_TIME)
     size = slices.agg(F.sum("size")).first()[0] or 0
     asked = slices.select("slice", "texts").mapInArrow(
         _requests((size // COUNTED_BYTES).bit_length()), "slice long, kind long, part long, size long, numbers binary, n binary")
